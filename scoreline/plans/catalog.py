@@ -267,3 +267,54 @@ def team_report_lines(spark, tables_dir):
 
 def team_report_json(spark, tables_dir):
     return reports.team_report_json(team_totals_hourly(spark, tables_dir), REPORT_RUN_TIME)
+
+
+# ---- jobs that write ----------------------------------------------------------
+
+
+def user_score_report(spark, tables_dir):
+    """Runs the user report job into a fresh folder; returns the user totals."""
+    from scoreline.plans import jobs
+    from scoreline.session import new_run_dir
+
+    return jobs.user_score_report(_lines(spark, tables_dir), new_run_dir(spark, "user-report")).rows
+
+
+def hourly_team_score_report(spark, tables_dir):
+    """Runs the hourly JSON team report job (default range, 60-minute windows)."""
+    from scoreline.plans import jobs
+    from scoreline.session import new_run_dir
+
+    return jobs.hourly_team_score_report(_lines(spark, tables_dir), new_run_dir(spark, "team-report")).rows
+
+
+def word_count_report(spark, tables_dir):
+    """Runs the word report job into a fresh folder; returns the word counts."""
+    from scoreline.plans import jobs
+    from scoreline.session import new_run_dir
+
+    return jobs.word_count_report(_corpus(spark, tables_dir), new_run_dir(spark, "word-report")).rows
+
+
+def game_log_ingest(spark, tables_dir):
+    """Runs the ingest job into a fresh folder; returns the typed events table."""
+    from scoreline.plans import jobs
+    from scoreline.session import new_run_dir
+
+    return jobs.game_log_ingest(_lines(spark, tables_dir), new_run_dir(spark, "ingest")).rows
+
+
+def sharded_text_export(spark, tables_dir):
+    """User report lines written as text shards and read back."""
+    from scoreline.plans import jobs
+    from scoreline.session import new_run_dir
+
+    return jobs.export_text_shards(user_report_lines(spark, tables_dir), new_run_dir(spark, "user-shards"))
+
+
+def per_window_export(spark, tables_dir):
+    """Hourly team JSON lines written one folder per window and read back."""
+    from scoreline.plans import jobs
+    from scoreline.session import new_run_dir
+
+    return jobs.export_per_window(team_report_json(spark, tables_dir), new_run_dir(spark, "team-windows"))

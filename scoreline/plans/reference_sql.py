@@ -269,3 +269,10 @@ SELECT team, window_start,
   || ', processing_time: 2026-04-01 00:00:00.000' AS line
 FROM (SELECT team, {_window('event_time', 60)} AS window_start, sum(score)::BIGINT AS total_score
       FROM lines GROUP BY ALL)"""
+
+GAME_LOG_INGEST_SQL = _with(PARSED_LINES_CTE) + """
+SELECT line_id, file_name, "user", team, score, event_time FROM lines"""
+
+SHARDED_TEXT_EXPORT_SQL = _with(PARSED_LINES_CTE) + """
+SELECT 'user: ' || "user" || ', total_score: ' || CAST(sum(score)::BIGINT AS VARCHAR) AS line
+FROM lines GROUP BY "user\""""

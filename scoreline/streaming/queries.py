@@ -59,17 +59,17 @@ def replay(spark: SparkSession, tables_dir: str, table: str, label: str,
     return run
 
 
-def raw_message_tap(spark, tables_dir):
+def raw_message_tap(spark, tables_dir, max_files_per_trigger: int | None = None):
     """Ride messages landed unchanged by the tap job."""
-    run = replay(spark, tables_dir, "ride_messages", "raw-tap",
-                 lambda src, run: jobs.raw_message_tap(src, f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW))
+    run = replay(spark, tables_dir, "ride_messages", "raw-tap", max_files_per_trigger=max_files_per_trigger,
+                 start=lambda src, run: jobs.raw_message_tap(src, f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{run}/out")
 
 
-def game_message_ingest_stream(spark, tables_dir):
+def game_message_ingest_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
     """Typed events written by the streaming ingest job."""
-    run = replay(spark, tables_dir, "game_messages", "ingest",
-                 lambda src, run: jobs.ingest_game_messages(
+    run = replay(spark, tables_dir, "game_messages", "ingest", max_files_per_trigger=max_files_per_trigger,
+                 start=lambda src, run: jobs.ingest_game_messages(
                      src, f"{run}/events", f"{run}/quarantine", f"{run}/checkpoint", AVAILABLE_NOW))
     return read_batches(
         spark, f"{run}/events",
@@ -77,39 +77,39 @@ def game_message_ingest_stream(spark, tables_dir):
     ).drop("batch_id")
 
 
-def user_totals_stream(spark, tables_dir):
+def user_totals_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
     """Final all-time user totals of the update-mode stream."""
-    run = replay(spark, tables_dir, "game_messages", "user-totals",
-                 lambda src, run: jobs.user_totals_updates(src, f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW))
+    run = replay(spark, tables_dir, "game_messages", "user-totals", max_files_per_trigger=max_files_per_trigger,
+                 start=lambda src, run: jobs.user_totals_updates(src, f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW))
     changes = read_batches(spark, f"{run}/out", "user string, total_score long")
     return latest_per_key(changes, "user", "total_score")
 
 
-def word_count_stream(spark, tables_dir):
+def word_count_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
     """Final word counts of the update-mode stream over the corpus."""
-    run = replay(spark, tables_dir, "corpus_lines", "word-count",
-                 lambda src, run: jobs.word_count_updates(src, f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW))
+    run = replay(spark, tables_dir, "corpus_lines", "word-count", max_files_per_trigger=max_files_per_trigger,
+                 start=lambda src, run: jobs.word_count_updates(src, f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW))
     changes = read_batches(spark, f"{run}/out", "word string, count long")
     return latest_per_key(changes, "word", "count")
 
 
-def team_totals_hourly_stream(spark, tables_dir):
-    run = replay(spark, tables_dir, "game_messages", "team-totals",
-                 lambda src, run: jobs.team_totals_closing(src, f"{run}/out", f"{run}/checkpoint", 60, 2,
+def team_totals_hourly_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
+    run = replay(spark, tables_dir, "game_messages", "team-totals", max_files_per_trigger=max_files_per_trigger,
+                 start=lambda src, run: jobs.team_totals_closing(src, f"{run}/out", f"{run}/checkpoint", 60, 2,
                                                            AVAILABLE_NOW))
     return read_batches(spark, f"{run}/out", "team string, window_start timestamp, total_score long").drop("batch_id")
 
 
-def spam_users_stream(spark, tables_dir):
-    run = replay(spark, tables_dir, "game_messages", "spam-users",
-                 lambda src, run: jobs.spam_users_closing(src, f"{run}/out", f"{run}/checkpoint", 60, 2,
+def spam_users_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
+    run = replay(spark, tables_dir, "game_messages", "spam-users", max_files_per_trigger=max_files_per_trigger,
+                 start=lambda src, run: jobs.spam_users_closing(src, f"{run}/out", f"{run}/checkpoint", 60, 2,
                                                           AVAILABLE_NOW))
     return read_batches(spark, f"{run}/out", "window_start timestamp, user string, total_score long").drop("batch_id")
 
 
-def team_scores_without_spammers_stream(spark, tables_dir):
-    run = replay(spark, tables_dir, "game_messages", "game-stats",
-                 lambda src, run: jobs.team_scores_without_spammers_closing(
+def team_scores_without_spammers_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
+    run = replay(spark, tables_dir, "game_messages", "game-stats", max_files_per_trigger=max_files_per_trigger,
+                 start=lambda src, run: jobs.team_scores_without_spammers_closing(
                      src, f"{run}/out", f"{run}/checkpoint", 60, 2, None, AVAILABLE_NOW))
     return read_batches(spark, f"{run}/out/rows", "team string, window_start timestamp, total_score long").drop(
         "batch_id")
@@ -118,26 +118,27 @@ def team_scores_without_spammers_stream(spark, tables_dir):
 _PANES = "team string, window_start timestamp, pane_index int, timing string, total_score long"
 
 
-def team_leaderboard_stream(spark, tables_dir, lateness_minutes: int = 0):
-    run = replay(spark, tables_dir, "game_messages", "team-leaderboard",
-                 lambda src, run: jobs.team_leaderboard(src, f"{run}/out", f"{run}/checkpoint", 60,
+def team_leaderboard_stream(spark, tables_dir, lateness_minutes: int = 0, max_files_per_trigger: int | None = None):
+    run = replay(spark, tables_dir, "game_messages", "team-leaderboard", max_files_per_trigger=max_files_per_trigger,
+                 start=lambda src, run: jobs.team_leaderboard(src, f"{run}/out", f"{run}/checkpoint", 60,
                                                         lateness_minutes, 2, AVAILABLE_NOW))
     return read_batches(spark, f"{run}/out/rows", _PANES).drop("batch_id")
 
 
-def team_leaderboard_late(spark, tables_dir):
-    return team_leaderboard_stream(spark, tables_dir, lateness_minutes=120)
+def team_leaderboard_late(spark, tables_dir, max_files_per_trigger: int | None = None):
+    return team_leaderboard_stream(spark, tables_dir, lateness_minutes=120,
+                                   max_files_per_trigger=max_files_per_trigger)
 
 
-def user_leaderboard_stream(spark, tables_dir):
-    run = replay(spark, tables_dir, "game_messages", "user-leaderboard",
-                 lambda src, run: jobs.user_leaderboard(src, f"{run}/out", f"{run}/checkpoint", 10, AVAILABLE_NOW))
+def user_leaderboard_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
+    run = replay(spark, tables_dir, "game_messages", "user-leaderboard", max_files_per_trigger=max_files_per_trigger,
+                 start=lambda src, run: jobs.user_leaderboard(src, f"{run}/out", f"{run}/checkpoint", 10, AVAILABLE_NOW))
     return read_batches(spark, f"{run}/out/rows", "user string, event_count long, total_score long").drop("batch_id")
 
 
-def user_sessions_stream(spark, tables_dir):
-    run = replay(spark, tables_dir, "game_messages", "user-sessions",
-                 lambda src, run: jobs.user_sessions_closing(src, f"{run}/out", f"{run}/checkpoint", 5,
+def user_sessions_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
+    run = replay(spark, tables_dir, "game_messages", "user-sessions", max_files_per_trigger=max_files_per_trigger,
+                 start=lambda src, run: jobs.user_sessions_closing(src, f"{run}/out", f"{run}/checkpoint", 5,
                                                              AVAILABLE_NOW))
     return read_batches(
         spark, f"{run}/out",
@@ -145,15 +146,15 @@ def user_sessions_stream(spark, tables_dir):
     ).drop("batch_id")
 
 
-def mean_session_length_stream(spark, tables_dir):
-    run = replay(spark, tables_dir, "game_messages", "session-means",
-                 lambda src, run: jobs.mean_session_length(src, f"{run}/out", f"{run}/checkpoint", 5, 30,
+def mean_session_length_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
+    run = replay(spark, tables_dir, "game_messages", "session-means", max_files_per_trigger=max_files_per_trigger,
+                 start=lambda src, run: jobs.mean_session_length(src, f"{run}/out", f"{run}/checkpoint", 5, 30,
                                                            AVAILABLE_NOW))
     rows = read_batches(spark, f"{run}/out/rows", "window_start timestamp, sessions long, mean_duration double")
     return rows.select("window_start", "mean_duration")
 
 
-def routed_stream_export(spark, tables_dir):
+def routed_stream_export(spark, tables_dir, max_files_per_trigger: int | None = None):
     """One message stream feeding team scores, user scores and sessions, each
     written as text lines to its own destination; returns ``destination, line``."""
 
@@ -165,7 +166,7 @@ def routed_stream_export(spark, tables_dir):
             jobs.mean_session_length(src, f"{run}/sessions", f"{run}/checkpoints/sessions", 5, 30, AVAILABLE_NOW),
         ]
 
-    run = replay(spark, tables_dir, "game_messages", "routed", start)
+    run = replay(spark, tables_dir, "game_messages", "routed", max_files_per_trigger=max_files_per_trigger, start=start)
     parts = []
     for dest in ("team_scores", "user_scores", "sessions"):
         lines = read_batches(spark, f"{run}/{dest}/lines", "value string", "text")
