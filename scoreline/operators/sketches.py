@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scoreline.session import ship_package
+
 _SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("item", T.StringType()),
@@ -62,6 +64,7 @@ def frequent_items(df: DataFrame, column: str, support: float, error: float, est
     with estimates under-counting by at most ``error * N`` (N = non-null rows)."""
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
+    ship_package(df.sparkSession)
     k = math.ceil(1 / error)
     threshold = Fraction(str(support)) - Fraction(str(error))
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(

@@ -69,8 +69,7 @@ def hourly_team_score_report(
     events = ev.time_range_filter(classified.where("valid").select(*ev.EVENT_COLUMNS), start_min, stop_min)
     totals = scores.team_window_totals(events, window_minutes)
     json_lines = reports.team_report_json(totals, run_time).withColumn("window_id", window_id(F.col("window_start")))
-    # One shuffle puts each window's lines in one task, so each window folder gets one file.
-    write_text(json_lines.repartition("window_id").select("line", "window_id"), output_dir, ["window_id"])
+    write_text(json_lines.select("line", "window_id"), output_dir, ["window_id"])
     kept = ev.time_range_filter(ev.parse_game_lines(lines), start_min, stop_min)
     rows = reports.team_report_rows(scores.team_window_totals(kept, window_minutes), run_time)
     return JobResult(rows.select("team", "total_score", "window_start", "processing_time"), dict(observation.get))
@@ -127,7 +126,7 @@ def export_per_window(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write ``line`` grouped into one folder per ``window_start`` (colon-free
     ``window_id``) and read it back as ``window_id, line``."""
     staged = lines.withColumn("window_id", window_id(F.col("window_start")))
-    write_text(staged.repartition("window_id").select("line", "window_id"), output_dir, ["window_id"])
+    write_text(staged.select("line", "window_id"), output_dir, ["window_id"])
     spark = lines.sparkSession
     back = spark.read.option("basePath", output_dir).text(output_dir)
     return back.select(F.col("window_id").cast("string").alias("window_id"), F.col("value").alias("line"))

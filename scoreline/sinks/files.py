@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch idempotently under ``path/batch_id=<batch_id>``."""
+    """Write one micro-batch idempotently under ``path/batch_id=<batch_id>``.
+
+    With ``partition_by``, rows are first routed so that each output folder is
+    written by one task (one file per folder and batch).
+    """
+    if partition_by:
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -20,7 +26,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
 
 
 def write_text(lines: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a ``line`` column (plus partition columns) as UTF-8 text files, replacing ``path``."""
+    """Write a ``line`` column (plus partition columns) as UTF-8 text files, replacing
+    ``path``; with ``partition_by`` each folder is written by one task."""
+    if partition_by:
+        lines = lines.repartition(*partition_by)
     writer = lines.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

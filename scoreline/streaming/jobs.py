@@ -27,10 +27,16 @@ from scoreline.operators.reports import (
     user_report_lines,
 )
 from scoreline.operators.text import word_counts
+from scoreline.session import ship_package
 from scoreline.sinks.files import write_batch
 from scoreline.streaming import stateful as st
 
 DEFAULT_DISORDER_MINUTES = 2
+# Keys of a window are spread over this many state groups; each group's keys are
+# handled together in one call. A live stream touches few windows per
+# micro-batch, so more buckets give more parallel tasks per window; a replay of
+# a stored table touches every window at once and needs fewer.
+KEY_BUCKETS = 16
 
 
 @contextmanager
@@ -68,6 +74,8 @@ def parsed_messages(source: DataFrame, disorder_minutes: int = DEFAULT_DISORDER_
 
     The watermark trails the largest publish time by the allowed disorder.
     """
+    # Workers must import this package before any per-key function is defined.
+    ship_package(source.sparkSession)
     deduped = source.withWatermark("publish_time", f"{int(disorder_minutes)} minutes").dropDuplicates(
         ["message_id", "publish_time"]
     )
@@ -162,14 +170,20 @@ def word_count_updates(source: DataFrame, out: str, checkpoint: str, trigger: di
 # ---- windowed totals emitted at close ---------------------------------------------
 
 
-def _closing_sums(source: DataFrame, keys: list[str], minutes: int, disorder_minutes: int) -> DataFrame:
+def _bucket(cols: list[str], buckets: int):
+    """Hash bucket of the key columns; state groups are (window, bucket)."""
+    return F.pmod(F.xxhash64(*cols), F.lit(int(buckets))).cast("int").alias("bucket")
+
+
+def _closing_sums(source: DataFrame, keys: list[str], minutes: int, disorder_minutes: int,
+                  key_buckets: int = KEY_BUCKETS) -> DataFrame:
     counted = _counted(parsed_messages(source, disorder_minutes).where("valid"), minutes, disorder_minutes)
     out_schema = ", ".join(["window_ms long"] + [f"{k} string" for k in keys] + ["total_score long"])
     return (
-        counted.select("window_ms", *keys, "score", "publish_time")
-        .groupBy("window_ms", *keys)
+        counted.select("window_ms", _bucket(keys, key_buckets), *keys, "score", "publish_time")
+        .groupBy("window_ms", "bucket")
         .applyInPandasWithState(
-            st.closing_sum(["window_ms", *keys], minutes), out_schema, st.CLOSING_SUM_STATE,
+            st.closing_sums(keys, minutes), out_schema, st.closing_sums_state(keys),
             "append", GroupStateTimeout.EventTimeTimeout,
         )
         .withColumn("window_start", _ms_to_ts("window_ms"))
@@ -179,10 +193,10 @@ def _closing_sums(source: DataFrame, keys: list[str], minutes: int, disorder_min
 
 def team_totals_closing(source: DataFrame, out: str, checkpoint: str, window_minutes: int = 60,
                         disorder_minutes: int = DEFAULT_DISORDER_MINUTES,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, key_buckets: int = KEY_BUCKETS) -> StreamingQuery:
     """One final ``team, window_start, total_score`` per team and window, written
     when broker time reaches window end + disorder; later events are dropped."""
-    sums = _closing_sums(source, ["team"], window_minutes, disorder_minutes)
+    sums = _closing_sums(source, ["team"], window_minutes, disorder_minutes, key_buckets)
     return _start(
         sums.select("team", "window_start", "total_score"),
         lambda df, bid: write_batch(df, out, bid), checkpoint, trigger,
@@ -191,12 +205,12 @@ def team_totals_closing(source: DataFrame, out: str, checkpoint: str, window_min
 
 def spam_users_closing(source: DataFrame, out: str, checkpoint: str, window_minutes: int = 60,
                        disorder_minutes: int = DEFAULT_DISORDER_MINUTES,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, key_buckets: int = KEY_BUCKETS) -> StreamingQuery:
     """Flagged users (``window_start, user, total_score``) of each window at close.
 
     All user totals of a window close in the same micro-batch, so the batch
     spammer rule runs on complete windows."""
-    sums = _closing_sums(source, ["user"], window_minutes, disorder_minutes)
+    sums = _closing_sums(source, ["user"], window_minutes, disorder_minutes, key_buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(spam.flag_spammers(batch, ["window_start"]), out, batch_id)
@@ -207,12 +221,13 @@ def spam_users_closing(source: DataFrame, out: str, checkpoint: str, window_minu
 def team_scores_without_spammers_closing(source: DataFrame, out: str, checkpoint: str,
                                          window_minutes: int = 60,
                                          disorder_minutes: int = DEFAULT_DISORDER_MINUTES,
-                                         run_time=None, trigger: dict | None = None) -> StreamingQuery:
+                                         run_time=None, trigger: dict | None = None,
+                                         key_buckets: int = KEY_BUCKETS) -> StreamingQuery:
     """Team totals without each window's spammers, one row per team and window at close.
 
     Writes ``<out>/rows`` (``team, window_start, total_score``) and team text lines
     per window under ``<out>/lines``."""
-    sums = _closing_sums(source, ["user", "team"], window_minutes, disorder_minutes)
+    sums = _closing_sums(source, ["user", "team"], window_minutes, disorder_minutes, key_buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -233,15 +248,17 @@ def team_scores_without_spammers_closing(source: DataFrame, out: str, checkpoint
 
 
 def team_leaderboard_panes(source: DataFrame, window_minutes: int = 60, lateness_minutes: int = 0,
-                           disorder_minutes: int = DEFAULT_DISORDER_MINUTES) -> DataFrame:
+                           disorder_minutes: int = DEFAULT_DISORDER_MINUTES,
+                           key_buckets: int = KEY_BUCKETS) -> DataFrame:
     """Streaming panes ``team, window_start, pane_index, timing, total_score``."""
     counted = _counted(
         parsed_messages(source, disorder_minutes).where("valid"), window_minutes,
         disorder_minutes + lateness_minutes,
     )
     return (
-        counted.select("window_ms", "team", "score", "pub_us", "message_id", "publish_time")
-        .groupBy("window_ms", "team")
+        counted.select("window_ms", _bucket(["team"], key_buckets), "team", "score", "pub_us", "message_id",
+                       "publish_time")
+        .groupBy("window_ms", "bucket")
         .applyInPandasWithState(
             st.team_panes(window_minutes, disorder_minutes, lateness_minutes),
             st.TEAM_PANES_OUTPUT, st.TEAM_PANES_STATE, "append", GroupStateTimeout.EventTimeTimeout,
@@ -252,12 +269,12 @@ def team_leaderboard_panes(source: DataFrame, window_minutes: int = 60, lateness
 
 def team_leaderboard(source: DataFrame, out: str, checkpoint: str, window_minutes: int = 60,
                      lateness_minutes: int = 0, disorder_minutes: int = DEFAULT_DISORDER_MINUTES,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, key_buckets: int = KEY_BUCKETS) -> StreamingQuery:
     """Live team leaderboard: early, on-time and late cumulative totals.
 
     Writes ``<out>/rows`` and team text lines per window under ``<out>/lines``
     (processing time = time of writing)."""
-    panes = team_leaderboard_panes(source, window_minutes, lateness_minutes, disorder_minutes)
+    panes = team_leaderboard_panes(source, window_minutes, lateness_minutes, disorder_minutes, key_buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

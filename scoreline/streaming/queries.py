@@ -20,6 +20,9 @@ from scoreline.sources.tables import table_path
 from scoreline.streaming import jobs
 
 AVAILABLE_NOW = {"availableNow": True}
+# A replay closes every window of the table in one run, so a few key buckets per
+# window already give one task per core.
+REPLAY_KEY_BUCKETS = 4
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -96,21 +99,21 @@ def word_count_stream(spark, tables_dir, max_files_per_trigger: int | None = Non
 def team_totals_hourly_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
     run = replay(spark, tables_dir, "game_messages", "team-totals", max_files_per_trigger=max_files_per_trigger,
                  start=lambda src, run: jobs.team_totals_closing(src, f"{run}/out", f"{run}/checkpoint", 60, 2,
-                                                           AVAILABLE_NOW))
+                                                                 AVAILABLE_NOW, REPLAY_KEY_BUCKETS))
     return read_batches(spark, f"{run}/out", "team string, window_start timestamp, total_score long").drop("batch_id")
 
 
 def spam_users_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
     run = replay(spark, tables_dir, "game_messages", "spam-users", max_files_per_trigger=max_files_per_trigger,
                  start=lambda src, run: jobs.spam_users_closing(src, f"{run}/out", f"{run}/checkpoint", 60, 2,
-                                                          AVAILABLE_NOW))
+                                                                AVAILABLE_NOW, REPLAY_KEY_BUCKETS))
     return read_batches(spark, f"{run}/out", "window_start timestamp, user string, total_score long").drop("batch_id")
 
 
 def team_scores_without_spammers_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
     run = replay(spark, tables_dir, "game_messages", "game-stats", max_files_per_trigger=max_files_per_trigger,
                  start=lambda src, run: jobs.team_scores_without_spammers_closing(
-                     src, f"{run}/out", f"{run}/checkpoint", 60, 2, None, AVAILABLE_NOW))
+                     src, f"{run}/out", f"{run}/checkpoint", 60, 2, None, AVAILABLE_NOW, REPLAY_KEY_BUCKETS))
     return read_batches(spark, f"{run}/out/rows", "team string, window_start timestamp, total_score long").drop(
         "batch_id")
 
@@ -121,7 +124,8 @@ _PANES = "team string, window_start timestamp, pane_index int, timing string, to
 def team_leaderboard_stream(spark, tables_dir, lateness_minutes: int = 0, max_files_per_trigger: int | None = None):
     run = replay(spark, tables_dir, "game_messages", "team-leaderboard", max_files_per_trigger=max_files_per_trigger,
                  start=lambda src, run: jobs.team_leaderboard(src, f"{run}/out", f"{run}/checkpoint", 60,
-                                                        lateness_minutes, 2, AVAILABLE_NOW))
+                                                              lateness_minutes, 2, AVAILABLE_NOW,
+                                                              REPLAY_KEY_BUCKETS))
     return read_batches(spark, f"{run}/out/rows", _PANES).drop("batch_id")
 
 
@@ -161,7 +165,7 @@ def routed_stream_export(spark, tables_dir, max_files_per_trigger: int | None =
     def start(src, run):
         return [
             jobs.team_leaderboard(src, f"{run}/team_scores", f"{run}/checkpoints/team_scores", 60, 0, 2,
-                                  AVAILABLE_NOW),
+                                  AVAILABLE_NOW, REPLAY_KEY_BUCKETS),
             jobs.user_leaderboard(src, f"{run}/user_scores", f"{run}/checkpoints/user_scores", 10, AVAILABLE_NOW),
             jobs.mean_session_length(src, f"{run}/sessions", f"{run}/checkpoints/sessions", 5, 30, AVAILABLE_NOW),
         ]

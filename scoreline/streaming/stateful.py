@@ -20,38 +20,52 @@ def _concat(frames) -> pd.DataFrame | None:
     return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
 
-def closing_sum(key_names: list[str], window_minutes: int):
-    """Sum of ``score`` per key (window_ms first), emitted once when the watermark
-    reaches the window end. Output: key columns and ``total_score``."""
+def closing_sums(key_names: list[str], window_minutes: int):
+    """Sums of ``score`` per ``key_names`` inside one (window_ms, bucket) group,
+    emitted once when the watermark reaches the window end.
+
+    A group holds every key of its window that hashes to its bucket, so one call
+    sums many keys with a single pandas group-by instead of one call per key.
+    State keeps the keys and totals as parallel arrays. Output: ``window_ms``,
+    the key columns and ``total_score``.
+    """
     width = window_minutes * MS_PER_MINUTE
-
-    def emit(key, total):
-        row = {name: [value] for name, value in zip(key_names, key)}
-        row["total_score"] = [int(total)]
-        return pd.DataFrame(row)
+    single = len(key_names) == 1
 
     def fn(key, frames, state):
-        end = int(key[0]) + width
-        if state.hasTimedOut:
-            (total,) = state.get
-            state.remove()
-            yield emit(key, total)
+        window_ms = int(key[0])
+        end = window_ms + width
+        totals: dict = {}
+        if state.exists:
+            saved = state.get
+            keys = saved[0] if single else zip(*saved[:-1])
+            totals = dict(zip(keys, saved[-1]))
+        if not state.hasTimedOut:
+            data = _concat(frames)
+            if data is not None:
+                sums = data.groupby(key_names[0] if single else key_names, sort=False)["score"].sum()
+                for k, v in zip(sums.index.tolist(), sums.tolist()):
+                    totals[k] = totals.get(k, 0) + v
+        if not totals:
             return
-        total = state.get[0] if state.exists else 0
-        data = _concat(frames)
-        if data is not None:
-            total += int(data["score"].sum())
-        if state.getCurrentWatermarkMs() >= end:
-            state.remove()
-            yield emit(key, total)
+        if state.hasTimedOut or state.getCurrentWatermarkMs() >= end:
+            if state.exists:
+                state.remove()
+            keys = list(totals)
+            columns = {key_names[0]: keys} if single else dict(zip(key_names, map(list, zip(*keys))))
+            yield pd.DataFrame({"window_ms": window_ms, **columns,
+                                "total_score": np.fromiter(totals.values(), dtype=np.int64, count=len(keys))})
             return
-        state.update((total,))
+        keys = list(totals)
+        arrays = (keys,) if single else tuple(map(list, zip(*keys)))
+        state.update(arrays + (list(totals.values()),))
         state.setTimeoutTimestamp(end - 1)
 
     return fn
 
 
-CLOSING_SUM_STATE = "total long"
+def closing_sums_state(key_names: list[str]) -> str:
+    return ", ".join([f"{k}_keys array<string>" for k in key_names] + ["totals array<long>"])
 
 
 def every_nth_total(every: int = 10):
@@ -80,90 +94,94 @@ EVERY_NTH_OUTPUT = "user string, event_count long, total_score long"
 
 def team_panes(window_minutes: int, disorder_minutes: int, lateness_minutes: int,
                early_every: int = 10, late_every: int = 20):
-    """Leaderboard panes for one (window_ms, team).
+    """Leaderboard panes for the teams of one (window_ms, bucket) group.
 
-    While open (broker time < end + disorder) an EARLY row at every
-    ``early_every``-th event; one ON_TIME row when the window closes; while late
-    (broker time < end + disorder + lateness) a LATE row at every
-    ``late_every``-th late event. Rows are cumulative totals numbered by
+    Per team: while the window is open (broker time < end + disorder) an EARLY
+    row at every ``early_every``-th event; one ON_TIME row when the window closes;
+    while late (broker time < end + disorder + lateness) a LATE row at every
+    ``late_every``-th late event. Rows are cumulative totals numbered per team by
     ``pane_index``. The watermark runs ``disorder`` behind broker time, so the
     window closes at watermark >= end and expires at watermark >= end + lateness.
+    A row published at or after end + disorder shows that the window has closed.
+    State per team: [total, open events, late events, next pane index].
     """
     width = window_minutes * MS_PER_MINUTE
     disorder_us = disorder_minutes * MS_PER_MINUTE * 1000
     lateness = lateness_minutes * MS_PER_MINUTE
 
-    def frame(key, panes):
-        return pd.DataFrame(
-            {
-                "window_ms": key[0],
-                "team": key[1],
-                "pane_index": [p[0] for p in panes],
-                "timing": [p[1] for p in panes],
-                "total_score": [p[2] for p in panes],
-            }
-        )
-
     def fn(key, frames, state):
-        end = int(key[0]) + width
-        total, open_n, late_n, pane, closed = state.get if state.exists else (0, 0, 0, 0, False)
-        panes = []
+        window_ms = int(key[0])
+        end = window_ms + width
+        if state.exists:
+            names, totals, open_ns, late_ns, panes, closed = state.get
+            teams = {n: [t, o, l, p] for n, t, o, l, p in zip(names, totals, open_ns, late_ns, panes)}
+        else:
+            teams, closed = {}, False
+        out = []
 
         def close():
-            nonlocal pane, closed
-            if not closed and open_n > 0:
-                panes.append((pane, "ON_TIME", total))
-                pane += 1
+            nonlocal closed
+            if not closed:
+                for team, rec in teams.items():
+                    if rec[1] > 0:
+                        out.append((team, rec[3], "ON_TIME", rec[0]))
+                        rec[3] += 1
             closed = True
 
         if state.hasTimedOut:
-            if not closed:
-                close()
-            else:
+            if closed:
                 state.remove()
-                if panes:
-                    yield frame(key, panes)
                 return
+            close()
         else:
-            watermark = state.getCurrentWatermarkMs()
-            if watermark >= end:
+            if state.getCurrentWatermarkMs() >= end:
                 close()
             data = _concat(frames)
             if data is not None:
-                data = data.sort_values(["pub_us", "message_id"], kind="stable")
-                pub = data["pub_us"].to_numpy(dtype=np.int64)
-                scores = data["score"].to_numpy(dtype=np.int64)
-                on_time = pub < end * 1000 + disorder_us
-                if not closed and on_time.any():
-                    s = scores[on_time]
-                    counts = open_n + np.arange(1, len(s) + 1, dtype=np.int64)
-                    totals = total + np.cumsum(s)
-                    for t in totals[counts % early_every == 0]:
-                        panes.append((pane, "EARLY", int(t)))
-                        pane += 1
-                    open_n, total = int(counts[-1]), int(totals[-1])
-                late = scores[~on_time] if not closed else scores
-                if len(late):
-                    close()
-                    counts = late_n + np.arange(1, len(late) + 1, dtype=np.int64)
-                    totals = total + np.cumsum(late)
-                    for t in totals[counts % late_every == 0]:
-                        panes.append((pane, "LATE", int(t)))
-                        pane += 1
-                    late_n, total = int(counts[-1]), int(totals[-1])
-        watermark = state.getCurrentWatermarkMs()
-        if closed and watermark >= end + lateness:
-            state.remove()
+                order = np.lexsort((data["message_id"].to_numpy(), data["pub_us"].to_numpy()))
+                limit = end * 1000 + disorder_us
+                rows = zip(data["team"].to_numpy()[order].tolist(), data["score"].to_numpy()[order].tolist(),
+                           data["pub_us"].to_numpy()[order].tolist())
+                for team, score, pub in rows:
+                    rec = teams.get(team)
+                    if rec is None:
+                        rec = teams[team] = [0, 0, 0, 0]
+                    if not closed and pub < limit:
+                        rec[0] += score
+                        rec[1] += 1
+                        if rec[1] % early_every == 0:
+                            out.append((team, rec[3], "EARLY", rec[0]))
+                            rec[3] += 1
+                    else:
+                        close()
+                        rec[0] += score
+                        rec[2] += 1
+                        if rec[2] % late_every == 0:
+                            out.append((team, rec[3], "LATE", rec[0]))
+                            rec[3] += 1
+        if closed and state.getCurrentWatermarkMs() >= end + lateness:
+            if state.exists:
+                state.remove()
         else:
-            state.update((total, open_n, late_n, pane, closed))
+            recs = list(teams.values())
+            state.update((list(teams), [r[0] for r in recs], [r[1] for r in recs], [r[2] for r in recs],
+                          [r[3] for r in recs], closed))
             state.setTimeoutTimestamp((end + lateness if closed else end) - 1)
-        if panes:
-            yield frame(key, panes)
+        if out:
+            team, pane, timing, total = zip(*out)
+            yield pd.DataFrame({
+                "window_ms": window_ms,
+                "team": list(team),
+                "pane_index": np.array(pane, dtype=np.int32),
+                "timing": list(timing),
+                "total_score": np.array(total, dtype=np.int64),
+            })
 
     return fn
 
 
-TEAM_PANES_STATE = "total long, open_n long, late_n long, pane int, closed boolean"
+TEAM_PANES_STATE = ("teams array<string>, totals array<long>, open_ns array<long>, late_ns array<long>, "
+                    "panes array<int>, closed boolean")
 TEAM_PANES_OUTPUT = "window_ms long, team string, pane_index int, timing string, total_score long"
 
 
