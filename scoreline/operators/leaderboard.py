@@ -21,46 +21,104 @@ from scoreline.functions.windows import MICROS_PER_MINUTE, window_start
 
 def running_totals_every(
     events: DataFrame,
-    key: str = "user",
+    key: str | list[str] = "user",
     every: int = 10,
     order: tuple[str, ...] = ("publish_time", "message_id"),
     value: str = "score",
     bucket_minutes: int = 1,
 ) -> DataFrame:
-    """``key, event_count, total_score`` at each key's ``every``-th, 2×``every``-th … event
-    in ``order``; ``total_score`` sums ``value`` up to and including that event."""
+    """``key..., event_count, total_score`` at each key's ``every``-th, 2×``every``-th …
+    event in ``order``; ``total_score`` sums ``value`` up to and including that event.
+
+    The first ``order`` column (a timestamp) splits each key's history into buckets
+    of ``bucket_minutes``; events are numbered inside (key, bucket) and shifted by
+    the counts and sums of the key's earlier buckets.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
     width = int(bucket_minutes) * MICROS_PER_MINUTE
     first = order[0]
-    staged = events.select(key, *order, value).withColumn(
+    staged = events.select(*keys, *order, value).withColumn(
         "__bucket", F.floor(F.unix_micros(F.col(first)) / F.lit(width))
     )
-    per_bucket = staged.groupBy(key, "__bucket").agg(
+    per_bucket = staged.groupBy(*keys, "__bucket").agg(
         F.count("*").alias("__bn"), F.sum(value).alias("__bs")
     )
-    before = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        key,
+        *keys,
         "__bucket",
         F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__off_n"),
         F.coalesce(F.sum("__bs").over(before), F.lit(0)).alias("__off_s"),
     )
-    in_bucket = Window.partitionBy(key, "__bucket").orderBy(*order)
+    in_bucket = Window.partitionBy(*keys, "__bucket").orderBy(*order)
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = staged.select(
-        key,
+        *keys,
         "__bucket",
         F.row_number().over(in_bucket).alias("__rn"),
         F.sum(value).over(upto).alias("__rs"),
     )
-    joined = numbered.join(offsets, [key, "__bucket"])
+    joined = numbered.join(offsets, [*keys, "__bucket"])
     count = F.col("__off_n") + F.col("__rn")
     return joined.where(count % every == 0).select(
-        key,
+        *keys,
         count.cast("bigint").alias("event_count"),
         (F.col("__off_s") + F.col("__rs")).cast("bigint").alias("total_score"),
     )
 
 
+def team_leaderboard_replay(
+    events: DataFrame,
+    broker_end: DataFrame,
+    window_minutes: int = 60,
+    lateness_minutes: int = 0,
+    disorder_minutes: int = 2,
+) -> DataFrame:
+    """The live team leaderboard recomputed in batch from the message events.
+
+    ``events``: ``message_id, publish_time, team, score, event_time`` (one row per
+    message). ``broker_end``: one row with ``end_time``, the largest publish time
+    of the input. Output: ``team, window_start, pane_index, timing, total_score``
+    with EARLY rows at every 10th on-time event, ON_TIME for windows closed by
+    ``end_time``, and LATE rows at every 20th late event.
+    """
+    width = int(window_minutes) * MICROS_PER_MINUTE
+    close_us = F.unix_micros("window_start") + width + int(disorder_minutes) * MICROS_PER_MINUTE
+    expire_us = close_us + int(lateness_minutes) * MICROS_PER_MINUTE
+    pub = F.unix_micros("publish_time")
+    staged = events.withColumn("window_start", window_start(F.col("event_time"), window_minutes))
+    on_time = staged.where(pub < close_us)
+    late = staged.where((pub >= close_us) & (pub < expire_us))
+    keys = ["team", "window_start"]
+
+    early = running_totals_every(on_time, keys, 10).select(
+        *keys, (F.col("event_count") / 10 - 1).cast("int").alias("pane_index"),
+        F.lit("EARLY").alias("timing"), "total_score",
+    )
+    opened = on_time.groupBy(*keys).agg(F.count("*").alias("n_open"), F.sum("score").alias("open_total"))
+    # The input's final broker time is a single row, so broadcasting it is bounded.
+    closed = opened.join(F.broadcast(broker_end), F.unix_micros(F.col("end_time")) >= close_us)
+    on_time_rows = closed.select(
+        *keys, (F.col("n_open") / 10).cast("int").alias("pane_index"),
+        F.lit("ON_TIME").alias("timing"), F.col("open_total").alias("total_score"),
+    )
+    late_rows = (
+        running_totals_every(late, keys, 20)
+        .join(opened, keys, "left")
+        .select(
+            *keys,
+            (F.coalesce(F.floor(F.col("n_open") / 10), F.lit(0))
+             + F.when(F.col("n_open") > 0, 1).otherwise(0)
+             + F.col("event_count") / 20 - 1).cast("int").alias("pane_index"),
+            F.lit("LATE").alias("timing"),
+            (F.coalesce(F.col("open_total"), F.lit(0)) + F.col("total_score")).alias("total_score"),
+        )
+    )
+    return early.unionByName(on_time_rows).unionByName(late_rows).select(
+        "team", "window_start", "pane_index", "timing", F.col("total_score").cast("bigint").alias("total_score")
+    )
+
+
 def event_lateness_by_hour(events: DataFrame, minutes: int = 60, allowances: tuple[int, ...] = (2, 122)) -> DataFrame:
     """Per event-time window: ``window_start, events, max_delay_s, late_<m>m...``.
 

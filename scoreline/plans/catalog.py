@@ -218,6 +218,20 @@ def user_running_totals(spark, tables_dir):
     return lb.running_totals_every(_message_events(spark, tables_dir), "user", 10)
 
 
+def team_leaderboard_replay(spark, tables_dir):
+    """The live team leaderboard (60-minute windows, no late panes) recomputed in batch."""
+    messages = _messages(spark, tables_dir)
+    broker_end = messages.agg(F.max("publish_time").alias("end_time"))
+    return lb.team_leaderboard_replay(ev.parse_game_messages(messages), broker_end, 60, 0, 2)
+
+
+def team_leaderboard_late_replay(spark, tables_dir):
+    """The live team leaderboard with a two-hour late allowance, recomputed in batch."""
+    messages = _messages(spark, tables_dir)
+    broker_end = messages.agg(F.max("publish_time").alias("end_time"))
+    return lb.team_leaderboard_replay(ev.parse_game_messages(messages), broker_end, 60, 120, 2)
+
+
 def event_lateness_by_hour(spark, tables_dir):
     return lb.event_lateness_by_hour(_message_events(spark, tables_dir), 60, (2, 122))
 

@@ -54,3 +54,17 @@ def test_query_matches_reference_sql(spark, request, name, which):
     got = spark_rows(getattr(catalog, name)(spark, tables_dir))
     want = duckdb_rows(tables_dir, CASES[name])
     assert_same(got, want, f"{name} on {which}")
+
+
+@pytest.mark.parametrize("name, sql_name", [
+    ("team_leaderboard_replay", "TEAM_LEADERBOARD_STREAM_SQL"),
+    ("team_leaderboard_late_replay", "TEAM_LEADERBOARD_LATE_SQL"),
+])
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
+def test_leaderboard_replay_matches_stream_sql(spark, request, name, sql_name, which):
+    from scoreline.streaming import reference_sql as stream_ref
+
+    tables_dir = request.getfixturevalue(which)
+    got = spark_rows(getattr(catalog, name)(spark, tables_dir))
+    want = duckdb_rows(tables_dir, getattr(stream_ref, sql_name))
+    assert_same(got, want, f"{name} on {which}")
