@@ -70,7 +70,9 @@ def frequent_items(df: DataFrame, column: str, support: float, error: float, est
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _summarize(k, column), _SUMMARY_SCHEMA
     )
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("est").alias("est"))
+    # The flag is aggregated rather than grouped on, so the two filters below stay
+    # above the shared aggregation and its shuffle is computed once.
+    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"), F.max("is_total").alias("is_total"))
     items = merged.where(~F.col("is_total")).select("item", "est")
     total = merged.where(F.col("is_total")).select(F.col("est").alias("__n"), F.lit(0).alias("__k"))
     # The total is a single row, so broadcasting it is bounded.
