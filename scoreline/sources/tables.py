@@ -27,8 +27,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``, keeping ``columns`` (default: all known)."""
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Deal rows round-robin over at least ``min_partitions`` partitions (default:
+    the session's default parallelism) when the input arrives in fewer, e.g. a
+    small file with one row group, so that CPU-heavy parsing uses every core.
+    Inputs already split that finely are returned unchanged (no shuffle)."""
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None,
+               spread_input: bool = True) -> DataFrame:
+    """Read table ``name`` from ``tables_dir``, keeping ``columns`` (default: all known).
+
+    With ``spread_input`` a table read in fewer partitions than the session's
+    default parallelism is spread over that many (see ``spread``).
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
     wanted = columns or TABLE_COLUMNS.get(name)
     if wanted:
@@ -36,7 +52,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
         if missing:
             raise ValueError(f"table {name} lacks columns {missing}")
         df = df.select(*wanted)
-    return df
+    return spread(df) if spread_input else df
 
 
 def game_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ NAMES = ("game_log_lines", "game_messages", "corpus_lines", "ride_messages")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_stream_matches_reference_sql(spark, tables_small, name):
-    got = spark_rows(getattr(queries, name)(spark, tables_small))
-    want = duckdb_rows(tables_small, CASES[name], NAMES)
-    assert_same(got, want, name)
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
+def test_stream_matches_reference_sql(spark, request, which, name):
+    tables_dir = request.getfixturevalue(which)
+    got = spark_rows(getattr(queries, name)(spark, tables_dir))
+    want = duckdb_rows(tables_dir, CASES[name], NAMES)
+    assert_same(got, want, f"{name} on {which}")
