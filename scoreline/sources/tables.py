@@ -69,3 +69,12 @@ def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ride_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ride_messages")
+
+
+def read_text_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Raw text files (a path, folder or glob) as ``file_name, line``: one row per
+    physical line, without its newline. Lines of log files and corpus files are
+    read this way when they have not been landed as a table."""
+    from pyspark.sql import functions as F
+
+    return spark.read.text(pattern).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
