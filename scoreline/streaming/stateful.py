@@ -20,6 +20,25 @@ def _concat(frames) -> pd.DataFrame | None:
     return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
 
+def running_within(codes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the 1-based count and the running sum of ``values`` among earlier
+    rows with the same code, in row order (vectorised; rows keep their order)."""
+    n = len(codes)
+    order = np.argsort(codes, kind="stable")
+    sorted_codes = codes[order]
+    sorted_values = values[order]
+    starts = np.ones(n, dtype=bool)
+    starts[1:] = sorted_codes[1:] != sorted_codes[:-1]
+    idx = np.arange(n)
+    first = np.maximum.accumulate(np.where(starts, idx, 0))
+    csum = np.cumsum(sorted_values)
+    counts = np.empty(n, dtype=np.int64)
+    sums = np.empty(n, dtype=np.int64)
+    counts[order] = idx - first + 1
+    sums[order] = csum - (csum - sorted_values)[first]
+    return counts, sums
+
+
 def closing_sums(key_names: list[str], window_minutes: int):
     """Sums of ``score`` per ``key_names`` inside one (window_ms, bucket) group,
     emitted once when the watermark reaches the window end.
@@ -102,13 +121,36 @@ def team_panes(window_minutes: int, disorder_minutes: int, lateness_minutes: int
     ``late_every``-th late event. Rows are cumulative totals numbered per team by
     ``pane_index``. The watermark runs ``disorder`` behind broker time, so the
     window closes at watermark >= end and expires at watermark >= end + lateness.
-    A row published at or after end + disorder shows that the window has closed.
-    State per team: [total, open events, late events, next pane index].
+    Rows arrive in publish order, so a batch holds its on-time rows first; the
+    first row published at or after end + disorder shows that the window closed.
+    State per team: total, open events, late events, next pane index.
     """
     width = window_minutes * MS_PER_MINUTE
     disorder_us = disorder_minutes * MS_PER_MINUTE * 1000
     lateness = lateness_minutes * MS_PER_MINUTE
 
+    def advance(teams: dict, names: np.ndarray, scores: np.ndarray, slot: int, every: int, timing: str, out: list):
+        """Count ``scores`` (arrival order) into slot ``slot`` (1 open, 2 late) per team
+        and append a pane at every ``every``-th counted event."""
+        codes, uniques = pd.factorize(names)
+        recs = [teams.setdefault(name, [0, 0, 0, 0]) for name in uniques.tolist()]
+        base_n = np.array([r[slot] for r in recs], dtype=np.int64)[codes]
+        base_total = np.array([r[0] for r in recs], dtype=np.int64)[codes]
+        counts, sums = running_within(codes, scores)
+        counts += base_n
+        totals = sums + base_total
+        hit = np.flatnonzero(counts % every == 0)
+        for i in hit.tolist():
+            rec = recs[codes[i]]
+            out.append((uniques[codes[i]], rec[3], timing, int(totals[i])))
+            rec[3] += 1
+        per_team_n = np.bincount(codes, minlength=len(recs))
+        per_team_sum = np.zeros(len(recs), dtype=np.int64)
+        np.add.at(per_team_sum, codes, scores)
+        for rec, n, total in zip(recs, per_team_n.tolist(), per_team_sum.tolist()):
+            rec[slot] += n
+            rec[0] += int(total)
+
     def fn(key, frames, state):
         window_ms = int(key[0])
         end = window_ms + width
@@ -139,26 +181,15 @@ def team_panes(window_minutes: int, disorder_minutes: int, lateness_minutes: int
             data = _concat(frames)
             if data is not None:
                 order = np.lexsort((data["message_id"].to_numpy(), data["pub_us"].to_numpy()))
-                limit = end * 1000 + disorder_us
-                rows = zip(data["team"].to_numpy()[order].tolist(), data["score"].to_numpy()[order].tolist(),
-                           data["pub_us"].to_numpy()[order].tolist())
-                for team, score, pub in rows:
-                    rec = teams.get(team)
-                    if rec is None:
-                        rec = teams[team] = [0, 0, 0, 0]
-                    if not closed and pub < limit:
-                        rec[0] += score
-                        rec[1] += 1
-                        if rec[1] % early_every == 0:
-                            out.append((team, rec[3], "EARLY", rec[0]))
-                            rec[3] += 1
-                    else:
-                        close()
-                        rec[0] += score
-                        rec[2] += 1
-                        if rec[2] % late_every == 0:
-                            out.append((team, rec[3], "LATE", rec[0]))
-                            rec[3] += 1
+                names = data["team"].to_numpy()[order]
+                scores = data["score"].to_numpy(dtype=np.int64)[order]
+                pubs = data["pub_us"].to_numpy()[order]
+                split = 0 if closed else int(np.searchsorted(pubs, end * 1000 + disorder_us, side="left"))
+                if split:
+                    advance(teams, names[:split], scores[:split], 1, early_every, "EARLY", out)
+                if split < len(names):
+                    close()
+                    advance(teams, names[split:], scores[split:], 2, late_every, "LATE", out)
         if closed and state.getCurrentWatermarkMs() >= end + lateness:
             if state.exists:
                 state.remove()
@@ -213,7 +244,13 @@ def user_sessions(gap_minutes: float):
             data = _concat(frames)
             if data is not None:
                 times = np.sort(data["event_ms"].to_numpy(dtype=np.int64))
-                pieces = sorted(sessions + [(int(t), int(t), 1) for t in times])
+                # Split the new events into runs closer than the gap, vectorised;
+                # only the runs and the open sessions are merged in Python.
+                breaks = np.flatnonzero(np.diff(times) >= gap) + 1
+                first_idx = np.concatenate(([0], breaks))
+                last_idx = np.concatenate((breaks - 1, [len(times) - 1]))
+                runs = zip(times[first_idx].tolist(), times[last_idx].tolist(), (last_idx - first_idx + 1).tolist())
+                pieces = sorted(sessions + list(runs))
                 merged = []
                 for first, last, count in pieces:
                     if merged and first - merged[-1][1] < gap:

@@ -89,3 +89,19 @@ def test_burst_of_identical_events(spark):
     assert max((r.event_count, r.total_score) for r in users) == (500, 5000)
     means = read_batches(spark, f"{work}/sessions/rows", "x int").collect()
     assert [r.mean_duration for r in means] == [300.0]
+
+
+def test_running_within_matches_loop():
+    import numpy as np
+
+    from scoreline.streaming.stateful import running_within
+
+    rng = np.random.default_rng(7)
+    codes = rng.integers(0, 5, 200)
+    values = rng.integers(-3, 50, 200).astype(np.int64)
+    counts, sums = running_within(codes, values)
+    seen, acc = {}, {}
+    for i, (c, v) in enumerate(zip(codes.tolist(), values.tolist())):
+        seen[c] = seen.get(c, 0) + 1
+        acc[c] = acc.get(c, 0) + v
+        assert (counts[i], sums[i]) == (seen[c], acc[c])
