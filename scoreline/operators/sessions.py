@@ -26,9 +26,14 @@ def sessionize(
     gap_minutes: float = 5,
     key: str = "user",
     ts: str = "event_time",
-    bucket_minutes: int = 60,
+    bucket_minutes: int = 15,
 ) -> DataFrame:
-    """``key, session_start, session_end, duration_s, events`` for each session."""
+    """``key, session_start, session_end, duration_s, events`` for each session.
+
+    ``bucket_minutes`` (at least the gap) sets the first pass's time buckets: a
+    hot user's events are sorted in pieces of that length, and the second pass
+    sorts at most one piece per session and bucket.
+    """
     gap = int(round(gap_minutes * MICROS_PER_MINUTE))
     bucket = int(bucket_minutes) * MICROS_PER_MINUTE
     if bucket < gap:
