@@ -108,15 +108,19 @@ def main(argv=None) -> None:
             queries = [live.word_count_updates(read_corpus(spark, args.input), args.output, args.checkpoint, trigger)]
         else:
             source = _source(spark, args)
+            queries = []
+            if args.job in ("leaderboard", "game-stats"):
+                queries.append(live.keep_rejects(source, f"{args.output}/rejects", f"{args.checkpoint}/rejects",
+                                                 trigger))
             if args.job == "leaderboard":
-                queries = [
+                queries += [
                     live.team_leaderboard(source, f"{args.output}/team_scores", f"{args.checkpoint}/team_scores",
                                           args.window_minutes, args.lateness_minutes, trigger=trigger),
                     live.user_leaderboard(source, f"{args.output}/user_scores", f"{args.checkpoint}/user_scores",
                                           trigger=trigger),
                 ]
             elif args.job == "game-stats":
-                queries = [
+                queries += [
                     live.team_scores_without_spammers_closing(
                         source, f"{args.output}/team_scores", f"{args.checkpoint}/team_scores",
                         args.window_minutes, trigger=trigger),

@@ -32,6 +32,8 @@ from scoreline.sinks.files import write_batch
 from scoreline.streaming import stateful as st
 
 DEFAULT_DISORDER_MINUTES = 2
+# Name of the observed metric with per-batch counts of valid and rejected messages.
+PARSE_METRIC = "parse"
 # Keys of a window are spread over this many state groups; each group's keys are
 # handled together in one call. A live stream touches few windows per
 # micro-batch, so more buckets give more parallel tasks per window; a replay of
@@ -81,11 +83,25 @@ def parsed_messages(source: DataFrame, disorder_minutes: int = DEFAULT_DISORDER_
     )
     return (
         classify_messages(deduped, dedupe=False)
+        .observe(PARSE_METRIC, F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected"))
         .withColumn("pub_us", F.unix_micros("publish_time"))
         .withColumn("event_ms", F.unix_millis("event_time"))
     )
 
 
+def keep_rejects(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                 disorder_minutes: int = DEFAULT_DISORDER_MINUTES) -> StreamingQuery:
+    """Quarantine of a message stream: each distinct invalid message once, as
+    ``message_id, publish_time, data, reason`` (``not_utf8`` or ``bad_line``).
+    Started beside a live job on the same source; the job's own query reports
+    per-batch counts in the observed metric ``parse``."""
+    rejects = parsed_messages(source, disorder_minutes).where(~F.col("valid")).select(
+        "message_id", "publish_time", "data",
+        F.when(F.col("line").isNull(), "not_utf8").otherwise("bad_line").alias("reason"),
+    )
+    return _start(rejects, lambda df, bid: write_batch(df, out, bid), checkpoint, trigger)
+
+
 def _window_ms(minutes: int):
     width = int(minutes) * 60_000
     ms = F.col("event_ms")
@@ -124,11 +140,9 @@ def ingest_game_messages(source: DataFrame, events_out: str, quarantine_out: str
 
     Events: ``message_id, publish_time, user, team, score, event_time``.
     Quarantine: ``message_id, publish_time, data, reason``. The query's observed
-    metric ``ingest`` reports per-batch ``valid`` and ``rejected`` counts.
+    metric ``parse`` reports per-batch ``valid`` and ``rejected`` counts.
     """
-    parsed = parsed_messages(source).observe(
-        "ingest", F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected")
-    )
+    parsed = parsed_messages(source)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -105,3 +105,26 @@ def test_running_within_matches_loop():
         seen[c] = seen.get(c, 0) + 1
         acc[c] = acc.get(c, 0) + v
         assert (counts[i], sums[i]) == (seen[c], acc[c])
+
+
+def test_rejects_are_kept_and_counted(spark):
+    import pyarrow as pa
+
+    folder = tempfile.mkdtemp(prefix="inbox-")
+    publish = [minute(1)] * 4
+    # Made-up payloads: two valid events, one bad line, one invalid UTF-8 payload.
+    data = [b"u1,a,5,1704067260000", b"u2,a,7,1704067260000", b"not an event", b"\xc3,a,1,1704067260000"]
+    table = pa.table({"message_id": pa.array([1, 2, 3, 4], pa.int64()),
+                      "publish_time": pa.array(publish, pa.timestamp("us", tz="UTC")),
+                      "data": pa.array(data, pa.binary())})
+    pq.write_table(table, os.path.join(folder, "part-000.parquet"))
+    work = tempfile.mkdtemp(prefix="rejects-")
+    source = stream_parquet(spark, folder, MESSAGE_SCHEMA)
+    kept = jobs.keep_rejects(source, f"{work}/rejects", f"{work}/ck-rejects", {"availableNow": True})
+    board = jobs.user_leaderboard(source, f"{work}/users", f"{work}/ck-users", 1, {"availableNow": True})
+    kept.awaitTermination()
+    board.awaitTermination()
+    rejects = {r.message_id: r.reason for r in read_batches(spark, f"{work}/rejects", "x int").collect()}
+    assert rejects == {3: "bad_line", 4: "not_utf8"}
+    metrics = [p["observedMetrics"].get("parse") for p in board.recentProgress if p["observedMetrics"]]
+    assert sum(m["valid"] for m in metrics) == 2 and sum(m["rejected"] for m in metrics) == 2
