@@ -276,3 +276,9 @@ SELECT line_id, file_name, "user", team, score, event_time FROM lines"""
 SHARDED_TEXT_EXPORT_SQL = _with(PARSED_LINES_CTE) + """
 SELECT 'user: ' || "user" || ', total_score: ' || CAST(sum(score)::BIGINT AS VARCHAR) AS line
 FROM lines GROUP BY "user\""""
+
+SESSION_REPORT_LINES_SQL = (
+    "SELECT window_start, 'mean_duration: ' || CAST(mean_duration AS VARCHAR) AS line FROM (\n"
+    + MEAN_SESSION_LENGTH_SQL
+    + "\n)"
+)

@@ -38,12 +38,15 @@ CASES = {
     "user_sessions": ref.USER_SESSIONS_SQL,
     "mean_session_length": ref.MEAN_SESSION_LENGTH_SQL,
     "mean_session_length_from_messages": ref.MEAN_SESSION_LENGTH_FROM_MESSAGES_SQL,
+    "session_report_lines": ref.SESSION_REPORT_LINES_SQL,
     "user_running_totals": ref.USER_RUNNING_TOTALS_SQL,
     "event_lateness_by_hour": ref.EVENT_LATENESS_BY_HOUR_SQL,
     "dropped_late_events": ref.DROPPED_LATE_EVENTS_SQL,
     "user_totals": ref.USER_TOTALS_SQL,
     "user_report_lines": ref.USER_REPORT_LINES_SQL,
     "team_report_lines": ref.TEAM_REPORT_LINES_SQL,
+    "game_log_ingest": ref.GAME_LOG_INGEST_SQL,
+    "sharded_text_export": ref.SHARDED_TEXT_EXPORT_SQL,
 }
 
 
