@@ -42,7 +42,7 @@ KEY_BUCKETS = 16
 
 
 @contextmanager
-def _session_settings(spark, settings: dict[str, str]):
+def session_settings(spark, settings: dict[str, str]):
     """Apply SQL settings while a query starts; they are kept in its checkpoint."""
     previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
@@ -61,7 +61,7 @@ def _start(df: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint
            trigger: dict | None, output_mode: str = "append", name: str | None = None,
            settings: dict[str, str] | None = None) -> StreamingQuery:
     if settings:
-        with _session_settings(df.sparkSession, settings):
+        with session_settings(df.sparkSession, settings):
             return _start(df, on_batch, checkpoint, trigger, output_mode, name)
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:

@@ -54,7 +54,11 @@ def replay(spark: SparkSession, tables_dir: str, table: str, label: str,
     schema = CORPUS_SCHEMA if table == "corpus_lines" else MESSAGE_SCHEMA
     run = new_run_dir(spark, label)
     source = stream_parquet(spark, table_path(tables_dir, table), schema, max_files_per_trigger)
-    started = start(source, run)
+    # State partitions are fixed when a query first starts; a replay sizes them to
+    # the cluster's cores rather than to the session's shuffle default.
+    state_partitions = str(spark.sparkContext.defaultParallelism)
+    with jobs.session_settings(spark, {"spark.sql.shuffle.partitions": state_partitions}):
+        started = start(source, run)
     for query in started if isinstance(started, (list, tuple)) else [started]:
         query.awaitTermination()
         if query.exception() is not None:
