@@ -32,3 +32,31 @@ def test_stream_matches_reference_sql(spark, request, which, name):
     got = spark_rows(getattr(queries, name)(spark, tables_dir))
     want = duckdb_rows(tables_dir, CASES[name], NAMES)
     assert_same(got, want, f"{name} on {which}")
+
+
+def test_word_count_stream_equals_batch(spark, tables_small):
+    from scoreline.plans import catalog
+
+    got = {r.word: r["count"] for r in queries.word_count_stream(spark, tables_small).collect()}
+    want = {r.word: r["count"] for r in catalog.word_counts(spark, tables_small).collect()}
+    assert got == want
+
+
+def test_routed_export_lines(spark, tables_small):
+    from collections import Counter
+
+    rows = queries.routed_stream_export(spark, tables_small).collect()
+    by_dest = {d: Counter() for d in ("team_scores", "user_scores", "sessions")}
+    for r in rows:
+        line = r.line
+        if r.destination == "team_scores":
+            line = line.split(", processing_time: ")[0]
+        by_dest[r.destination][line] += 1
+    teams = queries.team_leaderboard_stream(spark, tables_small).collect()
+    assert by_dest["team_scores"] == Counter(
+        f"team: {t.team}, total_score: {t.total_score}, window_start: {t.window_start:%Y-%m-%d %H:%M:%S}.000"
+        for t in teams)
+    users = queries.user_leaderboard_stream(spark, tables_small).collect()
+    assert by_dest["user_scores"] == Counter(f"user: {u.user}, total_score: {u.total_score}" for u in users)
+    means = queries.mean_session_length_stream(spark, tables_small).collect()
+    assert by_dest["sessions"] == Counter(f"mean_duration: {m.mean_duration!r}" for m in means)
