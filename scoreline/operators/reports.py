@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions.timefmt import report_time, utc_literal
+from scoreline.session import use_utc
 
 
 def run_time_column(run_time: dt.datetime | None) -> Column:
@@ -49,7 +50,9 @@ def user_report_lines(totals: DataFrame) -> DataFrame:
 
 
 def team_report_rows(totals: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
-    """Team totals with ``processing_time`` (TIMESTAMP) added."""
+    """Team totals with ``processing_time`` (TIMESTAMP) added. Report times are
+    UTC, so the session time zone is pinned to UTC."""
+    use_utc(totals.sparkSession)
     return totals.withColumn("processing_time", run_time_column(run_time))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from scoreline.functions.windows import window_id
 from scoreline.operators import events as ev
 from scoreline.operators import reports, scores, text
+from scoreline.session import use_utc
 from scoreline.sinks.files import write_text
 
 
@@ -63,6 +64,7 @@ def hourly_team_score_report(
 
     ``rows``: ``team, total_score, window_start, processing_time``.
     """
+    use_utc(lines.sparkSession)
     if run_time is None:
         run_time = dt.datetime.now(dt.timezone.utc)
     classified, observation = _parse_with_metrics(lines, "hourly_team_parse")
@@ -125,6 +127,7 @@ def export_text_shards(lines: DataFrame, output_dir: str) -> DataFrame:
 def export_per_window(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write ``line`` grouped into one folder per ``window_start`` (colon-free
     ``window_id``) and read it back as ``window_id, line``."""
+    use_utc(lines.sparkSession)
     staged = lines.withColumn("window_id", window_id(F.col("window_start")))
     write_text(staged.select("line", "window_id"), output_dir, ["window_id"])
     spark = lines.sparkSession

@@ -27,7 +27,7 @@ from scoreline.operators.reports import (
     user_report_lines,
 )
 from scoreline.operators.text import word_counts
-from scoreline.session import ship_package
+from scoreline.session import ship_package, use_utc
 from scoreline.sinks.files import write_batch
 from scoreline.streaming import stateful as st
 
@@ -78,6 +78,7 @@ def parsed_messages(source: DataFrame, disorder_minutes: int = DEFAULT_DISORDER_
     """
     # Workers must import this package before any per-key function is defined.
     ship_package(source.sparkSession)
+    use_utc(source.sparkSession)
     deduped = source.withWatermark("publish_time", f"{int(disorder_minutes)} minutes").dropDuplicates(
         ["message_id", "publish_time"]
     )

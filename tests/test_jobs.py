@@ -108,3 +108,12 @@ def test_team_report_layouts(spark, tables_small):
     for r in records:
         record = json.loads(r.line)
         assert record["team"] == r.team and isinstance(record["total_score"], int)
+
+
+def test_reports_are_utc_in_any_session_zone(spark, tables_small):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        lines = catalog.team_report_lines(spark, tables_small).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert all(r.line.endswith("processing_time: 2026-04-01 00:00:00.000") for r in lines)
