@@ -118,37 +118,45 @@ def time_range_filter(spark, tables_dir):
 
 
 def team_totals(spark, tables_dir):
+    """Total score of each team over all time, every valid line counted."""
     return scores.team_totals(_line_events(spark, tables_dir))
 
 
 def team_totals_hourly(spark, tables_dir):
+    """Total score of each team per hourly event-time window."""
     return scores.team_window_totals(_line_events(spark, tables_dir), 60)
 
 
 def team_totals_daily(spark, tables_dir):
+    """Total score of each team per UTC day."""
     return scores.team_window_totals(_line_events(spark, tables_dir), 1440)
 
 
 def team_totals_10min(spark, tables_dir):
+    """Total score of each team per ten-minute window."""
     return scores.team_window_totals(_line_events(spark, tables_dir), 10)
 
 
 def team_totals_in_range(spark, tables_dir):
+    """Hourly team totals over events strictly inside the report range."""
     kept = ev.time_range_filter(_line_events(spark, tables_dir), RANGE_START, RANGE_STOP)
     return scores.team_window_totals(kept, 60)
 
 
 def user_totals_hourly(spark, tables_dir):
+    """Total score of each user per hourly window, across the teams they played for."""
     return scores.user_window_totals(_line_events(spark, tables_dir), 60).select(
         "user", "window_start", "total_score"
     )
 
 
 def user_totals_from_messages(spark, tables_dir):
+    """All-time user totals over the message table (each message once)."""
     return scores.user_totals(_message_events(spark, tables_dir))
 
 
 def team_totals_hourly_from_messages(spark, tables_dir):
+    """Hourly team totals over all messages, late ones included (backfill of the live totals)."""
     return scores.team_window_totals(_message_events(spark, tables_dir), 60)
 
 
@@ -156,40 +164,49 @@ def team_totals_hourly_from_messages(spark, tables_dir):
 
 
 def window_mean_user_total(spark, tables_dir):
+    """Per hourly window: distinct users and the mean user total, the spam baseline."""
     return spam.window_mean_user_total(_line_events(spark, tables_dir), 60)
 
 
 def spam_users_unwindowed(spark, tables_dir):
+    """Users whose all-time total exceeds 2.5 times the mean user total."""
     return spam.spammers(_line_events(spark, tables_dir), None)
 
 
 def spam_users_hourly(spark, tables_dir):
+    """Per hourly window, users whose total exceeds 2.5 times the window's mean."""
     return spam.spammers(_line_events(spark, tables_dir), 60)
 
 
 def spam_users_daily(spark, tables_dir):
+    """Per UTC day, users whose total exceeds 2.5 times the day's mean."""
     return spam.spammers(_line_events(spark, tables_dir), 1440)
 
 
 def spam_lookup_per_window(spark, tables_dir):
+    """Per hourly window, a map from each flagged user to their total."""
     return spam.spam_lookup(_line_events(spark, tables_dir), 60)
 
 
 def events_without_spammers(spark, tables_dir):
+    """Events, minus those of users flagged in the event's own hourly window."""
     return spam.events_without_spammers(_line_events(spark, tables_dir), 60).select(
         "line_id", "window_start", "user", "team", "score", "event_time"
     )
 
 
 def team_scores_without_spammers(spark, tables_dir):
+    """Hourly team totals after removing each window's spammers."""
     return spam.team_totals_without_spammers(_line_events(spark, tables_dir), 60)
 
 
 def team_scores_without_spammers_daily(spark, tables_dir):
+    """Daily team totals after removing each day's spammers."""
     return spam.team_totals_without_spammers(_line_events(spark, tables_dir), 1440)
 
 
 def team_scores_without_spammers_from_messages(spark, tables_dir):
+    """Hourly spam-filtered team totals over all messages (backfill)."""
     return spam.team_totals_without_spammers(_message_events(spark, tables_dir), 60)
 
 
@@ -197,18 +214,22 @@ def team_scores_without_spammers_from_messages(spark, tables_dir):
 
 
 def user_sessions(spark, tables_dir):
+    """Play sessions per user (five-minute gap), with span, length and event count."""
     return sessions.sessionize(_line_events(spark, tables_dir), 5)
 
 
 def mean_session_length(spark, tables_dir):
+    """Number and mean length of sessions per 30-minute window of session end."""
     return sessions.mean_session_length(sessions.sessionize(_line_events(spark, tables_dir), 5), 30)
 
 
 def mean_session_length_from_messages(spark, tables_dir):
+    """Mean session length per 30-minute window over all messages (backfill)."""
     return sessions.mean_session_length(sessions.sessionize(_message_events(spark, tables_dir), 5), 30)
 
 
 def session_report_lines(spark, tables_dir):
+    """The session report's ``mean_duration: <value>`` line per window."""
     return reports.session_report_lines(mean_session_length(spark, tables_dir))
 
 
@@ -216,6 +237,7 @@ def session_report_lines(spark, tables_dir):
 
 
 def user_running_totals(spark, tables_dir):
+    """Each user's cumulative score at every tenth event in arrival order."""
     return lb.running_totals_every(_message_events(spark, tables_dir), "user", 10)
 
 
@@ -234,14 +256,17 @@ def team_leaderboard_late_replay(spark, tables_dir):
 
 
 def event_lateness_by_hour(spark, tables_dir):
+    """Per hourly window: events, largest publish delay, and events 2 and 122 minutes late."""
     return lb.event_lateness_by_hour(_message_events(spark, tables_dir), 60, (2, 122))
 
 
 def dropped_late_events(spark, tables_dir):
+    """Per hourly window, events a live windowed job drops as too late, and their score."""
     return lb.dropped_late_events(_message_events(spark, tables_dir), 60, 2)
 
 
 def approx_heavy_users(spark, tables_dir):
+    """Users producing at least 1% of valid events, with bounded count error."""
     return sketches.frequent_items(_line_events(spark, tables_dir), "user", 0.01, 0.001, "est_events")
 
 
@@ -249,18 +274,22 @@ def approx_heavy_users(spark, tables_dir):
 
 
 def tokenize_lines(spark, tables_dir):
+    """One row per word token of each corpus line, lower-cased, with its position."""
     return text.tokenize_lines(_corpus(spark, tables_dir))
 
 
 def word_counts(spark, tables_dir):
+    """Occurrences of each lower-cased word over the whole corpus."""
     return text.word_counts(_corpus(spark, tables_dir))
 
 
 def word_report_lines(spark, tables_dir):
+    """The word report's ``<word>: <count>`` line per word."""
     return reports.word_report_lines(word_counts(spark, tables_dir))
 
 
 def approx_frequent_words(spark, tables_dir):
+    """Words making up at least 0.1% of all tokens, with bounded count error."""
     words = text.tokenize_lines(_corpus(spark, tables_dir)).select("word")
     return sketches.frequent_items(words, "word", 0.001, 0.0001, "est_count")
 
@@ -269,18 +298,22 @@ def approx_frequent_words(spark, tables_dir):
 
 
 def user_totals(spark, tables_dir):
+    """All-time total score of each user over the log lines."""
     return scores.user_totals(_line_events(spark, tables_dir))
 
 
 def user_report_lines(spark, tables_dir):
+    """The user report's ``user: <user>, total_score: <n>`` line per user."""
     return reports.user_report_lines(user_totals(spark, tables_dir))
 
 
 def team_report_lines(spark, tables_dir):
+    """The team report's text line per team and hourly window (fixed processing time)."""
     return reports.team_report_lines(team_totals_hourly(spark, tables_dir), REPORT_RUN_TIME)
 
 
 def team_report_json(spark, tables_dir):
+    """The team report's JSON line per team and hourly window (fixed processing time)."""
     return reports.team_report_json(team_totals_hourly(spark, tables_dir), REPORT_RUN_TIME)
 
 

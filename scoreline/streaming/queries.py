@@ -101,6 +101,7 @@ def word_count_stream(spark, tables_dir, max_files_per_trigger: int | None = Non
 
 
 def team_totals_hourly_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
+    """Final hourly team totals of the live job, one row per team and closed window."""
     run = replay(spark, tables_dir, "game_messages", "team-totals", max_files_per_trigger=max_files_per_trigger,
                  start=lambda src, run: jobs.team_totals_closing(src, f"{run}/out", f"{run}/checkpoint", 60, 2,
                                                                  AVAILABLE_NOW, REPLAY_KEY_BUCKETS))
@@ -108,6 +109,7 @@ def team_totals_hourly_stream(spark, tables_dir, max_files_per_trigger: int | No
 
 
 def spam_users_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
+    """Users flagged by the live spam job in each closed hourly window."""
     run = replay(spark, tables_dir, "game_messages", "spam-users", max_files_per_trigger=max_files_per_trigger,
                  start=lambda src, run: jobs.spam_users_closing(src, f"{run}/out", f"{run}/checkpoint", 60, 2,
                                                                 AVAILABLE_NOW, REPLAY_KEY_BUCKETS))
@@ -115,6 +117,7 @@ def spam_users_stream(spark, tables_dir, max_files_per_trigger: int | None = Non
 
 
 def team_scores_without_spammers_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
+    """Final spam-filtered hourly team totals of the live job."""
     run = replay(spark, tables_dir, "game_messages", "game-stats", max_files_per_trigger=max_files_per_trigger,
                  start=lambda src, run: jobs.team_scores_without_spammers_closing(
                      src, f"{run}/out", f"{run}/checkpoint", 60, 2, None, AVAILABLE_NOW, REPLAY_KEY_BUCKETS))
@@ -126,6 +129,7 @@ _PANES = "team string, window_start timestamp, pane_index int, timing string, to
 
 
 def team_leaderboard_stream(spark, tables_dir, lateness_minutes: int = 0, max_files_per_trigger: int | None = None):
+    """Early, on-time and (with ``lateness_minutes``) late panes of the live team leaderboard."""
     run = replay(spark, tables_dir, "game_messages", "team-leaderboard", max_files_per_trigger=max_files_per_trigger,
                  start=lambda src, run: jobs.team_leaderboard(src, f"{run}/out", f"{run}/checkpoint", 60,
                                                               lateness_minutes, 2, AVAILABLE_NOW,
@@ -134,17 +138,20 @@ def team_leaderboard_stream(spark, tables_dir, lateness_minutes: int = 0, max_fi
 
 
 def team_leaderboard_late(spark, tables_dir, max_files_per_trigger: int | None = None):
+    """The live team leaderboard with a two-hour late allowance."""
     return team_leaderboard_stream(spark, tables_dir, lateness_minutes=120,
                                    max_files_per_trigger=max_files_per_trigger)
 
 
 def user_leaderboard_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
+    """The live user leaderboard: cumulative totals at every tenth event of a user."""
     run = replay(spark, tables_dir, "game_messages", "user-leaderboard", max_files_per_trigger=max_files_per_trigger,
                  start=lambda src, run: jobs.user_leaderboard(src, f"{run}/out", f"{run}/checkpoint", 10, AVAILABLE_NOW))
     return read_batches(spark, f"{run}/out/rows", "user string, event_count long, total_score long").drop("batch_id")
 
 
 def user_sessions_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
+    """Sessions closed by the live sessionisation job."""
     run = replay(spark, tables_dir, "game_messages", "user-sessions", max_files_per_trigger=max_files_per_trigger,
                  start=lambda src, run: jobs.user_sessions_closing(src, f"{run}/out", f"{run}/checkpoint", 5,
                                                              AVAILABLE_NOW))
@@ -155,6 +162,7 @@ def user_sessions_stream(spark, tables_dir, max_files_per_trigger: int | None =
 
 
 def mean_session_length_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
+    """Mean session length per 30-minute window as emitted by the live job."""
     run = replay(spark, tables_dir, "game_messages", "session-means", max_files_per_trigger=max_files_per_trigger,
                  start=lambda src, run: jobs.mean_session_length(src, f"{run}/out", f"{run}/checkpoint", 5, 30,
                                                            AVAILABLE_NOW))
