@@ -71,6 +71,8 @@ def main(argv=None) -> None:
         p.add_argument("--output", required=True)
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--max-files-per-trigger", type=int, default=None)
+        p.add_argument("--key-buckets", type=int, default=live.KEY_BUCKETS,
+                       help="state groups per window for windowed totals and panes")
         p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
         return p
 
@@ -115,7 +117,8 @@ def main(argv=None) -> None:
             if args.job == "leaderboard":
                 queries += [
                     live.team_leaderboard(source, f"{args.output}/team_scores", f"{args.checkpoint}/team_scores",
-                                          args.window_minutes, args.lateness_minutes, trigger=trigger),
+                                          args.window_minutes, args.lateness_minutes, trigger=trigger,
+                                          key_buckets=args.key_buckets),
                     live.user_leaderboard(source, f"{args.output}/user_scores", f"{args.checkpoint}/user_scores",
                                           trigger=trigger),
                 ]
@@ -123,7 +126,7 @@ def main(argv=None) -> None:
                 queries += [
                     live.team_scores_without_spammers_closing(
                         source, f"{args.output}/team_scores", f"{args.checkpoint}/team_scores",
-                        args.window_minutes, trigger=trigger),
+                        args.window_minutes, trigger=trigger, key_buckets=args.key_buckets),
                     live.mean_session_length(source, f"{args.output}/sessions", f"{args.checkpoint}/sessions",
                                              args.session_gap, args.session_window_minutes, trigger=trigger),
                 ]

@@ -35,9 +35,11 @@ DEFAULT_DISORDER_MINUTES = 2
 # Name of the observed metric with per-batch counts of valid and rejected messages.
 PARSE_METRIC = "parse"
 # Keys of a window are spread over this many state groups; each group's keys are
-# handled together in one call. A live stream touches few windows per
-# micro-batch, so more buckets give more parallel tasks per window; a replay of
-# a stored table touches every window at once and needs fewer.
+# handled together in one call and stored as one state row. A live stream touches
+# few windows per micro-batch, so more buckets give more parallel tasks per window
+# and smaller state rows: size it so a group holds thousands of keys, not millions
+# (for example, distinct users per hour / 5,000). A replay of a stored table
+# touches every window at once and needs fewer.
 KEY_BUCKETS = 16
 
 

@@ -21,3 +21,32 @@ def test_user_score_from_text_files(spark):
     main(["user-score", "--text", os.path.join(folder, "*.csv"), "--output", out])
     lines = sorted(r.value for r in spark.read.text(out).collect())
     assert lines == ["user: user1_team1, total_score: 32", "user: user2,x, total_score: 2"]
+
+
+def test_leaderboard_command_writes_panes_and_rejects(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from scoreline.streaming.queries import read_batches
+
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up messages: twelve events of team a at minute 5, a bad payload, and a
+    # later event that closes the first hour.
+    rows = [(i, base + dt.timedelta(minutes=5), f"u{i},a,1,{int((base + dt.timedelta(minutes=5)).timestamp() * 1000)}")
+            for i in range(1, 13)]
+    rows.append((13, base + dt.timedelta(minutes=6), "garbage"))
+    rows.append((14, base + dt.timedelta(minutes=90), f"z,z,1,{int((base + dt.timedelta(minutes=90)).timestamp() * 1000)}"))
+    table = pa.table({"message_id": pa.array([r[0] for r in rows], pa.int64()),
+                      "publish_time": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")),
+                      "data": pa.array([r[2].encode() for r in rows], pa.binary())})
+    pq.write_table(table, os.path.join(inbox, "part-000.parquet"))
+    work = tempfile.mkdtemp(prefix="lb-")
+    main(["leaderboard", "--subscription", inbox, "--output", f"{work}/out", "--checkpoint", f"{work}/ck",
+          "--available-now", "--key-buckets", "2"])
+    panes = read_batches(spark, f"{work}/out/team_scores/rows", "x int").where("team = 'a'").collect()
+    assert sorted((p.pane_index, p.timing, p.total_score) for p in panes) == [(0, "EARLY", 10), (1, "ON_TIME", 12)]
+    rejects = read_batches(spark, f"{work}/out/rejects", "x int").collect()
+    assert [(r.message_id, r.reason) for r in rejects] == [(13, "bad_line")]
