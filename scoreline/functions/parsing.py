@@ -44,7 +44,10 @@ def csv_fields(line: Column) -> Column:
         steps = F.regexp_extract_all(text, F.lit(FIELD_STEP), 0)
         fields = F.regexp_extract_all(text, F.lit(FIELD_STEP), 1)
         whole = F.length(F.array_join(steps, "")) == F.length(text)
-        return F.when(whole, F.transform(fields, unquote))
+        # The walk ends with an empty match at the end of the line; it is a real
+        # (empty) field only when the line ends with a delimiter.
+        exact = F.when(text.endswith(","), fields).otherwise(F.slice(fields, 1, F.size(fields) - 1))
+        return F.when(whole, F.transform(exact, unquote))
 
     quoted_path = F.transform(F.array(line), walk)[0]
     return (
@@ -76,7 +79,9 @@ def event_columns(line: Column | None = None, fields: Column | None = None) -> d
     Pass ``fields`` (an array from ``csv_fields``) to reuse a split already made.
     ``user``/``team`` are '' for empty fields; ``score`` is NULL when not a strict
     integer; ``event_time`` is NULL unless ``epoch_ms`` is a strict integer in
-    range. ``valid`` is never NULL.
+    range. ``valid`` is never NULL. ``reason`` names why an invalid line fails, in
+    this order: ``not_csv`` (NULL or malformed CSV), ``too_few_fields``,
+    ``bad_score``, ``bad_time``; it is NULL for valid lines.
     """
     if fields is None:
         fields = csv_fields(line)
@@ -87,10 +92,18 @@ def event_columns(line: Column | None = None, fields: Column | None = None) -> d
     in_range = epoch_ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
     event_time = F.timestamp_millis(F.when(in_range, epoch_ms))
     valid = F.coalesce(in_range & score.isNotNull(), F.lit(False))
+    reason = (
+        F.when(valid, F.lit(None).cast("string"))
+        .when(fields.isNull(), F.lit("not_csv"))
+        .when(F.size(fields) < 4, F.lit("too_few_fields"))
+        .when(score.isNull(), F.lit("bad_score"))
+        .otherwise(F.lit("bad_time"))
+    )
     return {
         "user": user,
         "team": team,
         "score": score,
         "event_time": event_time,
         "valid": valid,
+        "reason": reason,
     }

@@ -48,6 +48,17 @@ def parse_game_lines(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).where("valid").select("line_id", *EVENT_COLUMNS)
 
 
+def reject_reasons_per_file(lines: DataFrame) -> DataFrame:
+    """``file_name, reason, lines``: rejected lines per source file and reason
+    (``not_csv``, ``too_few_fields``, ``bad_score``, ``bad_time``)."""
+    return (
+        classify_lines(lines)
+        .where(~F.col("valid"))
+        .groupBy("file_name", "reason")
+        .agg(F.count("*").alias("lines"))
+    )
+
+
 def game_line_rejects(lines: DataFrame) -> DataFrame:
     """Lines that are not valid events, unchanged: ``line_id, file_name, line``."""
     return classify_lines(lines).where(~F.col("valid")).select("line_id", "file_name", "line")

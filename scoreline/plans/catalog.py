@@ -107,6 +107,11 @@ def reject_counts_per_file(spark, tables_dir):
     )
 
 
+def reject_reasons_per_file(spark, tables_dir):
+    """Rejected log lines per source file and reason, to direct log-format fixes."""
+    return ev.reject_reasons_per_file(_lines(spark, tables_dir))
+
+
 def time_range_filter(spark, tables_dir):
     """Events strictly inside the report range."""
     return ev.time_range_filter(_line_events(spark, tables_dir), RANGE_START, RANGE_STOP).select(

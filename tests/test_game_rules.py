@@ -170,6 +170,35 @@ def test_line_validity(spark):
         assert not by_line[line].valid, repr(line)
 
 
+@pytest.mark.parametrize(
+    "line, reason",
+    [
+        ("", "too_few_fields"),
+        ("u,t,5", "too_few_fields"),
+        ('"u",t,5', "too_few_fields"),
+        ('"u,t,5,1000', "not_csv"),
+        ('"u"x,t,5,1000', "not_csv"),
+        ("u,t,5.0,1000", "bad_score"),
+        ("user,team,score,timestamp", "bad_score"),
+        ("u,t,5,", "bad_time"),
+        ('"u",t,5,', "bad_time"),
+        ("u,t,5,9223372036854775807", "bad_time"),
+        ("u,t,5,1000", None),
+    ],
+)
+def test_reject_reason(spark, line, reason):
+    row = ev.classify_lines(lines_df(spark, [line])).select("valid", "reason").first()
+    assert row.reason == reason and row.valid == (reason is None)
+
+
+def test_quoted_field_count(spark):
+    from scoreline.functions.parsing import csv_fields
+
+    df = spark.createDataFrame([('"a",b',), ('"a",b,',), ('"a"',), ('x,"a,b"',)], "line string")
+    got = [r.f for r in df.select(csv_fields(F.col("line")).alias("f")).collect()]
+    assert got == [["a", "b"], ["a", "b", ""], ["a"], ["x", "a,b"]]
+
+
 def test_every_line_is_valid_or_rejected(spark):
     lines = lines_df(spark, list(ACCEPTED) + REJECTED + [None])
     valid = ev.parse_game_lines(lines).select("line_id")
