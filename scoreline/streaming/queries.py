@@ -1,8 +1,8 @@
 """Named queries that replay a stored table through a streaming job.
 
 Each function streams the table's files through the job (``availableNow``: all
-files present at start, in as many micro-batches as ``max_files_per_trigger``
-allows), waits for the query to finish, and returns what the job wrote, read
+files present at start, in micro-batches of ``max_files_per_trigger`` files, 16
+unless given), waits for the query to finish, and returns what the job wrote, read
 back from its output folder. Windows still open when the input ends are not
 emitted, as in a live run.
 """
@@ -23,6 +23,10 @@ AVAILABLE_NOW = {"availableNow": True}
 # A replay closes every window of the table in one run, so a few key buckets per
 # window already give one task per core.
 REPLAY_KEY_BUCKETS = 4
+# Files per micro-batch when a replay does not say: per-key state functions sort a
+# key's rows of one micro-batch in memory, so a hot key's share of a batch must stay
+# bounded however large the table is.
+REPLAY_FILES_PER_TRIGGER = 16
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -53,7 +57,8 @@ def replay(spark: SparkSession, tables_dir: str, table: str, label: str,
     use_utc(spark)
     schema = CORPUS_SCHEMA if table == "corpus_lines" else MESSAGE_SCHEMA
     run = new_run_dir(spark, label)
-    source = stream_parquet(spark, table_path(tables_dir, table), schema, max_files_per_trigger)
+    files_per_trigger = max_files_per_trigger or REPLAY_FILES_PER_TRIGGER
+    source = stream_parquet(spark, table_path(tables_dir, table), schema, files_per_trigger)
     # State partitions are fixed when a query first starts; a replay sizes them to
     # the cluster's cores rather than to the session's shuffle default.
     state_partitions = str(spark.sparkContext.defaultParallelism)
