@@ -25,7 +25,7 @@ def _require(df: DataFrame, *columns: str) -> None:
 
 
 def classify_text(df: DataFrame, text_col: str = "line") -> DataFrame:
-    """Add the parsed event columns and a ``valid`` flag to every row of ``df``."""
+    """Add the parsed event columns, a ``valid`` flag and a reject ``reason`` to every row."""
     _require(df, text_col)
     # Split once per row. The one-element explode is a barrier: filters on the
     # parsed columns cannot be pushed below it, so the split is never repeated.
@@ -35,7 +35,7 @@ def classify_text(df: DataFrame, text_col: str = "line") -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every game log line with ``user, team, score, event_time, valid`` added."""
+    """Every game log line with ``user, team, score, event_time, valid, reason`` added."""
     _require(lines, "line_id", "line")
     return classify_text(lines, "line")
 

@@ -1,11 +1,13 @@
 """Streaming jobs. Each builder takes a message (or text) stream and output and
 checkpoint locations, starts one streaming query, and returns it.
 
-Every job deduplicates redelivered messages (state keyed by message id and
-publish time, evicted by the publish-time watermark), decodes and parses in the
-stream, and writes through ``foreachBatch`` into ``<out>/batch_id=<n>/`` so that
-a retried micro-batch overwrites its own output. Restarting from the same
-checkpoint resumes without loss or repeats.
+The game-message jobs deduplicate redelivered messages (state keyed by message
+id and publish time, evicted by the publish-time watermark) and decode and parse
+in the stream; the raw tap lands every delivery unchanged, and the word-count job
+reads text lines. Results go through ``foreachBatch`` into ``<out>/batch_id=<n>/``
+so that a retried micro-batch overwrites its own output (the tap uses the file
+sink's commit log). Restarting from the same checkpoint resumes without loss or
+repeats.
 """
 
 from __future__ import annotations
