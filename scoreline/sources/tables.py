@@ -32,8 +32,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     the session's default parallelism) when the input arrives in fewer, e.g. a
     small file with one row group, so that CPU-heavy parsing uses every core.
     Inputs already split that finely are returned unchanged (no shuffle)."""
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    try:
+        wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) read the input as it is.
+        return df
+    if current >= wanted:
         return df
     return df.repartition(wanted)
 
