@@ -18,7 +18,7 @@ from scoreline.functions.windows import window_id
 from scoreline.operators import events as ev
 from scoreline.operators import reports, scores, text
 from scoreline.session import use_utc
-from scoreline.sinks.files import write_text
+from scoreline.sinks.files import write_table, write_text
 
 
 @dataclass
@@ -103,7 +103,7 @@ def game_log_ingest(lines: DataFrame, output_dir: str) -> JobResult:
         F.when(~valid, F.col("line")).alias("line"),
         F.when(valid, F.lit("events")).otherwise(F.lit("rejects")).alias("kind"),
     )
-    out.write.mode("overwrite").partitionBy("kind").parquet(output_dir)
+    write_table(out, output_dir, ["kind"])
     spark = lines.sparkSession
     return JobResult(read_ingested_events(spark, output_dir), dict(observation.get))
 

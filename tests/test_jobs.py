@@ -117,3 +117,19 @@ def test_reports_are_utc_in_any_session_zone(spark, tables_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert all(r.line.endswith("processing_time: 2026-04-01 00:00:00.000") for r in lines)
+
+
+def test_outputs_never_replace_foreign_folders(spark, tables_small):
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="foreign-")
+    with open(os.path.join(folder, "notes.txt"), "w", encoding="utf-8") as f:
+        f.write("not written by the jobs\n")
+    lines = tables.game_log_lines(spark, tables_small)
+    with pytest.raises(FileExistsError):
+        jobs.user_score_report(lines, folder)
+    assert os.path.exists(os.path.join(folder, "notes.txt"))
+    out = os.path.join(tempfile.mkdtemp(prefix="own-"), "report")
+    jobs.user_score_report(lines, out)
+    jobs.user_score_report(lines, out)
+    assert os.path.exists(os.path.join(out, "_scoreline_output"))
