@@ -85,3 +85,25 @@ def test_team_scores_without_spammers_restart(spark, tables_small):
     )
     want = duckdb_rows(tables_small, ref.TEAM_SCORES_WITHOUT_SPAMMERS_STREAM_SQL, NAMES)
     assert_same(spark_rows(rows), want, "restart")
+
+
+def test_word_count_stream_restart(spark, tables_small):
+    from scoreline.plans import catalog
+    from scoreline.sources.streams import read_corpus
+
+    work = tempfile.mkdtemp(prefix="words-restart-")
+    staged = os.path.join(work, "staged")
+    paths = land_in_files(os.path.join(tables_small, "corpus_lines.parquet"), staged, 4, order=("line_id",))
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    for batch in (paths[:2], paths[2:]):
+        for path in batch:
+            shutil.copy2(path, inbox)
+        query = jobs.word_count_updates(read_corpus(spark, inbox, 1), f"{work}/out", f"{work}/ck",
+                                        {"availableNow": True})
+        query.awaitTermination()
+        assert query.exception() is None
+    changes = queries.read_batches(spark, f"{work}/out", "word string, count long")
+    got = {r.word: r["count"] for r in queries.latest_per_key(changes, "word", "count").collect()}
+    want = {r.word: r["count"] for r in catalog.word_counts(spark, tables_small).collect()}
+    assert got == want
