@@ -107,3 +107,42 @@ def test_word_count_stream_restart(spark, tables_small):
     got = {r.word: r["count"] for r in queries.latest_per_key(changes, "word", "count").collect()}
     want = {r.word: r["count"] for r in catalog.word_counts(spark, tables_small).collect()}
     assert got == want
+
+
+def _land_two_runs(spark, src, start):
+    work = tempfile.mkdtemp(prefix="two-runs-")
+    paths = land_in_files(src, os.path.join(work, "staged"), 4)
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    for batch in (paths[:2], paths[2:]):
+        for path in batch:
+            shutil.copy2(path, inbox)
+        query = start(stream_parquet(spark, inbox, MESSAGE_SCHEMA, 1), work)
+        query.awaitTermination()
+        assert query.exception() is None
+    return work
+
+
+def test_raw_tap_restart_lands_each_row_once(spark, tables_small):
+    import pyarrow.parquet as pq
+    from collections import Counter
+
+    src = os.path.join(tables_small, "ride_messages.parquet")
+    work = _land_two_runs(spark, src, lambda s, w: jobs.raw_message_tap(s, f"{w}/out", f"{w}/ck", {"availableNow": True}))
+    got = Counter((r.message_id, r.publish_time, bytes(r.data)) for r in spark.read.parquet(f"{work}/out").collect())
+    table = pq.read_table(src)
+    want = Counter(zip(table.column("message_id").to_pylist(),
+                       [t.replace(tzinfo=None) for t in table.column("publish_time").to_pylist()],
+                       table.column("data").to_pylist()))
+    assert got == want
+
+
+def test_ingest_stream_restart_covers_each_message_once(spark, tables_small):
+    src = os.path.join(tables_small, "game_messages.parquet")
+    work = _land_two_runs(spark, src, lambda s, w: jobs.ingest_game_messages(
+        s, f"{w}/events", f"{w}/quarantine", f"{w}/ck", {"availableNow": True}))
+    events = queries.read_batches(spark, f"{work}/events", "x int").select("message_id")
+    quarantine = queries.read_batches(spark, f"{work}/quarantine", "x int").select("message_id")
+    ids = events.unionAll(quarantine)
+    distinct = spark.read.parquet(src).select("message_id").distinct().count()
+    assert ids.count() == ids.distinct().count() == distinct
