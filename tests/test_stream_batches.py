@@ -146,3 +146,14 @@ def test_ingest_stream_restart_covers_each_message_once(spark, tables_small):
     ids = events.unionAll(quarantine)
     distinct = spark.read.parquet(src).select("message_id").distinct().count()
     assert ids.count() == ids.distinct().count() == distinct
+
+
+def test_mean_session_length_restart(spark, tables_small):
+    rows = _two_runs(
+        spark, tables_small,
+        lambda src, work: jobs.mean_session_length(src, f"{work}/out", f"{work}/checkpoint", 5, 30,
+                                                   {"availableNow": True}),
+        "out/rows",
+    ).select("window_start", "mean_duration")
+    want = duckdb_rows(tables_small, ref.MEAN_SESSION_LENGTH_STREAM_SQL, NAMES)
+    assert_same(spark_rows(rows), want, "restart")
