@@ -157,3 +157,14 @@ def test_mean_session_length_restart(spark, tables_small):
     ).select("window_start", "mean_duration")
     want = duckdb_rows(tables_small, ref.MEAN_SESSION_LENGTH_STREAM_SQL, NAMES)
     assert_same(spark_rows(rows), want, "restart")
+
+
+def test_team_leaderboard_late_restart(spark, tables_small):
+    rows = _two_runs(
+        spark, tables_small,
+        lambda src, work: jobs.team_leaderboard(src, f"{work}/out", f"{work}/checkpoint", 60, 120, 2,
+                                                {"availableNow": True}, 4),
+        "out/rows",
+    ).select("team", "window_start", "pane_index", "timing", "total_score")
+    want = duckdb_rows(tables_small, ref.TEAM_LEADERBOARD_LATE_SQL, NAMES)
+    assert_same(spark_rows(rows), want, "restart")
