@@ -114,5 +114,5 @@ def read_tokens(spark: SparkSession, folder: str, id_type: T.DataType = T.LongTy
                     [doc_ids, pa.array(row["base"] + starts_of(counts)), pa.array(counts), binary_runs(ids, counts)],
                     names=schema.names)
 
-    # Dealt out, because a task decodes tens of megabytes from each small row.
-    return segments.repartition(F.col("file"), F.col("start")).mapInArrow(run, schema)
+    # Dealt out evenly, because a task decodes tens of megabytes from each small row.
+    return segments.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(run, schema)

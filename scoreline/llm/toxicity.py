@@ -35,10 +35,9 @@ SPACED = re.compile(r"(?<!\S)\S(?:[ \n]\S){2,}(?!\S)")
 SPACED_RE2 = r"(^|\s)\S[ \n]\S[ \n]\S(\s|$)"
 MAX_LABELLED = 20_000  # labelled documents that the words are learned from
 MAX_FEATURES = 20_000
-# Documents of average toxicity that each word is taken to have occurred in besides: a
-# share of the toxic ones, so that chance finds stay doubtful in any number of them.
-PRIOR_SHARE, PRIOR_LEAST = 0.015, 4.5
-WORD_SHARE = 0.6  # of a beginning's toxic finds; when one word has more, it stands for itself
+# A word's toxicity is bad / (bad + CLEAN_WEIGHT * good + doubt). The doubt is what chance
+# may give one of e**LUCK words, and at least a share of all toxic documents.
+LUCK, DOUBT_SHARE = 11, 0.015
 CLEAN_WEIGHT = 5  # a clean document speaks louder against a word than a toxic one for it
 
 
@@ -231,8 +230,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return model
     rate = rows[0]["bad"] / (rows[0]["bad"] + rows[0]["good"])
     bad, good = (np.array([r[c] for r in rows[1:]], float) for c in ("bad", "good"))
-    prior = max(PRIOR_LEAST, PRIOR_SHARE * rows[0]["bad"])
-    values = (bad + prior * rate) / (bad + CLEAN_WEIGHT * good + prior)
+    doubt = max(DOUBT_SHARE * rows[0]["bad"], LUCK / -np.log(min(rate, 0.9)))
+    values = bad / (bad + CLEAN_WEIGHT * good + doubt)
     return ToxicityModel(model.costs, [r["feature"] for r in rows[1:]], values, 0.1 * rate)
 
 

@@ -162,6 +162,6 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     ddl = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
-    # Dealt out by name, because a task reads a whole archive for each row.
-    files = spark.read.schema("file string, records long").parquet(f"{folder}/files").repartition("file")
-    return files.mapInArrow(run, ddl + ", payload binary" * payloads)
+    files = spark.read.schema("file string, records long").parquet(f"{folder}/files")
+    # Dealt out evenly, because a task reads a whole archive for each row.
+    return files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(run, ddl + ", payload binary" * payloads)
