@@ -23,7 +23,7 @@ from scoreline.llm.textbatch import Words, binary_runs, hash_strings, map_text,
 SAMPLES = 128
 TOGETHER = 8  # samples computed at once
 WORDS = 1 << 13  # distinct words computed at once
-SLICE_BYTES = 8 << 20  # of the first text column
+SLICE_BYTES = 4 << 20  # of the first text column
 
 
 def uniforms(words: np.ndarray, sample: np.ndarray, salt: int) -> np.ndarray:

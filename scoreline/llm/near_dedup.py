@@ -28,6 +28,7 @@ COMMON = 36
 SHARED = 2  # indexed values that a pair must share; follows from COMMON and the number indexed
 BUCKETS = 1 << 18  # of the histogram that orders values by how many documents have them
 FILTER_BITS = 1 << 26
+SLICE_BYTES = 3 << 20  # of text at a time: hashing takes some fifty bytes for each
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +81,7 @@ def sketch_documents(docs: DataFrame, size: int, id_col: str, text_col: str) ->
         return [pa.array(counts), pa.array(same.view(np.int64)), binary_runs(values[at], short)]
 
     return map_text(docs, text_col, [id_col], [T.StructField("n", T.LongType()), T.StructField("same", T.LongType()),
-                                               T.StructField("sketch", T.BinaryType())], step).withColumnRenamed(id_col, "doc")
+                                               T.StructField("sketch", T.BinaryType())], step, SLICE_BYTES).withColumnRenamed(id_col, "doc")
 
 
 def sketch_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +170,7 @@ def confirm(work: Workspace, docs: DataFrame, pairs: DataFrame, sketches: DataFr
         for batch in batches:
             hashes = batch.column("_hash").to_numpy()
             known = bits[(hashes % FILTER_BITS) >> 6] >> (hashes % 64) & 1
-            for part in slices(batch.filter(pa.array(known == 1)), "text"):
+            for part in slices(batch.filter(pa.array(known == 1)), "text", SLICE_BYTES):
                 values, counts = shingle_sets(texts_of(part, "text"), size)
                 yield pa.RecordBatch.from_arrays([part.column("doc"), binary_runs(values, counts)], names=["doc", "shingles"])
 

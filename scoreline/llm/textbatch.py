@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from scoreline.session import ship_package
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
