@@ -6,8 +6,9 @@ the start. Of a sketch, the values that fewest documents have go into inverted l
 two documents of Jaccard similarity ``threshold`` share several of them. Pairs that do
 are estimated from the sketch of their union and then compared on their full sets.
 
-A long list, which many copies of one text give, is not expanded into pairs: its
-members are compared with one of them first, and then only across the groups found.
+A long list, which many copies of one text give, is not expanded into pairs. Its members
+are first compared with the most typical of them. Those that this leaves apart meet the
+others in blocks, in which one matrix product gives the overlaps of all their sets.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ SKETCH = 64
 COMMON = 36
 SHARED = 2  # indexed values that a pair must share; follows from COMMON and the number indexed
 BUCKETS = 1 << 18  # of the histogram that orders values by how many documents have them
+LONG = 40  # members of a list that is not expanded into pairs
+BLOCK_SHINGLES = 250_000  # in a block of full sets
 FILTER_BITS = 1 << 26
 SLICE_BYTES = 3 << 20  # of text at a time: hashing takes some fifty bytes for each
 
@@ -152,6 +155,83 @@ def id_filter(ids: DataFrame) -> np.ndarray:
     return out
 
 
+def full_sets(work: Workspace, docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``doc`` and its packed ``shingles`` for the documents in ``ids``. The bit map keeps
+    the texts of others out of every shuffle."""
+    bits = id_filter(ids)
+
+    def run(batches):
+        for batch in batches:
+            hashes = batch.column("_hash").to_numpy()
+            known = bits[(hashes % FILTER_BITS) >> 6] >> (hashes % 64) & 1
+            for part in slices(batch.filter(pa.array(known == 1)), "text", SLICE_BYTES):
+                values, counts = shingle_sets(texts_of(part, "text"), size)
+                yield pa.RecordBatch.from_arrays([part.column("doc"), binary_runs(values, counts)], names=["doc", "shingles"])
+
+    found = docs.withColumn("_hash", F.xxhash64("doc")).mapInArrow(run, "doc long, shingles binary")
+    return work.save(found.join(ids.distinct(), "doc", "left_semi").dropDuplicates(["doc"]))
+
+
+def similar_counts(both: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether sets of ``left`` and ``right`` members with ``both`` in common are similar."""
+    return 100 * both >= round(100 * threshold) * (left + right - both)
+
+
+def overlaps(left: list[np.ndarray], right: list[np.ndarray], columns: int = 8192) -> np.ndarray:
+    """Sizes of the intersections of each set on the left with each on the right."""
+    out = np.zeros((len(left), len(right)), np.float32)
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    for k in range(0, len(common), columns):
+        some, sides = common[k : k + columns], []
+        for sets in (left, right):
+            flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+            at = np.minimum(np.searchsorted(some, flat), len(some) - 1)
+            hit = some[at] == flat
+            side = np.zeros((len(sets), len(some)), np.float32)
+            side[owner[hit], at[hit]] = 1
+            sides.append(side)
+        out += sides[0] @ sides[1].T
+    return out.astype(np.int64)
+
+
+def link_long_lists(work: Workspace, docs: DataFrame, lists: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Links (``a``, ``b``) between groups that long lists reach over.
+
+    The lists of one head form a family, so that two documents with a list in common
+    meet in one. Members apart from the head's group are compared with all members.
+    """
+    family = work.save(lists.filter(F.col("members") > LONG).select("head", "doc", "n", "g", "h").distinct())
+    apart = family.filter("g != h")
+    blocks = lambda rows, name: rows.groupBy("head").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias(name))
+    sizes = blocks(family, "all").join(blocks(apart, "few"), "head")  # families with someone apart
+    sets = full_sets(work, docs, family.join(sizes, "head", "left_semi").select("doc"), size)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own block, once for each block of the other side."""
+        names = {"few": "i", "all": "j"}
+        return rows.join(sizes, "head").join(sets, "doc").select(
+            F.col("head").alias("family"), F.col("doc").alias("id"), F.col("g").alias("group"), F.col("shingles").alias("set"), F.pmod(F.xxhash64("doc"), F.col(own)).cast("int").alias(names[own]),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(names[other]))
+
+    def compare(few: pa.Table, many: pa.Table) -> pa.Table:
+        found = [], []
+        if few.num_rows and many.num_rows:
+            left, right = ([np.frombuffer(x, np.uint64) for x in t["set"].to_pylist()] for t in (few, many))
+            (a, ga), (b, gb) = ((t["id"].to_numpy(), t["group"].to_numpy()) for t in (few, many))
+            n, m = (np.array(list(map(len, x))) for x in (left, right))
+            linked = similar_counts(overlaps(left, right), n[:, None], m, threshold) & (ga[:, None] != gb)
+            for row in np.flatnonzero(linked.any(1)):  # one link to each group is enough
+                at = np.flatnonzero(linked[row])
+                at = at[np.unique(gb[at], return_index=True)[1]]
+                found[0].extend([a[row]] * len(at))
+                found[1].extend(b[at])
+        return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
+
+    keys = ["family", "i", "j"]
+    return work.save(dealt(apart, "few", "all").groupBy(*keys).cogroup(dealt(family, "all", "few").groupBy(*keys))
+                     .applyInArrow(compare, "a long, b long"))
+
+
 def confirm(work: Workspace, docs: DataFrame, pairs: DataFrame, sketches: DataFrame, size: int, threshold: float) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full sets are similar."""
     side = lambda name: sketches.select(F.col("doc").alias(name), F.col("sketch").alias(f"s{name}"))
@@ -162,28 +242,14 @@ def confirm(work: Workspace, docs: DataFrame, pairs: DataFrame, sketches: DataFr
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     pairs = work.save(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(likely, "a long, b long"))
-    bits = id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc")))
-    hashed = docs.withColumn("_hash", F.xxhash64("doc"))
-    schema = "doc long, shingles binary"
-
-    def full_sets(batches):
-        for batch in batches:
-            hashes = batch.column("_hash").to_numpy()
-            known = bits[(hashes % FILTER_BITS) >> 6] >> (hashes % 64) & 1
-            for part in slices(batch.filter(pa.array(known == 1)), "text", SLICE_BYTES):
-                values, counts = shingle_sets(texts_of(part, "text"), size)
-                yield pa.RecordBatch.from_arrays([part.column("doc"), binary_runs(values, counts)], names=["doc", "shingles"])
-
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = work.save(hashed.mapInArrow(full_sets, schema).join(ids, "doc", "left_semi").dropDuplicates(["doc"]))
+    sets = full_sets(work, docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")), size)
 
     def similar(batches):
         for batch in batches:
             keep = []
             for a, b in zip(batch.column("xa").to_pylist(), batch.column("xb").to_pylist()):
                 a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= round(100 * threshold) * (len(a) + len(b) - both))
+                keep.append(similar_counts(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), threshold))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     full = lambda name: sets.select(F.col("doc").alias(name), F.col("shingles").alias(f"x{name}"))
@@ -234,8 +300,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: float = 0.8
     # Equal sets: the smallest id stands for all.
     sets = work.save(known.groupBy("same", "n").agg(F.min("doc").alias("doc"), F.first("sketch").alias("sketch")))
     lists = inverted_lists(sets, threshold)
-    heads = lists.groupBy("value").agg(F.min("doc").alias("head"), F.count("*").alias("members")).filter("members > 1")
-    lists = work.save(lists.join(heads.drop("members"), "value"))
+    met = lists.groupBy("value").agg(F.count("*").alias("members")).filter("members > 1")
+    lists = work.save(lists.join(met, "value"))
+    # A list's head is its most typical member: the one whose own lists are the longest.
+    typical = lists.groupBy("doc").agg(F.sum("members").alias("typical"))
+    lists = lists.join(typical, "doc")
+    heads = lists.groupBy("value").agg(F.max_by("doc", F.struct("typical", -F.col("doc"))).alias("head"))
+    lists = work.save(lists.drop("typical").join(heads, "value"))
 
     # First each document with the one that heads most of its lists.
     shares = lists.filter("doc != head").groupBy("doc", "head").agg(F.count("*").alias("shared"))
@@ -246,16 +317,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: float = 0.8
     # Then the pairs of lists that still reach over two groups.
     of = lambda name, out: groups.select(F.col("doc").alias(name), F.col("group").alias(out))
     placed = (lists.join(of("doc", "g"), "doc", "left").join(of("head", "h"), "head", "left")
-              .select("value", "doc", "n", F.coalesce("g", "doc").alias("g"), F.coalesce("h", "head").alias("h")))
+              .select("value", "doc", "n", "members", "head", F.coalesce("g", "doc").alias("g"), F.coalesce("h", "head").alias("h")))
     placed = work.save(placed)
-    apart = placed.filter("g != h").select("value", F.col("doc").alias("a"), F.col("n").alias("na"), F.col("g").alias("ga"))
-    others = placed.select("value", F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("g").alias("gb"))
+    short = placed.filter(F.col("members") <= LONG)
+    apart = short.filter("g != h").select("value", F.col("doc").alias("a"), F.col("n").alias("na"), F.col("g").alias("ga"))
+    others = short.select("value", F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("g").alias("gb"))
     sized = (F.col("na") >= threshold * F.col("nb") - 1e-6) & (F.col("nb") >= threshold * F.col("na") - 1e-6)
     once = (F.col("ga") != F.col("gb")) & sized
     pairs = (apart.join(others, "value").filter(once).select("value", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
              .groupBy("a", "b").agg(F.count_distinct("value").alias("shared")).filter(F.col("shared") >= SHARED))
     more = confirm(work, docs, pairs.select("a", "b"), sets, size, threshold)
-    groups = components(work, links.union(more))
+    groups = components(work, links.union(more).union(link_long_lists(work, docs, placed, size, threshold)))
 
     group_of = sets.select("same", "n", "doc").join(groups, "doc", "left").select(
         "same", "n", F.coalesce("group", "doc").alias("component_id"))

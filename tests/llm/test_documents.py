@@ -111,8 +111,10 @@ def brute_force(rows: list[tuple], size: int) -> dict:
     return {i: (len(sets[i]), root(i)) for i in ids}
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicate_groups_equal_all_pairs(spark, size):
+@pytest.mark.parametrize(("size", "long"), [(2, 40), (5, 40), (2, 4)])
+def test_near_duplicate_groups_equal_all_pairs(spark, monkeypatch, size, long):
+    monkeypatch.setattr(near_dedup, "LONG", long)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 2000)
     rng = random.Random(size)
     rows, passage = [], prose(rng, "en", 60)
     for base in range(12):
