@@ -28,7 +28,7 @@ SKETCH = 64
 COMMON = 36
 SHARED = 2  # indexed values that a pair must share; follows from COMMON and the number indexed
 BUCKETS = 1 << 18  # of the histogram that orders values by how many documents have them
-LONG = 40  # members of a list that is not expanded into pairs
+LONG = 24  # members of a list that is not expanded into pairs
 BLOCK_SHINGLES = 250_000  # in a block of full sets
 FILTER_BITS = 1 << 26
 SLICE_BYTES = 3 << 20  # of text at a time: hashing takes some fifty bytes for each
