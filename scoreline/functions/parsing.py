@@ -19,7 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field: quoted (inner quotes doubled) or plain (not starting with a quote).
-QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
+# Possessive repeats keep the matcher's stack flat however long a quoted field is.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 PLAIN_FIELD = r'[^,"][^,]*'
 # One step of a left-to-right walk: a field and its delimiter (a comma or the end).
 FIELD_STEP = rf'\G((?:{QUOTED_FIELD}|{PLAIN_FIELD})?)(?:,|\z)'

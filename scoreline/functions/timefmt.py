@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 # Report time layout: seconds precision with a literal ".000".
 REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss'.000'"
-# Range bounds are UTC minutes written yyyy-MM-dd-HH-mm.
-MINUTE_BOUND_FORMAT = "%Y-%m-%d-%H-%M"
 
 
 def parse_minute_bound(text: str) -> dt.datetime:
@@ -34,8 +32,3 @@ def utc_literal(instant: dt.datetime) -> Column:
 def report_time(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.000`` text of ``ts`` in the session zone (UTC for jobs)."""
     return F.date_format(ts, REPORT_TIME_FORMAT)
-
-
-def cut_to_seconds(ts: Column) -> Column:
-    """``ts`` with its fraction of a second dropped."""
-    return F.date_trunc("second", ts)

@@ -21,16 +21,6 @@ def window_start(ts: Column, minutes: int) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(width)))
 
 
-def window_end(ts: Column, minutes: int) -> Column:
-    """End (exclusive) of the epoch-aligned window of ``minutes`` holding ``ts``."""
-    return F.timestamp_micros(F.unix_micros(window_start(ts, minutes)) + int(minutes) * MICROS_PER_MINUTE)
-
-
-def plus_minutes(ts: Column, minutes: float) -> Column:
-    """``ts`` shifted by a whole number of microseconds worth ``minutes``."""
-    return F.timestamp_micros(F.unix_micros(ts) + int(round(minutes * MICROS_PER_MINUTE)))
-
-
 def window_id(ts: Column) -> Column:
     """Colon-free folder name for a window start, ``yyyyMMdd'T'HHmmss`` in UTC."""
     return F.date_format(ts, "yyyyMMdd'T'HHmmss")

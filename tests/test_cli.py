@@ -13,14 +13,14 @@ def test_user_score_from_text_files(spark):
     folder = tempfile.mkdtemp(prefix="logs-")
     with open(os.path.join(folder, "events-00000.csv"), "w", encoding="utf-8") as f:
         f.write("user,team,score,timestamp\n")
-        f.write("user1_team1,team1,18,1447686663000\n")
-        f.write('"user2,x",team2,2,1447690263000,2015-11-16 16:11:03.955\n')
-        f.write("user1_team1,team1,14,1447697463000\n")
+        f.write("eve_Larks,Larks,4,1620121200000\n")
+        f.write('"fay,x",Moles,9,1620124800000,2021-05-04 10:40\n')
+        f.write("eve_Larks,Larks,6,1620132000000\n")
         f.write("broken line\n")
     out = os.path.join(tempfile.mkdtemp(prefix="out-"), "users")
     main(["user-score", "--text", os.path.join(folder, "*.csv"), "--output", out])
     lines = sorted(r.value for r in spark.read.text(out).collect())
-    assert lines == ["user: user1_team1, total_score: 32", "user: user2,x, total_score: 2"]
+    assert lines == ["user: eve_Larks, total_score: 10", "user: fay,x, total_score: 9"]
 
 
 def test_leaderboard_command_writes_panes_and_rejects(spark):
