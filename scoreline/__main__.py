@@ -39,6 +39,8 @@ def _corpus(spark, args):
 
 
 def _source(spark, args):
+    if args.job == "tap" and args.topic and args.subscription:
+        raise ValueError("give the tap exactly one of topic or subscription")
     return read_messages(spark, topic=args.topic, subscription=args.subscription,
                          max_files_per_trigger=args.max_files_per_trigger)
 

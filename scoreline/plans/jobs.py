@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scoreline.functions.windows import window_id
 from scoreline.operators import events as ev
 from scoreline.operators import reports, scores, text
-from scoreline.session import use_utc
+from scoreline.session import new_run_dir, use_utc
 from scoreline.sinks.files import write_table, write_text
 
 
@@ -39,6 +39,14 @@ def _parse_with_metrics(lines: DataFrame, name: str) -> tuple[DataFrame, Observa
     return classified, observation
 
 
+def _stored(totals: DataFrame, label: str) -> DataFrame:
+    """``totals`` written to the working folder and read back, so that the report and the
+    returned rows come from one pass over the input."""
+    path = new_run_dir(totals.sparkSession, label)
+    totals.write.parquet(path)
+    return totals.sparkSession.read.schema(totals.schema).parquet(path)
+
+
 def user_score_report(lines: DataFrame, output_dir: str) -> JobResult:
     """All-time user totals written as ``user: <user>, total_score: <n>`` text lines.
 
@@ -46,9 +54,9 @@ def user_score_report(lines: DataFrame, output_dir: str) -> JobResult:
     """
     classified, observation = _parse_with_metrics(lines, "user_score_parse")
     events = classified.where("valid").select(*ev.EVENT_COLUMNS)
-    totals = scores.user_totals(events)
+    totals = _stored(scores.user_totals(events), "user-totals")
     write_text(reports.user_report_lines(totals).select("line"), output_dir)
-    return JobResult(scores.user_totals(ev.parse_game_lines(lines)), dict(observation.get))
+    return JobResult(totals, dict(observation.get))
 
 
 def hourly_team_score_report(
@@ -69,19 +77,18 @@ def hourly_team_score_report(
         run_time = dt.datetime.now(dt.timezone.utc)
     classified, observation = _parse_with_metrics(lines, "hourly_team_parse")
     events = ev.time_range_filter(classified.where("valid").select(*ev.EVENT_COLUMNS), start_min, stop_min)
-    totals = scores.team_window_totals(events, window_minutes)
+    totals = _stored(scores.team_window_totals(events, window_minutes), "team-totals")
     json_lines = reports.team_report_json(totals, run_time).withColumn("window_id", window_id(F.col("window_start")))
     write_text(json_lines.select("line", "window_id"), output_dir, ["window_id"])
-    kept = ev.time_range_filter(ev.parse_game_lines(lines), start_min, stop_min)
-    rows = reports.team_report_rows(scores.team_window_totals(kept, window_minutes), run_time)
+    rows = reports.team_report_rows(totals, run_time)
     return JobResult(rows.select("team", "total_score", "window_start", "processing_time"), dict(observation.get))
 
 
 def word_count_report(corpus: DataFrame, output_dir: str) -> JobResult:
     """Word counts written as ``<word>: <count>`` text lines; ``rows``: ``word, count``."""
-    counts = text.word_counts(corpus)
+    counts = _stored(text.word_counts(corpus), "word-counts")
     write_text(reports.word_report_lines(counts).select("line"), output_dir)
-    return JobResult(text.word_counts(corpus))
+    return JobResult(counts)
 
 
 def game_log_ingest(lines: DataFrame, output_dir: str) -> JobResult:
@@ -108,20 +115,26 @@ def game_log_ingest(lines: DataFrame, output_dir: str) -> JobResult:
     return JobResult(read_ingested_events(spark, output_dir), dict(observation.get))
 
 
+INGESTED = ("line_id long, file_name string, user string, team string, score long, event_time timestamp, "
+            "line string, kind string")
+
+
 def read_ingested_events(spark, output_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir}/kind=events").select(
+    """The events of an ingest folder; an empty table when no line was valid."""
+    return spark.read.schema(INGESTED).parquet(output_dir).where("kind = 'events'").select(
         "line_id", "file_name", "user", "team", "score", "event_time"
     )
 
 
 def read_ingested_rejects(spark, output_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir}/kind=rejects").select("line_id", "file_name", "line")
+    """The rejected lines of an ingest folder; an empty table when there were none."""
+    return spark.read.schema(INGESTED).parquet(output_dir).where("kind = 'rejects'").select("line_id", "file_name", "line")
 
 
 def export_text_shards(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write a ``line`` column as text shards and read the folder back (``line``)."""
     write_text(lines.select("line"), output_dir)
-    return lines.sparkSession.read.text(output_dir).select(F.col("value").alias("line"))
+    return lines.sparkSession.read.text(output_dir, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def export_per_window(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -131,5 +144,5 @@ def export_per_window(lines: DataFrame, output_dir: str) -> DataFrame:
     staged = lines.withColumn("window_id", window_id(F.col("window_start")))
     write_text(staged.select("line", "window_id"), output_dir, ["window_id"])
     spark = lines.sparkSession
-    back = spark.read.option("basePath", output_dir).text(output_dir)
+    back = spark.read.option("basePath", output_dir).text(output_dir, lineSep="\n")
     return back.select(F.col("window_id").cast("string").alias("window_id"), F.col("value").alias("line"))

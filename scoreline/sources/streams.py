@@ -10,6 +10,7 @@ size of each micro-batch, which bounds per-key state work for hot keys.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MESSAGE_SCHEMA = T.StructType(
@@ -60,10 +61,25 @@ def read_messages(
     subscription: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Message stream from exactly one of a topic or a subscription landing path."""
-    if (topic is None) == (subscription is None):
-        raise ValueError("give exactly one of topic or subscription")
-    return stream_parquet(spark, topic or subscription, MESSAGE_SCHEMA, max_files_per_trigger)
+    """Message stream from the landing path of a topic or of a subscription, which is
+    preferred when both are given."""
+    if topic is None and subscription is None:
+        raise ValueError("give a topic or a subscription")
+    return stream_parquet(spark, subscription or topic, MESSAGE_SCHEMA, max_files_per_trigger)
+
+
+def read_broker(spark: SparkSession, source_format: str, options: dict[str, str], columns: dict[str, str]) -> DataFrame:
+    """Message stream straight from a broker that Spark has a source for.
+
+    ``columns`` gives the SQL expression of ``message_id``, ``publish_time`` and ``data``
+    over the source's own columns.
+    """
+    return as_messages(spark.readStream.format(source_format).options(**options).load(), columns)
+
+
+def as_messages(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``rows`` of any source as messages, by an SQL expression for each column."""
+    return rows.select(*[F.expr(columns[f.name]).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA])
 
 
 def read_corpus(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -82,4 +82,4 @@ def read_text_lines(spark: SparkSession, pattern: str) -> DataFrame:
     read this way when they have not been landed as a table."""
     from pyspark.sql import functions as F
 
-    return spark.read.text(pattern).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    return spark.read.text(pattern, lineSep="\n").select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))

@@ -202,7 +202,7 @@ def _closing_sums(source: DataFrame, keys: list[str], minutes: int, disorder_min
         counted.select("window_ms", _bucket(keys, key_buckets), *keys, "score", "publish_time")
         .groupBy("window_ms", "bucket")
         .applyInPandasWithState(
-            st.closing_sums(keys, minutes), out_schema, st.closing_sums_state(keys),
+            st.closing_sums(keys, minutes, disorder_minutes), out_schema, st.closing_sums_state(keys),
             "append", GroupStateTimeout.EventTimeTimeout,
         )
         .withColumn("window_start", _ms_to_ts("window_ms"))

@@ -1,15 +1,16 @@
 """Named queries that replay a stored table through a streaming job.
 
-Each function streams the table's files through the job (``availableNow``: all
-files present at start, in micro-batches of ``max_files_per_trigger`` files, 16
-unless given), waits for the query to finish, and returns what the job wrote, read
-back from its output folder. Windows still open when the input ends are not
+Each function streams the table through the job (``availableNow``), waits for the
+query to finish, and returns what the job wrote, read back from its output folder. A
+table of more than ``max_files_per_trigger`` files (16 unless given) is streamed in
+several micro-batches; game messages are then landed again in the order in which they
+were published, because a live job drops what comes much later than its neighbours. Windows still open when the input ends are not
 emitted, as in a live run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def read_batches(spark: SparkSession, path: str, schema: str, fmt: str = "parque
         return spark.createDataFrame([], f"{schema}, batch_id int")
     reader = spark.read.option("basePath", path)
     if fmt == "text":
-        return reader.text(path)
+        return reader.text(path, lineSep="\n")
     return reader.parquet(path)
 
 
@@ -58,19 +59,38 @@ def replay(spark: SparkSession, tables_dir: str, table: str, label: str,
     schema = CORPUS_SCHEMA if table == "corpus_lines" else MESSAGE_SCHEMA
     run = new_run_dir(spark, label)
     files_per_trigger = max_files_per_trigger or REPLAY_FILES_PER_TRIGGER
-    source = stream_parquet(spark, table_path(tables_dir, table), schema, files_per_trigger)
+    path = table_path(tables_dir, table)
     # State partitions are fixed when a query first starts; a replay sizes them to
     # the cluster's cores rather than to the session's shuffle default.
     state_partitions = str(spark.sparkContext.defaultParallelism)
-    with jobs.session_settings(spark, {"spark.sql.shuffle.partitions": state_partitions}):
-        started = start(source, run)
-    for query in started if isinstance(started, (list, tuple)) else [started]:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+    files = len(spark.read.schema(schema).parquet(path).inputFiles()) if table == "game_messages" else 0
+    if files > files_per_trigger:
+        sources = publish_order(spark, path, f"{run}/inbox", -(-files // files_per_trigger))
+    else:
+        sources = [stream_parquet(spark, path, schema, files_per_trigger)]
+    for source in sources:
+        with jobs.session_settings(spark, {"spark.sql.shuffle.partitions": state_partitions}):
+            started = start(source, run)
+        for query in started if isinstance(started, (list, tuple)) else [started]:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
     return run
 
 
+def publish_order(spark: SparkSession, path: str, inbox: str, slices: int) -> Iterator[DataFrame]:
+    """Land the messages at ``path`` in ``inbox``, one range of publish times after the
+    other; after each, give a stream over the folder for a job to go on with."""
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    at = F.unix_micros("publish_time")
+    shares = [i / slices for i in range(1, slices)]
+    bounds = sorted(set(messages.agg(F.percentile_approx(at, shares, 100 * slices)).first()[0] or []))
+    for low, high in zip([None, *bounds], [*bounds, None]):
+        part = messages if low is None else messages.where(at >= low)
+        (part if high is None else part.where(at < high)).write.mode("append").parquet(inbox)
+        yield stream_parquet(spark, inbox, MESSAGE_SCHEMA)
+
+
 def raw_message_tap(spark, tables_dir, max_files_per_trigger: int | None = None):
     """Ride messages landed unchanged by the tap job."""
     run = replay(spark, tables_dir, "ride_messages", "raw-tap", max_files_per_trigger=max_files_per_trigger,

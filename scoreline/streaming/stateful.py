@@ -39,16 +39,19 @@ def running_within(codes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, n
     return counts, sums
 
 
-def closing_sums(key_names: list[str], window_minutes: int):
+def closing_sums(key_names: list[str], window_minutes: int, disorder_minutes: int):
     """Sums of ``score`` per ``key_names`` inside one (window_ms, bucket) group,
     emitted once when the watermark reaches the window end.
 
     A group holds every key of its window that hashes to its bucket, so one call
     sums many keys with a single pandas group-by instead of one call per key.
-    State keeps the keys and totals as parallel arrays. Output: ``window_ms``,
+    State keeps the keys and totals as parallel arrays. A closed group stays as an
+    empty mark until messages out of order can't reach it any more, so that none of
+    them gives a second final row. Output: ``window_ms``,
     the key columns and ``total_score``.
     """
     width = window_minutes * MS_PER_MINUTE
+    disorder = disorder_minutes * MS_PER_MINUTE
     single = len(key_names) == 1
 
     def fn(key, frames, state):
@@ -57,6 +60,12 @@ def closing_sums(key_names: list[str], window_minutes: int):
         totals: dict = {}
         if state.exists:
             saved = state.get
+            if not len(saved[-1]):
+                if state.hasTimedOut:
+                    state.remove()
+                else:
+                    state.setTimeoutTimestamp(max(end + disorder, state.getCurrentWatermarkMs() + 1))
+                return
             keys = saved[0] if single else zip(*saved[:-1])
             totals = dict(zip(keys, saved[-1]))
         if not state.hasTimedOut:
@@ -68,7 +77,10 @@ def closing_sums(key_names: list[str], window_minutes: int):
         if not totals:
             return
         if state.hasTimedOut or state.getCurrentWatermarkMs() >= end:
-            if state.exists:
+            if state.getCurrentWatermarkMs() < end + disorder:
+                state.update(([],) * (len(key_names) + 1))
+                state.setTimeoutTimestamp(end + disorder)
+            elif state.exists:
                 state.remove()
             keys = list(totals)
             columns = {key_names[0]: keys} if single else dict(zip(key_names, map(list, zip(*keys))))
@@ -275,32 +287,3 @@ def user_sessions(gap_minutes: float):
 
 USER_SESSIONS_STATE = "firsts array<long>, lasts array<long>, counts array<long>"
 USER_SESSIONS_OUTPUT = "user string, first_ms long, end_ms long, duration_s long, events long"
-
-
-def closing_mean(window_minutes: int):
-    """Count and mean of ``duration_s`` per window (window_ms key), emitted once
-    when the watermark reaches the window end."""
-    width = window_minutes * MS_PER_MINUTE
-
-    def fn(key, frames, state):
-        end = int(key[0]) + width
-        n, total = state.get if state.exists else (0, 0)
-        if not state.hasTimedOut:
-            data = _concat(frames)
-            if data is not None:
-                n += len(data)
-                total += int(data["duration_s"].sum())
-        if state.hasTimedOut or state.getCurrentWatermarkMs() >= end:
-            if state.exists:
-                state.remove()
-            if n:
-                yield pd.DataFrame({"window_ms": [int(key[0])], "sessions": [n], "mean_duration": [total / n]})
-            return
-        state.update((n, total))
-        state.setTimeoutTimestamp(end - 1)
-
-    return fn
-
-
-CLOSING_MEAN_STATE = "n long, total long"
-CLOSING_MEAN_OUTPUT = "window_ms long, sessions long, mean_duration double"
