@@ -30,6 +30,7 @@ SHARED = 2  # indexed values that a pair must share; follows from COMMON and the
 BUCKETS = 1 << 18  # of the histogram that orders values by how many documents have them
 LONG = 24  # members of a list that is not expanded into pairs
 BLOCK_SHINGLES = 250_000  # in a block of full sets
+MAP = ["m0", "m1", "m2", "m3"]  # 256 bits that show which values a sketch has
 FILTER_BITS = 1 << 26
 SLICE_BYTES = 3 << 20  # of text at a time: hashing takes some fifty bytes for each
 
@@ -73,7 +74,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketch_documents(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc``, the size ``n`` and a hash ``same`` of its set, and the packed ``sketch``."""
+    """``doc``, the size ``n`` and a hash ``same`` of its set, the packed ``sketch`` and its bit map."""
     def step(part: pa.RecordBatch) -> list[pa.Array]:
         values, counts = shingle_sets(texts_of(part, text_col), size)
         starts = starts_of(counts)
@@ -81,10 +82,14 @@ def sketch_documents(docs: DataFrame, size: int, id_col: str, text_col: str) ->
         same = total[starts + counts] - total[starts]
         short = np.minimum(counts, SKETCH)
         at = np.arange(short.sum()) + np.repeat(starts - starts_of(short), short)
-        return [pa.array(counts), pa.array(same.view(np.int64)), binary_runs(values[at], short)]
+        bit, owner = values[at] & np.uint64(255), np.repeat(np.arange(len(short)), short)
+        maps = np.zeros((len(MAP), len(short)), np.uint64)
+        np.bitwise_or.at(maps, ((bit >> np.uint64(6)).astype(int), owner), np.uint64(1) << (bit & np.uint64(63)))
+        return [pa.array(counts), pa.array(same.view(np.int64)), binary_runs(values[at], short), *map(pa.array, maps.view(np.int64))]
 
     return map_text(docs, text_col, [id_col], [T.StructField("n", T.LongType()), T.StructField("same", T.LongType()),
-                                               T.StructField("sketch", T.BinaryType())], step, SLICE_BYTES).withColumnRenamed(id_col, "doc")
+                                               T.StructField("sketch", T.BinaryType()),
+                                               *[T.StructField(m, T.LongType()) for m in MAP]], step, SLICE_BYTES).withColumnRenamed(id_col, "doc")
 
 
 def sketch_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -298,7 +303,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: float = 0.8
     rows = work.save(sketch_documents(docs, size, "doc", "text"))
     known = rows.filter("n > 0 AND doc IS NOT NULL")
     # Equal sets: the smallest id stands for all.
-    sets = work.save(known.groupBy("same", "n").agg(F.min("doc").alias("doc"), F.first("sketch").alias("sketch")))
+    sets = work.save(known.groupBy("same", "n").agg(F.min("doc").alias("doc"), F.first("sketch").alias("sketch"),
+                                                      *[F.first(m).alias(m) for m in MAP]))
     lists = inverted_lists(sets, threshold)
     met = lists.groupBy("value").agg(F.count("*").alias("members")).filter("members > 1")
     lists = work.save(lists.join(met, "value"))
@@ -319,11 +325,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: float = 0.8
     placed = (lists.join(of("doc", "g"), "doc", "left").join(of("head", "h"), "head", "left")
               .select("value", "doc", "n", "members", "head", F.coalesce("g", "doc").alias("g"), F.coalesce("h", "head").alias("h")))
     placed = work.save(placed)
-    short = placed.filter(F.col("members") <= LONG)
-    apart = short.filter("g != h").select("value", F.col("doc").alias("a"), F.col("n").alias("na"), F.col("g").alias("ga"))
-    others = short.select("value", F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("g").alias("gb"))
+    short = placed.filter(F.col("members") <= LONG).join(sets.select("doc", *MAP), "doc")
+    apart = short.filter("g != h").select("value", F.col("doc").alias("a"), F.col("n").alias("na"), F.col("g").alias("ga"),
+                                             *[F.col(m).alias(f"a{m}") for m in MAP])
+    others = short.select("value", F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("g").alias("gb"),
+                          *[F.col(m).alias(f"b{m}") for m in MAP])
     sized = (F.col("na") >= threshold * F.col("nb") - 1e-6) & (F.col("nb") >= threshold * F.col("na") - 1e-6)
-    once = (F.col("ga") != F.col("gb")) & sized
+    # Similar sets have most of their sketches in common, documents that share a phrase
+    # little: half of the larger bit map tells them apart before a pair is made.
+    bits = lambda terms: sum((F.bit_count(t) for t in terms), F.lit(0))
+    both = bits(F.col(f"a{m}").bitwiseAND(F.col(f"b{m}")) for m in MAP)
+    most = F.greatest(bits(F.col(f"a{m}") for m in MAP), bits(F.col(f"b{m}") for m in MAP))
+    once = (F.col("ga") != F.col("gb")) & sized & (2 * both >= most)
     pairs = (apart.join(others, "value").filter(once).select("value", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
              .groupBy("a", "b").agg(F.count_distinct("value").alias("shared")).filter(F.col("shared") >= SHARED))
     more = confirm(work, docs, pairs.select("a", "b"), sets, size, threshold)
