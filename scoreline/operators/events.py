@@ -88,10 +88,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def classify_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Distinct messages with raw ``data``, decoded ``line``, event columns and ``valid``."""
-    base = dedupe_messages(messages) if dedupe else messages
-    decoded = base.select(
+def classify_messages(messages: DataFrame) -> DataFrame:
+    """Every message with raw ``data``, decoded ``line``, event columns and ``valid``."""
+    decoded = messages.select(
         "message_id",
         "publish_time",
         "data",
@@ -102,19 +101,20 @@ def classify_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def parse_game_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid messages as events, once per ``message_id``:
-    ``message_id, publish_time, user, team, score, event_time``."""
-    return (
-        classify_messages(messages, dedupe)
-        .where("valid")
-        .select("message_id", "publish_time", *EVENT_COLUMNS)
-    )
+    ``message_id, publish_time, user, team, score, event_time``.
+
+    Redelivered copies are identical, so they are told apart from other messages after
+    parsing: the shuffle then carries small typed rows, not payloads, and needs no sort.
+    """
+    events = classify_messages(messages).where("valid").select("message_id", "publish_time", *EVENT_COLUMNS)
+    return events.distinct() if dedupe else events
 
 
 def game_message_rejects(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct messages that are not valid events, with raw bytes and a reason:
     ``not_utf8`` when the payload does not decode, else ``bad_line``."""
-    return (
-        classify_messages(messages, dedupe)
+    rejects = (
+        classify_messages(messages)
         .where(~F.col("valid"))
         .select(
             "message_id",
@@ -123,6 +123,7 @@ def game_message_rejects(messages: DataFrame, dedupe: bool = True) -> DataFrame:
             F.when(F.col("line").isNull(), F.lit("not_utf8")).otherwise(F.lit("bad_line")).alias("reason"),
         )
     )
+    return rejects.distinct() if dedupe else rejects
 
 
 def time_range_filter(events: DataFrame, start: str | dt.datetime, stop: str | dt.datetime) -> DataFrame:

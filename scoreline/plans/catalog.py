@@ -87,7 +87,7 @@ def reject_counts(spark, tables_dir):
     lines = ev.classify_lines(_lines(spark, tables_dir)).agg(
         F.count("*").alias("inputs"), F.count_if("valid").alias("valid")
     ).select(F.lit("game_log_lines").alias("source"), "*")
-    msgs = ev.classify_messages(_messages(spark, tables_dir)).agg(
+    msgs = ev.classify_messages(_messages(spark, tables_dir)).select("message_id", "valid").distinct().agg(
         F.count("*").alias("inputs"), F.count_if("valid").alias("valid")
     ).select(F.lit("game_messages").alias("source"), "*")
     both = lines.unionByName(msgs)

@@ -87,7 +87,7 @@ def parsed_messages(source: DataFrame, disorder_minutes: int = DEFAULT_DISORDER_
         ["message_id", "publish_time"]
     )
     return (
-        classify_messages(deduped, dedupe=False)
+        classify_messages(deduped)
         .observe(PARSE_METRIC, F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected"))
         .withColumn("pub_us", F.unix_micros("publish_time"))
         .withColumn("event_ms", F.unix_millis("event_time"))
