@@ -2,8 +2,7 @@
 
 Each job takes DataFrames and output locations, writes its outputs, and returns
 a small result object with the rows it computed (lazy) and the parse metrics
-observed while writing. Rerunning a job into the same location replaces its
-previous output.
+observed while writing. Output folders must be new or empty.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from scoreline.functions.windows import window_id
 from scoreline.operators import events as ev
 from scoreline.operators import reports, scores, text
 from scoreline.session import new_run_dir, use_utc
-from scoreline.sinks.files import write_table, write_text
+from scoreline.sinks.files import require_new, write_table, write_text
 
 
 @dataclass
@@ -52,6 +51,7 @@ def user_score_report(lines: DataFrame, output_dir: str) -> JobResult:
 
     ``metrics`` holds ``inputs``, ``valid`` and ``rejected`` line counts.
     """
+    require_new(lines.sparkSession, output_dir)
     classified, observation = _parse_with_metrics(lines, "user_score_parse")
     events = classified.where("valid").select(*ev.EVENT_COLUMNS)
     totals = _stored(scores.user_totals(events), "user-totals")
@@ -73,6 +73,7 @@ def hourly_team_score_report(
     ``rows``: ``team, total_score, window_start, processing_time``.
     """
     use_utc(lines.sparkSession)
+    require_new(lines.sparkSession, output_dir)
     if run_time is None:
         run_time = dt.datetime.now(dt.timezone.utc)
     classified, observation = _parse_with_metrics(lines, "hourly_team_parse")
@@ -86,6 +87,7 @@ def hourly_team_score_report(
 
 def word_count_report(corpus: DataFrame, output_dir: str) -> JobResult:
     """Word counts written as ``<word>: <count>`` text lines; ``rows``: ``word, count``."""
+    require_new(corpus.sparkSession, output_dir)
     counts = _stored(text.word_counts(corpus), "word-counts")
     write_text(reports.word_report_lines(counts).select("line"), output_dir)
     return JobResult(counts)
@@ -96,7 +98,7 @@ def game_log_ingest(lines: DataFrame, output_dir: str) -> JobResult:
 
     Layout: ``<output_dir>/kind=events`` (``line_id, file_name, user, team, score,
     event_time``) and ``<output_dir>/kind=rejects`` (``line_id, file_name, line``),
-    each a Parquet table of its own. A rerun replaces both.
+    each a Parquet table of its own.
     """
     classified, observation = _parse_with_metrics(lines, "ingest_parse")
     valid = F.col("valid")

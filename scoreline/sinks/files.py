@@ -2,54 +2,30 @@
 
 Micro-batch outputs go to ``<path>/batch_id=<n>/`` with overwrite, so a retried
 batch replaces its own files and never duplicates rows. Per-window text reports
-are partitioned by a colon-free ``window_id``. Batch outputs replace only folders
-this library wrote before (marked with ``_scoreline_output``), empty ones or new ones.
+are partitioned by a colon-free ``window_id``. Batch outputs go to new or empty
+folders only; a run that was stopped half-way is repeated into another folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Written into every output folder after a successful write; only folders holding
-# it (or empty or absent ones) are ever replaced.
-OUTPUT_MARKER = "_scoreline_output"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def claim_output(spark: SparkSession, path: str) -> None:
-    """Check that ``path`` may be replaced: absent, empty, or written by this library.
-
-    A folder holding other files is left alone and an error is raised, so a
-    mistaken output location never deletes data the jobs did not write.
-    """
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath) or len(fs.listStatus(hpath)) == 0:
-        return
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, OUTPUT_MARKER)):
-        return
-    raise FileExistsError(f"{path} holds files this library did not write; choose a new output folder")
-
-
-def mark_output(spark: SparkSession, path: str) -> None:
-    """Record that ``path`` was written by this library (Spark readers skip the marker)."""
-    fs, hpath, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(hpath, OUTPUT_MARKER), True).close()
+def require_new(spark: SparkSession, path: str) -> None:
+    """Raise an error unless ``path`` is absent or an empty folder, so that no job
+    deletes, replaces or mixes with what is there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and len(fs.listStatus(hpath)):
+        raise FileExistsError(f"{path} is not empty; choose a new output folder")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier output of this library."""
-    spark = df.sparkSession
-    claim_output(spark, path)
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet into the new or empty folder ``path``."""
+    require_new(df.sparkSession, path)
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    mark_output(spark, path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
@@ -68,15 +44,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
 
 
 def write_text(lines: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a ``line`` column (plus partition columns) as UTF-8 text files at ``path``,
-    replacing an earlier output of this library; with ``partition_by`` each folder
-    is written by one task."""
-    spark = lines.sparkSession
-    claim_output(spark, path)
+    """Write a ``line`` column (plus partition columns) as UTF-8 text files into the new
+    or empty folder ``path``; with ``partition_by`` each folder is written by one task."""
+    require_new(lines.sparkSession, path)
     if partition_by:
         lines = lines.repartition(*partition_by)
-    writer = lines.write.mode("overwrite")
+    writer = lines.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
-    mark_output(spark, path)

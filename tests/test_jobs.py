@@ -1,5 +1,5 @@
-"""Batch jobs that write: outputs read back equal the computed rows, reruns
-replace earlier output, and valid plus rejected lines equal the input."""
+"""Batch jobs that write: outputs read back equal the computed rows, folders that
+hold anything stay as they are, and valid plus rejected lines equal the input."""
 
 from __future__ import annotations
 
@@ -37,8 +37,7 @@ def test_user_score_report(spark, tables_small):
 def test_hourly_team_score_report(spark, tables_small):
     lines = tables.game_log_lines(spark, tables_small)
     out = tempfile.mkdtemp(prefix="team-report-")
-    for _ in range(2):  # a rerun replaces the earlier files
-        result = jobs.hourly_team_score_report(lines, out, "2026-03-05-06-00", "2026-03-09-18-30", 60, RUN_TIME)
+    result = jobs.hourly_team_score_report(lines, out, "2026-03-05-06-00", "2026-03-09-18-30", 60, RUN_TIME)
     rows = result.rows.collect()
     assert {r.processing_time for r in rows} == {dt.datetime(2026, 4, 1)}
     back = spark.read.option("basePath", out).text(out).collect()
@@ -66,10 +65,9 @@ def test_word_count_report(spark, tables_small):
     assert sum(counts.values()) == text.tokenize_lines(corpus).count()
 
 
-def test_game_log_ingest_rerun_replaces(spark, tables_small):
+def test_game_log_ingest(spark, tables_small):
     lines = tables.game_log_lines(spark, tables_small)
     out = tempfile.mkdtemp(prefix="ingest-")
-    jobs.game_log_ingest(lines, out)
     result = jobs.game_log_ingest(lines, out)
     events = result.rows
     rejects = jobs.read_ingested_rejects(spark, out)
@@ -119,7 +117,7 @@ def test_reports_are_utc_in_any_session_zone(spark, tables_small):
     assert all(r.line.endswith("processing_time: 2026-04-01 00:00:00.000") for r in lines)
 
 
-def test_outputs_never_replace_foreign_folders(spark, tables_small):
+def test_outputs_never_replace_anything(spark, tables_small):
     import pytest
 
     folder = tempfile.mkdtemp(prefix="foreign-")
@@ -131,5 +129,8 @@ def test_outputs_never_replace_foreign_folders(spark, tables_small):
     assert os.path.exists(os.path.join(folder, "notes.txt"))
     out = os.path.join(tempfile.mkdtemp(prefix="own-"), "report")
     jobs.user_score_report(lines, out)
-    jobs.user_score_report(lines, out)
-    assert os.path.exists(os.path.join(out, "_scoreline_output"))
+    written = sorted(os.listdir(out))
+    for job in (jobs.user_score_report, jobs.hourly_team_score_report, jobs.game_log_ingest):
+        with pytest.raises(FileExistsError):
+            job(lines, out)
+    assert sorted(os.listdir(out)) == written
