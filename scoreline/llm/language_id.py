@@ -135,18 +135,19 @@ class LanguageModel:
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           families: dict[str, list[str]] = FAMILIES, per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Train on at most ``per_language`` labelled documents of each language, chosen by a
-    hash of the id. Rows without text, id or language are ignored; a language outside
+    """Train on at most ``per_language`` labelled documents of each language, those of
+    smallest id hash. Rows without text, id or language are ignored; a language outside
     ``families`` is a family of its own; without labels every text is ``und``."""
-    spark = docs.sparkSession
-    order = Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")
-    chosen = (docs.filter(docs[text_col].isNotNull()).select(docs[id_col].alias("_id"), docs[lang_col].alias("_lang")).dropna()
-              .withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_language).drop("_n"))
-    sample = (docs.select(docs[id_col].alias("_id"), docs[text_col].alias("_text"))
-              .join(F.broadcast(chosen), "_id"))  # per_language small rows for each language
-    rows = map_text(sample, "_text", ["_lang"], [T.StructField("_bins", T.BinaryType())],
+    known = docs.select(docs[id_col].alias("_id"), docs[text_col].alias("_text"), docs[lang_col].alias("_lang"))
+    # Twice the rows wanted are drawn where they lie, so that the ranking stays small.
+    drawn = known.groupBy("_lang").agg((2 * per_language / F.count("*")).alias("_share"))
+    sample = (known.dropna().join(F.broadcast(drawn), "_lang")  # a row for each language
+              .filter(F.xxhash64("_id").cast("double") / 2.0**64 + 0.5 < F.col("_share")))
+    rows = map_text(sample, "_text", ["_id", "_lang"], [T.StructField("_bins", T.BinaryType())],
                     lambda part: [binary_runs((distributions(texts_of(part, "_text")) * 65535).astype(np.uint16).ravel(),
-                                              np.full(part.num_rows, BINS))]).collect()
+                                              np.full(part.num_rows, BINS))])
+    order = Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")
+    rows = rows.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_language).select("_lang", "_bins").collect()
     if not rows:
         return LanguageModel()
     names = np.array([r["_lang"] for r in rows], object)
