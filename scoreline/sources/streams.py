@@ -21,6 +21,18 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+# Distinct, parsed messages.
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.LongType()),
+        T.StructField("publish_time", T.TimestampType()),
+        T.StructField("user", T.StringType()),
+        T.StructField("team", T.StringType()),
+        T.StructField("score", T.LongType()),
+        T.StructField("event_time", T.TimestampType()),
+    ]
+)
+
 CORPUS_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),

@@ -31,18 +31,24 @@ from scoreline.operators.reports import (
 from scoreline.operators.text import word_counts
 from scoreline.session import ship_package, use_utc
 from scoreline.sinks.files import write_batch
+from scoreline.sources.streams import EVENT_SCHEMA
 from scoreline.streaming import stateful as st
 
 DEFAULT_DISORDER_MINUTES = 2
 # Name of the observed metric with per-batch counts of valid and rejected messages.
 PARSE_METRIC = "parse"
-# Keys of a window are spread over this many state groups; each group's keys are
-# handled together in one call and stored as one state row. A live stream touches
-# few windows per micro-batch, so more buckets give more parallel tasks per window
-# and smaller state rows: size it so a group holds thousands of keys, not millions
-# (for example, distinct users per hour / 5,000). A replay of a stored table
-# touches every window at once and needs fewer.
+# Keys of a window are spread over this many state groups; the rows of a group are
+# handled in one call, its keys are stored one by one. A live stream touches few
+# windows per micro-batch, so more buckets give more parallel tasks per window. A
+# replay of a stored table touches every window at once and needs fewer.
 KEY_BUCKETS = 16
+# State with an entry for each key needs the RocksDB store, which also keeps state out
+# of the executors' heap; batches then save what they changed, not the whole state.
+KEYED_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
@@ -78,11 +84,20 @@ def parsed_messages(source: DataFrame, disorder_minutes: int = DEFAULT_DISORDER_
     """Distinct messages of the stream, decoded and parsed, with ``valid``,
     ``pub_us`` (publish time in µs) and ``event_ms``.
 
-    The watermark trails the largest publish time by the allowed disorder.
+    The watermark trails the largest publish time by the allowed disorder. A stream
+    over the table that ``land_events`` writes is taken as it is: its events are
+    distinct and typed already.
     """
     # Workers must import this package before any per-key function is defined.
     ship_package(source.sparkSession)
     use_utc(source.sparkSession)
+    if "event_time" in source.columns:
+        return (
+            source.withWatermark("publish_time", f"{int(disorder_minutes)} minutes")
+            .withColumn("valid", F.lit(True))
+            .withColumn("pub_us", F.unix_micros("publish_time"))
+            .withColumn("event_ms", F.unix_millis("event_time"))
+        )
     deduped = source.withWatermark("publish_time", f"{int(disorder_minutes)} minutes").dropDuplicates(
         ["message_id", "publish_time"]
     )
@@ -139,6 +154,15 @@ def raw_message_tap(source: DataFrame, out: str, checkpoint: str, trigger: dict
     return writer.start(out)
 
 
+def land_events(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Read, deduplicate and parse the messages once for several jobs: a Parquet table
+    of typed events (``EVENT_SCHEMA``), over which each of them runs its own stream.
+    The file sink's commit log makes each event land, and be read, exactly once."""
+    events = parsed_messages(source).where("valid").select(*EVENT_SCHEMA.names)
+    writer = events.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start(out)
+
+
 def ingest_game_messages(source: DataFrame, events_out: str, quarantine_out: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Typed events and quarantined messages, each message id written once.
@@ -201,10 +225,7 @@ def _closing_sums(source: DataFrame, keys: list[str], minutes: int, disorder_min
     return (
         counted.select("window_ms", _bucket(keys, key_buckets), *keys, "score", "publish_time")
         .groupBy("window_ms", "bucket")
-        .applyInPandasWithState(
-            st.closing_sums(keys, minutes, disorder_minutes), out_schema, st.closing_sums_state(keys),
-            "append", GroupStateTimeout.EventTimeTimeout,
-        )
+        .transformWithStateInPandas(st.ClosingSums(keys, minutes, disorder_minutes), out_schema, "Append", "EventTime")
         .withColumn("window_start", _ms_to_ts("window_ms"))
         .drop("window_ms")
     )
@@ -218,7 +239,7 @@ def team_totals_closing(source: DataFrame, out: str, checkpoint: str, window_min
     sums = _closing_sums(source, ["team"], window_minutes, disorder_minutes, key_buckets)
     return _start(
         sums.select("team", "window_start", "total_score"),
-        lambda df, bid: write_batch(df, out, bid), checkpoint, trigger,
+        lambda df, bid: write_batch(df, out, bid), checkpoint, trigger, settings=KEYED_STATE_SETTINGS,
     )
 
 
@@ -234,7 +255,7 @@ def spam_users_closing(source: DataFrame, out: str, checkpoint: str, window_minu
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(spam.flag_spammers(batch, ["window_start"]), out, batch_id)
 
-    return _start(sums, on_batch, checkpoint, trigger)
+    return _start(sums, on_batch, checkpoint, trigger, settings=KEYED_STATE_SETTINGS)
 
 
 def team_scores_without_spammers_closing(source: DataFrame, out: str, checkpoint: str,
@@ -260,7 +281,7 @@ def team_scores_without_spammers_closing(source: DataFrame, out: str, checkpoint
         teams.unpersist()
         batch.unpersist()
 
-    return _start(sums, on_batch, checkpoint, trigger)
+    return _start(sums, on_batch, checkpoint, trigger, settings=KEYED_STATE_SETTINGS)
 
 
 # ---- leaderboards -------------------------------------------------------------------
@@ -278,9 +299,9 @@ def team_leaderboard_panes(source: DataFrame, window_minutes: int = 60, lateness
         counted.select("window_ms", _bucket(["team"], key_buckets), "team", "score", "pub_us", "message_id",
                        "publish_time")
         .groupBy("window_ms", "bucket")
-        .applyInPandasWithState(
-            st.team_panes(window_minutes, disorder_minutes, lateness_minutes),
-            st.TEAM_PANES_OUTPUT, st.TEAM_PANES_STATE, "append", GroupStateTimeout.EventTimeTimeout,
+        .transformWithStateInPandas(
+            st.TeamPanes(window_minutes, disorder_minutes, lateness_minutes),
+            st.TEAM_PANES_OUTPUT, "Append", "EventTime",
         )
         .select("team", _ms_to_ts("window_ms").alias("window_start"), "pane_index", "timing", "total_score")
     )
@@ -302,7 +323,7 @@ def team_leaderboard(source: DataFrame, out: str, checkpoint: str, window_minute
         write_batch(lines.select("line", "window_id"), f"{out}/lines", batch_id, "text", ["window_id"])
         batch.unpersist()
 
-    return _start(panes, on_batch, checkpoint, trigger)
+    return _start(panes, on_batch, checkpoint, trigger, settings=KEYED_STATE_SETTINGS)
 
 
 def user_leaderboard_rows(source: DataFrame, every: int = 10) -> DataFrame:

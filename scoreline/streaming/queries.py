@@ -2,10 +2,10 @@
 
 Each function streams the table through the job (``availableNow``), waits for the
 query to finish, and returns what the job wrote, read back from its output folder. A
-table of more than ``max_files_per_trigger`` files (16 unless given) is streamed in
-several micro-batches; game messages are then landed again in the order in which they
-were published, because a live job drops what comes much later than its neighbours. Windows still open when the input ends are not
-emitted, as in a live run.
+large table is streamed in several micro-batches; game messages are then landed again
+in the order in which they were published, because a live job drops what comes much
+later than its neighbours. Windows still open when the input ends are not emitted, as
+in a live run.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.session import new_run_dir, use_utc
-from scoreline.sources.streams import CORPUS_SCHEMA, MESSAGE_SCHEMA, stream_parquet
+from scoreline.sources.streams import CORPUS_SCHEMA, EVENT_SCHEMA, MESSAGE_SCHEMA, stream_parquet
 from scoreline.sources.tables import table_path
 from scoreline.streaming import jobs
 
@@ -24,10 +24,18 @@ AVAILABLE_NOW = {"availableNow": True}
 # A replay closes every window of the table in one run, so a few key buckets per
 # window already give one task per core.
 REPLAY_KEY_BUCKETS = 4
-# Files per micro-batch when a replay does not say: per-key state functions sort a
-# key's rows of one micro-batch in memory, so a hot key's share of a batch must stay
-# bounded however large the table is.
-REPLAY_FILES_PER_TRIGGER = 16
+# Stored bytes per micro-batch when a replay does not say how many files: state functions
+# sort a key's rows of one micro-batch in memory, so a hot key's share of a batch must
+# stay bounded however large the table and its files are.
+REPLAY_BATCH_BYTES = 256 << 20
+REPLAY_FILES_PER_TRIGGER = 16  # of the other tables, whose jobs hold no key's rows
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files of a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -58,16 +66,19 @@ def replay(spark: SparkSession, tables_dir: str, table: str, label: str,
     use_utc(spark)
     schema = CORPUS_SCHEMA if table == "corpus_lines" else MESSAGE_SCHEMA
     run = new_run_dir(spark, label)
-    files_per_trigger = max_files_per_trigger or REPLAY_FILES_PER_TRIGGER
     path = table_path(tables_dir, table)
     # State partitions are fixed when a query first starts; a replay sizes them to
     # the cluster's cores rather than to the session's shuffle default.
     state_partitions = str(spark.sparkContext.defaultParallelism)
-    files = len(spark.read.schema(schema).parquet(path).inputFiles()) if table == "game_messages" else 0
-    if files > files_per_trigger:
-        sources = publish_order(spark, path, f"{run}/inbox", -(-files // files_per_trigger))
+    if table != "game_messages":
+        sources = [stream_parquet(spark, path, schema, max_files_per_trigger or REPLAY_FILES_PER_TRIGGER)]
     else:
-        sources = [stream_parquet(spark, path, schema, files_per_trigger)]
+        messages = spark.read.schema(schema).parquet(path)
+        if max_files_per_trigger:
+            slices = -(-len(messages.inputFiles()) // max_files_per_trigger)
+        else:
+            slices = -(-stored_bytes(spark, path) // REPLAY_BATCH_BYTES)
+        sources = publish_order(messages, f"{run}/inbox", slices) if slices > 1 else [stream_parquet(spark, path, schema)]
     for source in sources:
         with jobs.session_settings(spark, {"spark.sql.shuffle.partitions": state_partitions}):
             started = start(source, run)
@@ -78,17 +89,17 @@ def replay(spark: SparkSession, tables_dir: str, table: str, label: str,
     return run
 
 
-def publish_order(spark: SparkSession, path: str, inbox: str, slices: int) -> Iterator[DataFrame]:
-    """Land the messages at ``path`` in ``inbox``, one range of publish times after the
-    other; after each, give a stream over the folder for a job to go on with."""
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    at = F.unix_micros("publish_time")
-    shares = [i / slices for i in range(1, slices)]
-    bounds = sorted(set(messages.agg(F.percentile_approx(at, shares, 100 * slices)).first()[0] or []))
+def publish_order(messages: DataFrame, inbox: str, slices: int) -> Iterator[DataFrame]:
+    """Land ``messages`` in ``inbox``, one range of publish times after the other; after
+    each, give a stream over the folder for a job to go on with."""
+    at, bounds = F.unix_micros("publish_time"), []
+    if slices > 1:
+        shares = [i / slices for i in range(1, slices)]
+        bounds = sorted(set(messages.agg(F.percentile_approx(at, shares, 100 * slices)).first()[0] or []))
     for low, high in zip([None, *bounds], [*bounds, None]):
         part = messages if low is None else messages.where(at >= low)
         (part if high is None else part.where(at < high)).write.mode("append").parquet(inbox)
-        yield stream_parquet(spark, inbox, MESSAGE_SCHEMA)
+        yield stream_parquet(messages.sparkSession, inbox, MESSAGE_SCHEMA)
 
 
 def raw_message_tap(spark, tables_dir, max_files_per_trigger: int | None = None):
@@ -196,10 +207,13 @@ def mean_session_length_stream(spark, tables_dir, max_files_per_trigger: int | N
 
 
 def routed_stream_export(spark, tables_dir, max_files_per_trigger: int | None = None):
-    """One message stream feeding team scores, user scores and sessions, each
-    written as text lines to its own destination; returns ``destination, line``."""
+    """One message stream, read and parsed once, feeding team scores, user scores and
+    sessions, each written as text lines to its own destination; returns ``destination, line``."""
 
-    def start(src, run):
+    def start(messages, run):
+        landed = jobs.land_events(messages, f"{run}/events", f"{run}/checkpoints/events", AVAILABLE_NOW)
+        landed.awaitTermination()
+        src = stream_parquet(spark, f"{run}/events", EVENT_SCHEMA)
         return [
             jobs.team_leaderboard(src, f"{run}/team_scores", f"{run}/checkpoints/team_scores", 60, 0, 2,
                                   AVAILABLE_NOW, REPLAY_KEY_BUCKETS),

@@ -12,10 +12,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from scoreline.session import new_run_dir, use_utc
-from scoreline.sources.streams import MESSAGE_SCHEMA, stream_parquet
+from scoreline.sources.streams import MESSAGE_SCHEMA
+from scoreline.sources.tables import table_path
 from scoreline.streaming import jobs
 from scoreline.streaming import reference_sql
-from scoreline.streaming.queries import read_batches
+from scoreline.streaming.queries import REPLAY_BATCH_BYTES, publish_order, read_batches, stored_bytes
 
 CUT = dt.datetime(2026, 3, 9, 0, 0, tzinfo=dt.timezone.utc)
 AVAILABLE_NOW = {"availableNow": True}
@@ -29,15 +30,17 @@ def _two_runs(spark, sf_dir, label, start, rows_path, schema):
     use_utc(spark)
     run = new_run_dir(spark, label)
     inbox = f"{run}/inbox"
-    messages = spark.read.parquet(f"{sf_dir}/game_messages.parquet")
+    path = table_path(sf_dir, "game_messages")
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    slices = -(-stored_bytes(spark, path) // (2 * REPLAY_BATCH_BYTES))  # of each part
     cut = F.lit(CUT.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     parts = [messages.where(F.col("publish_time") < cut), messages.where(F.col("publish_time") >= cut)]
     for part in parts:
-        part.write.mode("append").parquet(inbox)
-        query = start(stream_parquet(spark, inbox, MESSAGE_SCHEMA), run)
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        for source in publish_order(part, inbox, slices):
+            query = start(source, run)
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
     return read_batches(spark, f"{run}/{rows_path}", schema).drop("batch_id")
 
 

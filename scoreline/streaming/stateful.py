@@ -1,16 +1,23 @@
-"""Per-key state functions for ``applyInPandasWithState``.
+"""State functions of the live jobs.
 
-Each function receives one key's rows of a micro-batch as pandas frames. Times in
-keys and rows are epoch milliseconds (``*_ms``) or microseconds (``*_us``) so
-no time-zone conversion happens in Python. Work per call is vectorised with numpy.
+Windowed totals and leaderboard panes keep a state entry for each key
+(``transformWithStateInPandas``); the running totals and sessions of a user are one
+small entry each (``applyInPandasWithState``). Times in keys and rows are epoch
+milliseconds (``*_ms``) or microseconds (``*_us``) so no time-zone conversion happens
+in Python. Work per call is vectorised with numpy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 MS_PER_MINUTE = 60_000
+ROWS_PER_FRAME = 10_000  # final rows of a window that are in memory at a time
 
 
 def _concat(frames) -> pd.DataFrame | None:
@@ -39,64 +46,174 @@ def running_within(codes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, n
     return counts, sums
 
 
-def closing_sums(key_names: list[str], window_minutes: int, disorder_minutes: int):
-    """Sums of ``score`` per ``key_names`` inside one (window_ms, bucket) group,
-    emitted once when the watermark reaches the window end.
+class WindowKeys(StatefulProcessor):
+    """The keys of one (window_ms, bucket) group of a stream.
 
-    A group holds every key of its window that hashes to its bucket, so one call
-    sums many keys with a single pandas group-by instead of one call per key.
-    State keeps the keys and totals as parallel arrays. A closed group stays as an
-    empty mark until messages out of order can't reach it any more, so that none of
-    them gives a second final row. Output: ``window_ms``,
-    the key columns and ``total_score``.
+    Each key has a state entry of its own: a micro-batch reads and writes those it has
+    rows for, however many the window holds. Only closing walks over all of them, a
+    frame of rows at a time. The window closes when the watermark, which runs
+    ``disorder`` behind broker time, reaches its end. It then stays as a mark until
+    messages out of order can't reach it any more, so that it closes once.
     """
-    width = window_minutes * MS_PER_MINUTE
-    disorder = disorder_minutes * MS_PER_MINUTE
-    single = len(key_names) == 1
 
-    def fn(key, frames, state):
-        window_ms = int(key[0])
-        end = window_ms + width
-        totals: dict = {}
-        if state.exists:
-            saved = state.get
-            if not len(saved[-1]):
-                if state.hasTimedOut:
-                    state.remove()
-                else:
-                    state.setTimeoutTimestamp(max(end + disorder, state.getCurrentWatermarkMs() + 1))
+    key_schema: str
+    value_schema: str
+
+    def __init__(self, window_minutes: int, disorder_minutes: int, lateness_minutes: int = 0):
+        self.width = window_minutes * MS_PER_MINUTE
+        self.disorder = disorder_minutes * MS_PER_MINUTE
+        self.lateness = lateness_minutes * MS_PER_MINUTE
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.keys = handle.getMapState("keys", self.key_schema, self.value_schema)
+        self.closed = handle.getValueState("closed", "closed boolean")
+
+    def final_rows(self, window_ms: int) -> Iterator[pd.DataFrame]:
+        """What the window gives when it closes."""
+        raise NotImplementedError
+
+    def entries(self) -> Iterator[list[tuple[tuple, tuple]]]:
+        """All keys with their values, in lists of bounded length."""
+        rest = self.keys.iterator()
+        while block := list(islice(rest, ROWS_PER_FRAME)):
+            yield block
+
+    def settle(self, window_ms: int, now: int, due: bool = False) -> Iterator[pd.DataFrame]:
+        """Close the window if it is ``due`` or its time has come; set the next timer."""
+        end = window_ms + self.width
+        forget = end + self.lateness + self.disorder
+        if not self.closed.exists():
+            if now < end and not due:
+                self.handle.registerTimer(end - 1)
                 return
-            keys = saved[0] if single else zip(*saved[:-1])
-            totals = dict(zip(keys, saved[-1]))
-        if not state.hasTimedOut:
-            data = _concat(frames)
-            if data is not None:
-                sums = data.groupby(key_names[0] if single else key_names, sort=False)["score"].sum()
-                for k, v in zip(sums.index.tolist(), sums.tolist()):
-                    totals[k] = totals.get(k, 0) + v
-        if not totals:
-            return
-        if state.hasTimedOut or state.getCurrentWatermarkMs() >= end:
-            if state.getCurrentWatermarkMs() < end + disorder:
-                state.update(([],) * (len(key_names) + 1))
-                state.setTimeoutTimestamp(end + disorder)
-            elif state.exists:
-                state.remove()
-            keys = list(totals)
-            columns = {key_names[0]: keys} if single else dict(zip(key_names, map(list, zip(*keys))))
-            yield pd.DataFrame({"window_ms": window_ms, **columns,
-                                "total_score": np.fromiter(totals.values(), dtype=np.int64, count=len(keys))})
+            yield from self.final_rows(window_ms)
+            self.closed.update((True,))
+            if not self.lateness:
+                self.keys.clear()
+        if now < forget:
+            self.handle.registerTimer(forget - 1)
+        else:
+            self.keys.clear()
+            self.closed.clear()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self.settle(int(key[0]), timerValues.getCurrentWatermarkInMs())
+
+    def close(self) -> None:
+        pass
+
+
+class ClosingSums(WindowKeys):
+    """Sums of ``score`` per ``key_names``, each emitted once when its window closes:
+    ``window_ms``, the key columns and ``total_score``."""
+
+    value_schema = "total long"
+
+    def __init__(self, key_names: list[str], window_minutes: int, disorder_minutes: int):
+        super().__init__(window_minutes, disorder_minutes)
+        self.key_names = key_names
+        self.key_schema = ", ".join(f"{k} string" for k in key_names)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        if self.closed.exists():
             return
-        keys = list(totals)
-        arrays = (keys,) if single else tuple(map(list, zip(*keys)))
-        state.update(arrays + (list(totals.values()),))
-        state.setTimeoutTimestamp(end - 1)
+        known = self.keys.exists()
+        for data in rows:
+            sums = data.groupby(self.key_names, sort=False, as_index=False)["score"].sum()
+            for *name, score in sums.itertuples(index=False, name=None):
+                old = self.keys.getValue(tuple(name)) if known else None
+                self.keys.updateValue(tuple(name), (int(score) + (old[0] if old else 0),))
+            known = True
+        yield from self.settle(int(key[0]), timerValues.getCurrentWatermarkInMs())
 
-    return fn
+    def final_rows(self, window_ms: int) -> Iterator[pd.DataFrame]:
+        for block in self.entries():
+            names = zip(*[name for name, _ in block])
+            yield pd.DataFrame({"window_ms": window_ms, **dict(zip(self.key_names, map(list, names))),
+                                "total_score": np.array([total for _, (total,) in block], dtype=np.int64)})
+
+
+class TeamPanes(WindowKeys):
+    """Leaderboard panes of teams.
+
+    Per team: while the window is open (broker time < end + disorder) an EARLY
+    row at every ``early_every``-th event; one ON_TIME row when the window closes;
+    while late (broker time < end + disorder + lateness) a LATE row at every
+    ``late_every``-th late event. Rows are cumulative totals numbered per team by
+    ``pane_index``. Rows are taken in publish order, so a batch holds its on-time
+    rows first; the first row published at or after end + disorder shows that the
+    window closed.
+    """
+
+    key_schema = "team string"
+    value_schema = "total long, open_n long, late_n long, pane int"
+    OPEN, LATE = 1, 2  # places in the value
+
+    def __init__(self, window_minutes: int, disorder_minutes: int, lateness_minutes: int,
+                 early_every: int = 10, late_every: int = 20):
+        super().__init__(window_minutes, disorder_minutes, lateness_minutes)
+        self.early_every, self.late_every = early_every, late_every
 
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        window_ms, data = int(key[0]), _concat(rows)
+        if data is None:
+            return
+        order = np.lexsort((data["message_id"].to_numpy(), data["pub_us"].to_numpy()))
+        names = data["team"].to_numpy()[order]
+        scores = data["score"].to_numpy(dtype=np.int64)[order]
+        pubs = data["pub_us"].to_numpy()[order]
+        closes_us = (window_ms + self.width + self.disorder) * 1000
+        split = 0 if self.closed.exists() else int(np.searchsorted(pubs, closes_us, side="left"))
+        if split:
+            yield self.count(window_ms, names[:split], scores[:split], self.OPEN, self.early_every, "EARLY")
+        yield from self.settle(window_ms, timerValues.getCurrentWatermarkInMs(), due=split < len(names))
+        if split < len(names) and self.lateness and self.closed.exists():
+            yield self.count(window_ms, names[split:], scores[split:], self.LATE, self.late_every, "LATE")
+
+    def count(self, window_ms: int, names: np.ndarray, scores: np.ndarray, slot: int, every: int,
+              timing: str) -> pd.DataFrame:
+        """Count ``scores`` (arrival order) into place ``slot`` of each team; a pane at
+        every ``every``-th event."""
+        codes, teams = pd.factorize(names)
+        known = self.keys.exists()
+        values = [list((known and self.keys.getValue((team,))) or (0, 0, 0, 0)) for team in teams]
+        counts, totals = running_within(codes, scores)
+        counts += np.array([v[slot] for v in values], dtype=np.int64)[codes]
+        totals += np.array([v[0] for v in values], dtype=np.int64)[codes]
+        panes = []
+        for i in np.flatnonzero(counts % every == 0).tolist():
+            value = values[codes[i]]
+            panes.append((teams[codes[i]], value[3], int(totals[i])))
+            value[3] += 1
+        last = np.zeros(len(teams), dtype=np.int64)
+        last[codes] = np.arange(len(codes))
+        for team, value, i in zip(teams, values, last.tolist()):
+            value[0], value[slot] = int(totals[i]), int(counts[i])
+            self.keys.updateValue((team,), tuple(value))
+        return self.frame(window_ms, panes, timing)
+
+    def final_rows(self, window_ms: int) -> Iterator[pd.DataFrame]:
+        for block in self.entries():
+            on_time = [(name, value) for (name,), value in block if value[self.OPEN]]
+            yield self.frame(window_ms, [(name, pane, total) for name, (total, _, _, pane) in on_time], "ON_TIME")
+            if self.lateness:  # late panes go on counting
+                for name, (total, open_n, late_n, pane) in on_time:
+                    self.keys.updateValue((name,), (total, open_n, late_n, pane + 1))
+
+    @staticmethod
+    def frame(window_ms: int, panes: list[tuple[str, int, int]], timing: str) -> pd.DataFrame:
+        teams, numbers, totals = zip(*panes) if panes else ((), (), ())
+        return pd.DataFrame({
+            "window_ms": np.full(len(panes), window_ms, dtype=np.int64),
+            "team": pd.Series(teams, dtype=object),
+            "pane_index": np.array(numbers, dtype=np.int32),
+            "timing": pd.Series([timing] * len(panes), dtype=object),
+            "total_score": np.array(totals, dtype=np.int64),
+        })
 
-def closing_sums_state(key_names: list[str]) -> str:
-    return ", ".join([f"{k}_keys array<string>" for k in key_names] + ["totals array<long>"])
+
+TEAM_PANES_OUTPUT = "window_ms long, team string, pane_index int, timing string, total_score long"
 
 
 def every_nth_total(every: int = 10):
@@ -123,111 +240,6 @@ EVERY_NTH_STATE = "n long, total long"
 EVERY_NTH_OUTPUT = "user string, event_count long, total_score long"
 
 
-def team_panes(window_minutes: int, disorder_minutes: int, lateness_minutes: int,
-               early_every: int = 10, late_every: int = 20):
-    """Leaderboard panes for the teams of one (window_ms, bucket) group.
-
-    Per team: while the window is open (broker time < end + disorder) an EARLY
-    row at every ``early_every``-th event; one ON_TIME row when the window closes;
-    while late (broker time < end + disorder + lateness) a LATE row at every
-    ``late_every``-th late event. Rows are cumulative totals numbered per team by
-    ``pane_index``. The watermark runs ``disorder`` behind broker time, so the
-    window closes at watermark >= end and expires at watermark >= end + lateness.
-    Rows arrive in publish order, so a batch holds its on-time rows first; the
-    first row published at or after end + disorder shows that the window closed.
-    State per team: total, open events, late events, next pane index.
-    """
-    width = window_minutes * MS_PER_MINUTE
-    disorder_us = disorder_minutes * MS_PER_MINUTE * 1000
-    lateness = lateness_minutes * MS_PER_MINUTE
-
-    def advance(teams: dict, names: np.ndarray, scores: np.ndarray, slot: int, every: int, timing: str, out: list):
-        """Count ``scores`` (arrival order) into slot ``slot`` (1 open, 2 late) per team
-        and append a pane at every ``every``-th counted event."""
-        codes, uniques = pd.factorize(names)
-        recs = [teams.setdefault(name, [0, 0, 0, 0]) for name in uniques.tolist()]
-        base_n = np.array([r[slot] for r in recs], dtype=np.int64)[codes]
-        base_total = np.array([r[0] for r in recs], dtype=np.int64)[codes]
-        counts, sums = running_within(codes, scores)
-        counts += base_n
-        totals = sums + base_total
-        hit = np.flatnonzero(counts % every == 0)
-        for i in hit.tolist():
-            rec = recs[codes[i]]
-            out.append((uniques[codes[i]], rec[3], timing, int(totals[i])))
-            rec[3] += 1
-        per_team_n = np.bincount(codes, minlength=len(recs))
-        per_team_sum = np.zeros(len(recs), dtype=np.int64)
-        np.add.at(per_team_sum, codes, scores)
-        for rec, n, total in zip(recs, per_team_n.tolist(), per_team_sum.tolist()):
-            rec[slot] += n
-            rec[0] += int(total)
-
-    def fn(key, frames, state):
-        window_ms = int(key[0])
-        end = window_ms + width
-        if state.exists:
-            names, totals, open_ns, late_ns, panes, closed = state.get
-            teams = {n: [t, o, l, p] for n, t, o, l, p in zip(names, totals, open_ns, late_ns, panes)}
-        else:
-            teams, closed = {}, False
-        out = []
-
-        def close():
-            nonlocal closed
-            if not closed:
-                for team, rec in teams.items():
-                    if rec[1] > 0:
-                        out.append((team, rec[3], "ON_TIME", rec[0]))
-                        rec[3] += 1
-            closed = True
-
-        if state.hasTimedOut:
-            if closed:
-                state.remove()
-                return
-            close()
-        else:
-            if state.getCurrentWatermarkMs() >= end:
-                close()
-            data = _concat(frames)
-            if data is not None:
-                order = np.lexsort((data["message_id"].to_numpy(), data["pub_us"].to_numpy()))
-                names = data["team"].to_numpy()[order]
-                scores = data["score"].to_numpy(dtype=np.int64)[order]
-                pubs = data["pub_us"].to_numpy()[order]
-                split = 0 if closed else int(np.searchsorted(pubs, end * 1000 + disorder_us, side="left"))
-                if split:
-                    advance(teams, names[:split], scores[:split], 1, early_every, "EARLY", out)
-                if split < len(names):
-                    close()
-                    advance(teams, names[split:], scores[split:], 2, late_every, "LATE", out)
-        if closed and state.getCurrentWatermarkMs() >= end + lateness:
-            if state.exists:
-                state.remove()
-        else:
-            recs = list(teams.values())
-            state.update((list(teams), [r[0] for r in recs], [r[1] for r in recs], [r[2] for r in recs],
-                          [r[3] for r in recs], closed))
-            state.setTimeoutTimestamp((end + lateness if closed else end) - 1)
-        if out:
-            team, pane, timing, total = zip(*out)
-            yield pd.DataFrame({
-                "window_ms": window_ms,
-                "team": list(team),
-                "pane_index": np.array(pane, dtype=np.int32),
-                "timing": list(timing),
-                "total_score": np.array(total, dtype=np.int64),
-            })
-
-    return fn
-
-
-TEAM_PANES_STATE = ("teams array<string>, totals array<long>, open_ns array<long>, late_ns array<long>, "
-                    "panes array<int>, closed boolean")
-TEAM_PANES_OUTPUT = "window_ms long, team string, pane_index int, timing string, total_score long"
-
-
 def user_sessions(gap_minutes: float):
     """Sessions of one user, each emitted once when the watermark reaches its end
     (last event + gap); events closer than ``gap`` join a session. State holds the

@@ -72,6 +72,17 @@ def test_team_panes(spark, lateness, expected):
     assert any(line.value.startswith("team: a, total_score: 25, window_start: 2024-01-01 00:00:00.000") for line in lines)
 
 
+def test_a_closed_window_has_one_final_row(spark):
+    # The hour closes at minute 62; a message of minute 61.5 then comes out of order.
+    inbox = land([[("a", 5, 5)] * 3, [("z", 62, 62)], [("z", 63, 63)], [("a", 59, 61.5)], [("z", 200, 200)]])
+    work = tempfile.mkdtemp(prefix="final-")
+    source = stream_parquet(spark, inbox, MESSAGE_SCHEMA, 1)
+    query = jobs.team_totals_closing(source, f"{work}/out", f"{work}/ck", 60, 2, {"availableNow": True}, 2)
+    query.awaitTermination()
+    rows = read_batches(spark, f"{work}/out", "x int").where("window_start < '2024-01-01 01:00:00'").collect()
+    assert [(r.team, r.total_score) for r in rows] == [("a", 3)]
+
+
 def test_burst_of_identical_events(spark):
     # 500 identical events of one user, then a later event to close the window.
     inbox = land([[("teamA", 1, 1)] * 500, [("teamB", 200, 200)]], score=10)

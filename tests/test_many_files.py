@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreline.plans import jobs
 from scoreline.sources.streams import as_messages
-from scoreline.streaming import queries, stateful
+from scoreline.streaming import queries
 from tests.compare import assert_same, spark_rows
 
 
@@ -28,39 +28,16 @@ def scattered(spark, tables_small, tmp_path_factory):
                                   "spam_users_stream", "mean_session_length_stream"])
 def test_forty_files_give_the_rows_of_one(spark, tables_small, scattered, name):
     query = getattr(queries, name)
-    assert_same(spark_rows(query(spark, scattered)), spark_rows(query(spark, tables_small)), name)
+    got = query(spark, scattered, max_files_per_trigger=16)
+    assert_same(spark_rows(got), spark_rows(query(spark, tables_small)), name)
 
 
-class State:
-    """A stand-in for one group's stream state."""
+def test_forty_files_give_the_report_lines_of_one(spark, tables_small, scattered):
+    def lines(rows):  # without the time of writing
+        return spark_rows(rows.withColumn("line", F.regexp_replace("line", "processing_time: .*", "")))
 
-    def __init__(self, watermark):
-        self.exists, self.get, self.hasTimedOut, self.watermark = False, None, False, watermark
-
-    def getCurrentWatermarkMs(self):
-        return self.watermark
-
-    def update(self, value):
-        self.exists, self.get = True, value
-
-    def remove(self):
-        self.exists, self.get = False, None
-
-    def setTimeoutTimestamp(self, at):
-        assert at >= self.watermark
-
-
-def test_a_closed_window_has_one_final_row():
-    close, hour = stateful.closing_sums(["team"], 60, 2), 3_600_000
-    rows = pd.DataFrame({"team": ["a"], "score": [3]})
-    state = State(hour - 1000)
-    assert not list(close((0, 0), iter([rows]), state))
-    state.watermark, state.hasTimedOut = hour, True
-    assert [f["total_score"].tolist() for f in close((0, 0), iter([]), state)] == [[3]]
-    state.watermark, state.hasTimedOut = hour + 30_000, False
-    assert not list(close((0, 0), iter([rows]), state)) and state.exists
-    state.watermark, state.hasTimedOut = hour + 120_000, True
-    assert not list(close((0, 0), iter([]), state)) and not state.exists
+    got = queries.routed_stream_export(spark, scattered, max_files_per_trigger=16)
+    assert_same(lines(got), lines(queries.routed_stream_export(spark, tables_small)), "routed_stream_export")
 
 
 def lines_of(spark, *lines):
