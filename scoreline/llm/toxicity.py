@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoreline.llm.textbatch import Words, hash_strings, map_text, slices, text_bytes, texts_of
+from scoreline.llm.textbatch import Words, map_text, slices, text_bytes, texts_of
 from scoreline.session import ship_package
 
 LETTERS = 28  # 0 outside words, 1 to 26 for a to z, 27 for any other letter
@@ -152,6 +152,19 @@ class ToxicityModel:
                 spaced += [(int(i), read[k:]) for k in range(max(1, len(read) - 3))]
         return words, plain, spaced
 
+    def word_sets(self, texts: pa.Array) -> pa.Array:
+        """The distinct restored words of each text in byte order, with spaces between."""
+        if not len(texts):
+            return pa.array([], pa.string())
+        words, plain, _ = self.read(texts)
+        plain = plain.dictionary_encode()
+        order = pc.sort_indices(plain.dictionary).to_numpy()
+        rank = np.argsort(order)[plain.indices.to_numpy()]
+        doc = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
+        doc, word = np.divmod(np.unique(doc * len(order) + rank[words.codes]), len(order))
+        ends = np.searchsorted(doc, np.arange(len(texts) + 1)).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, plain.dictionary.take(order[word])), " ")
+
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """Toxicity of each word: the most that it or one of its beginnings has."""
         found = np.append(self.values, 0.0)
@@ -180,19 +193,13 @@ def forms(words: pa.Array) -> list[pa.Array]:
         pc.if_else(long, pc.binary_join_element_wise(words, "$", ""), "")]
 
 
-def feature_counts(texts: pa.Array, toxic: np.ndarray, model: ToxicityModel) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Features and the number of toxic and of other texts that hold them. Of texts
-    that share their least word hash, most likely copies, one is counted."""
-    words, plain, _ = model.read(texts)
-    least = np.minimum.reduceat(hash_strings(plain)[words.codes], words.offsets[:-1])
-    _, first = np.unique(least ^ toxic.astype(np.uint64), return_index=True)
-    doc = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-    found = pa.concat_arrays(forms(plain)).dictionary_encode()
+def feature_counts(sets: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Features and the number of toxic and of other word sets that hold them."""
+    words = Words(sets)
+    doc = np.repeat(np.arange(len(sets)), np.diff(words.offsets))
+    found = pa.concat_arrays(forms(words.distinct)).dictionary_encode()
     codes, size = found.indices.to_numpy().reshape(3, -1), len(found.dictionary)
-    pairs = np.unique(np.concatenate([doc * size + c[words.codes] for c in codes]))
-    doc, feature = np.divmod(pairs, size)
-    kept = np.isin(doc, first)
-    doc, feature = doc[kept], feature[kept]
+    doc, feature = np.divmod(np.unique(np.concatenate([doc * size + c[words.codes] for c in codes])), size)
     bad = toxic[doc]
     return found.dictionary, np.bincount(feature[bad], minlength=size), np.bincount(feature[~bad], minlength=size)
 
@@ -201,23 +208,25 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit a model: letters from all ``docs``, words from at most ``max_labelled`` of
     the documents that ``labels`` (id and 0 or 1) covers, chosen by a hash of the id.
-    Null ids and labels are ignored; without labels every score is 0."""
+    Of documents with the same words and label, which are copies, one counts. Null ids and labels are ignored; without labels every score is 0."""
     model = ToxicityModel(costs_of(corpus_trigrams(docs, text_col)))
     chosen = (labels.select(labels[id_col].alias("_id"), (labels[label_col] == 1).alias("_toxic")).dropna()
               .orderBy(F.xxhash64("_id"), "_toxic").limit(max_labelled))
     known = (docs.select(docs[id_col].alias("_id"), docs[text_col].alias("_text"))
              .join(F.broadcast(chosen), "_id"))  # max_labelled small rows at most
+    sets = map_text(known, "_text", ["_toxic"], [T.StructField("_words", T.StringType())],
+                    lambda part: [model.word_sets(texts_of(part, "_text"))]).distinct()
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "_text"):
+            for part in slices(batch, "_words"):
                 toxic = part.column("_toxic").to_numpy(zero_copy_only=False).astype(bool)
-                names, bad, good = feature_counts(texts_of(part, "_text"), toxic, model)
+                names, bad, good = feature_counts(texts_of(part, "_words"), toxic)
                 yield pa.RecordBatch.from_arrays([names, pa.array(bad), pa.array(good)], names=["feature", "bad", "good"])
                 whole = [pa.array([x]) for x in (None, int(toxic.sum()), int((~toxic).sum()))]
                 yield pa.RecordBatch.from_arrays([whole[0].cast(pa.string()), *whole[1:]], names=["feature", "bad", "good"])
 
-    counts = known.mapInArrow(run, "feature string, bad long, good long").groupBy("feature").agg(
+    counts = sets.mapInArrow(run, "feature string, bad long, good long").groupBy("feature").agg(
         F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     whole = F.col("feature").endswith("$")
     begins = counts.filter(whole & (F.col("bad") > 0)).select(

@@ -48,6 +48,19 @@ def test_toxic_documents_are_found(spark):
     assert toxicity.add_toxicity(docs, none).filter("toxicity > 0").count() == 0
 
 
+def test_only_copies_are_left_out_of_the_toxic_words(spark):
+    rng = random.Random(5)
+    common, rows = prose(rng, "en", 30), []
+    for i in range(120):  # texts that have most words in common and are no copies
+        words = common + prose(rng, "en", 5) + ["nasty"] * (i % 4 == 0)  # an invented insult
+        rows.append((i, " ".join(rng.sample(words, len(words))), int(i % 4 == 0)))
+    rows += [(1000 + i, "borrowed " + rows[0][1], 1) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    one, many = (toxicity.learn(d, d) for d in (docs.coalesce(1), docs.repartition(7)))
+    assert one.features == many.features and one.values.tolist() == many.values.tolist()
+    assert one.score(pa.array(["nasty"]))[0] >= 0.5 > one.score(pa.array(["borrowed"]))[0]
+
+
 def test_languages_of_held_out_documents(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(prose(rng, lang, 30)), lang, "x") for i, lang in enumerate(list(SYLLABLES) * 60)]
