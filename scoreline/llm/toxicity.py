@@ -31,6 +31,7 @@ LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 SIGN_COST, HIDDEN_COST, SEPARATOR_COST, REPEAT_COST, NOTHING_COST = 1.0, 0.5, 0.5, 5.0, 8.0
 TRIM = ".,;:?\"'()[]{}<>%&#*~^=/\\`´’“”«»¿¡-_…"
 DISGUISED = r"[a-z].*[0-9@$|+*._~!(€£-]|[0-9@$|+*._~!(€£-].*[a-z]|" + "|".join(c * 3 for c in "abcdefghijklmnopqrstuvwxyz")
+DOUBLED = "|".join(c * 2 for c in "abcdefghijklmnopqrstuvwxyz")
 SPACED = re.compile(r"(?<!\S)\S(?:[ \n]\S){2,}(?!\S)")
 SPACED_RE2 = r"(^|\s)\S[ \n]\S[ \n]\S(\s|$)"
 MAX_LABELLED = 20_000  # labelled documents that the words are learned from
@@ -135,13 +136,19 @@ class ToxicityModel:
     def __post_init__(self):
         self.rows = self.costs.tolist()
 
-    def read(self, texts: pa.Array) -> tuple[Words, pa.Array, list[tuple[int, str]]]:
-        """The texts' words, the restored form of each distinct one, and the words that
-        were written as separate letters, with the number of their text."""
+    def read(self, texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray, pa.Array, list[tuple[int, str]]]:
+        """The texts' words, the restored form of each distinct one, which of these have a
+        second reading and what it is, and the words that were written as separate
+        letters, with the number of their text.
+
+        A letter said twice may be padding or spelling, so such words have both readings.
+        """
         flat = pc.replace_substring(texts, "\n", " ")
         words = Words(flat)
         plain = pc.replace_substring_regex(pc.utf8_trim(pc.utf8_lower(words.distinct), TRIM), r"[^\pL\pN]{2,}$", "")
         noisy = pc.match_substring_regex(plain, DISGUISED).to_numpy(zero_copy_only=False)
+        twice = np.flatnonzero(pc.match_substring_regex(plain, DOUBLED).to_numpy(zero_copy_only=False) & ~noisy)
+        second = pa.array([restore(w, self.rows) for w in plain.take(twice).to_pylist()], pa.string())
         if noisy.any():
             restored = pa.array([restore(w.rstrip("!"), self.rows) for w in plain.filter(pa.array(noisy)).to_pylist()], pa.string())
             plain = pc.replace_with_mask(plain, pa.array(noisy), restored)
@@ -150,20 +157,22 @@ class ToxicityModel:
             for run in SPACED.findall(flat[int(i)].as_py()):
                 read = restore(run.lower(), self.rows)
                 spaced += [(int(i), read[k:]) for k in range(max(1, len(read) - 3))]
-        return words, plain, spaced
+        return words, plain, twice, second, spaced
 
     def word_sets(self, texts: pa.Array) -> pa.Array:
         """The distinct restored words of each text in byte order, with spaces between."""
         if not len(texts):
             return pa.array([], pa.string())
-        words, plain, _ = self.read(texts)
-        plain = plain.dictionary_encode()
-        order = pc.sort_indices(plain.dictionary).to_numpy()
-        rank = np.argsort(order)[plain.indices.to_numpy()]
-        doc = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-        doc, word = np.divmod(np.unique(doc * len(order) + rank[words.codes]), len(order))
+        words, plain, twice, second, _ = self.read(texts)
+        readings = pa.concat_arrays([plain, second]).dictionary_encode()
+        order = pc.sort_indices(readings.dictionary).to_numpy()
+        rank = np.argsort(order)[readings.indices.to_numpy()]
+        other = rank[: len(plain)].copy()
+        other[twice] = rank[len(plain) :]
+        doc = np.repeat(np.arange(len(texts)), np.diff(words.offsets)) * len(order)
+        doc, word = np.divmod(np.unique(np.concatenate([doc + r[words.codes] for r in (rank, other)])), len(order))
         ends = np.searchsorted(doc, np.arange(len(texts) + 1)).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(ends, plain.dictionary.take(order[word])), " ")
+        return pc.binary_join(pa.ListArray.from_arrays(ends, readings.dictionary.take(order[word])), " ")
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """Toxicity of each word: the most that it or one of its beginnings has."""
@@ -179,8 +188,10 @@ class ToxicityModel:
         """Score of each text, 0 to 1: that of its most toxic word."""
         if not len(texts):
             return np.zeros(0)
-        words, plain, spaced = self.read(texts)
-        out = np.maximum.reduceat(self.word_scores(plain)[words.codes], words.offsets[:-1])
+        words, plain, twice, second, spaced = self.read(texts)
+        found = self.word_scores(plain)
+        found[twice] = np.maximum(found[twice], self.word_scores(second))
+        out = np.maximum.reduceat(found[words.codes], words.offsets[:-1])
         if spaced:
             np.maximum.at(out, [i for i, _ in spaced], self.word_scores(pa.array([w for _, w in spaced])))
         return np.maximum(out, self.base)

@@ -24,7 +24,7 @@ def test_disguised_words_are_restored():
     rng = random.Random(1)
     text = " ".join(prose(rng, "en", 3000) + ["nasty", "rotten"] * 40)  # invented insults
     costs = toxicity.costs_of(toxicity.trigram_counts(pa.array([text]))).tolist()
-    for written in ("n4sty", "n.a.s.t.y", "n a s t y", "na$ty", "nasssty", "n@5ty", "n*sty"):
+    for written in ("n4sty", "n.a.s.t.y", "n a s t y", "na$ty", "nasssty", "n@5ty", "n*sty", "naasty", "nnaassttyy"):
         assert toxicity.restore(written, costs) == "nasty"
     assert toxicity.restore("r0773n", costs) == "rotten"
 
@@ -61,6 +61,19 @@ def test_only_copies_are_left_out_of_the_toxic_words(spark):
     assert one.score(pa.array(["nasty"]))[0] >= 0.5 > one.score(pa.array(["borrowed"]))[0]
 
 
+def test_doubled_letters_are_padding_or_spelling(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(300):
+        words = prose(rng, "en", 60) + ["thing"]
+        if i % 4 == 0:
+            words[rng.randrange(60)] = rng.choice(["nasty", "thingg"])  # invented insults
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = toxicity.learn(docs, docs).score(pa.array(["nasty", "naasty", "nnaassttyy", "thingg", "thing"]))
+    assert min(scores[:4]) >= 0.5 > scores[4]
+
+
 def test_languages_of_held_out_documents(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(prose(rng, lang, 30)), lang, "x") for i, lang in enumerate(list(SYLLABLES) * 60)]
