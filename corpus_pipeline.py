@@ -24,8 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with an identifiable language, with all their columns."""
-    scored = language_id.add_language(docs, language_id.learn(docs), into=("_language", "_score"))
+    """Documents with an identifiable language, with all their columns. Where no document
+    names its language, none can be learned, and all with a letter stay."""
+    model = language_id.learn(docs)
+    if model.families is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    scored = language_id.add_language(docs, model, into=("_language", "_score"))
     return scored.filter(F.col("_language") != language_id.UNKNOWN).drop("_language", "_score")
 
 
