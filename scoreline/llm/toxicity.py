@@ -198,10 +198,11 @@ class ToxicityModel:
 
 
 def forms(words: pa.Array) -> list[pa.Array]:
-    """Each word's features: its first four and five letters, and itself marked as whole."""
-    long = pc.greater_equal(pc.utf8_length(words), 4)
-    return [pc.if_else(long, pc.utf8_slice_codeunits(words, 0, n), "") for n in (4, 5)] + [
-        pc.if_else(long, pc.binary_join_element_wise(words, "$", ""), "")]
+    """Each word's features: its first four and five letters, and itself marked as whole.
+    Words of two or three letters are whole only, single letters nothing."""
+    size = pc.utf8_length(words)
+    return [pc.if_else(pc.greater_equal(size, 4), pc.utf8_slice_codeunits(words, 0, n), "") for n in (4, 5)] + [
+        pc.if_else(pc.greater_equal(size, 2), pc.binary_join_element_wise(words, "$", ""), "")]
 
 
 def feature_counts(sets: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -61,17 +61,17 @@ def test_only_copies_are_left_out_of_the_toxic_words(spark):
     assert one.score(pa.array(["nasty"]))[0] >= 0.5 > one.score(pa.array(["borrowed"]))[0]
 
 
-def test_doubled_letters_are_padding_or_spelling(spark):
+def test_doubled_letters_and_short_words(spark):
     rng = random.Random(6)
     rows = []
     for i in range(300):
         words = prose(rng, "en", 60) + ["thing"]
         if i % 4 == 0:
-            words[rng.randrange(60)] = rng.choice(["nasty", "thingg"])  # invented insults
+            words[rng.randrange(60)] = rng.choice(["nasty", "thingg", "zog"])  # invented insults
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    scores = toxicity.learn(docs, docs).score(pa.array(["nasty", "naasty", "nnaassttyy", "thingg", "thing"]))
-    assert min(scores[:4]) >= 0.5 > scores[4]
+    scores = toxicity.learn(docs, docs).score(pa.array(["nasty", "naasty", "nnaassttyy", "thingg", "zog", "thing"]))
+    assert min(scores[:5]) >= 0.5 > scores[5]
 
 
 def test_languages_of_held_out_documents(spark):
