@@ -1,9 +1,10 @@
 """Parsing a game event line: ``user,team,score,epoch_ms[,anything...]``.
 
-A line is read as CSV: fields are split on commas; a field that starts with a
-double quote runs to the matching closing quote, keeps its commas, and a doubled
-quote inside it stands for one quote. A line whose quotes do not close is not
-CSV. A line is a valid event when it has at least four fields and the third and
+A line is read as CSV: fields are split on commas. A double quote is special only
+as a field's first character: it opens quoted text, which keeps its commas and in
+which a doubled quote stands for one. What follows the closing quote belongs to the
+field as it is; without a closing quote the text runs to the end of the line. A line
+is a valid event when it has at least four fields and the third and
 fourth are strict integers, the fourth (epoch milliseconds) within years 1 to
 9999 UTC. User and team are kept exactly as written (no trimming, case folding or
 normalisation); an empty field gives ''.
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 # One CSV field: quoted (inner quotes doubled) or plain (not starting with a quote).
 # Possessive repeats keep the matcher's stack flat however long a quoted field is.
-QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+QUOTED_TEXT = r'"([^"]*+(?:""[^"]*+)*+)'
+QUOTED_FIELD = QUOTED_TEXT.replace("([", "(?:[") + r'(?:"[^,]*+|\z)'
 PLAIN_FIELD = r'[^,"][^,]*'
 # One step of a left-to-right walk: a field and its delimiter (a comma or the end).
 FIELD_STEP = rf'\G((?:{QUOTED_FIELD}|{PLAIN_FIELD})?)(?:,|\z)'
@@ -32,23 +34,21 @@ MAX_EPOCH_MS = 253402300799999
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of a CSV line as an array, quotes removed from quoted fields.
+    """The fields of a CSV line as an array, quotes removed from quoted fields; NULL for NULL.
 
-    NULL when the line is NULL or is not well-formed CSV (an unclosed quote, or
-    text after a closing quote). Lines without quotes take a plain ``split`` that
-    stops after four fields (the last element then holds the rest of the line,
-    which is all a four-field event needs). Quoted lines are walked field by
-    field; that rare branch is a lambda over the line so its code stays small.
+    Lines without quotes take a plain ``split`` that stops after four fields (the last
+    element then holds the rest of the line, which is all a four-field event needs).
+    Quoted lines are walked field by field; that rare branch is a lambda over the line
+    so its code stays small.
     """
 
     def walk(text: Column) -> Column:
         steps = F.regexp_extract_all(text, F.lit(FIELD_STEP), 0)
         fields = F.regexp_extract_all(text, F.lit(FIELD_STEP), 1)
-        whole = F.length(F.array_join(steps, "")) == F.length(text)
         # The walk ends with an empty match at the end of the line; it is a real
-        # (empty) field only when the line ends with a delimiter.
-        exact = F.when(text.endswith(","), fields).otherwise(F.slice(fields, 1, F.size(fields) - 1))
-        return F.when(whole, F.transform(exact, unquote))
+        # (empty) field only when the step before it ended with a delimiter.
+        ended = F.element_at(steps, -2) == F.element_at(fields, -2)
+        return F.transform(F.when(ended, F.slice(fields, 1, F.size(fields) - 1)).otherwise(fields), unquote)
 
     quoted_path = F.transform(F.array(line), walk)[0]
     return (
@@ -59,9 +59,10 @@ def csv_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove the surrounding quotes of a quoted field and undouble inner quotes."""
-    inner = F.regexp_extract(field, r'(?s)^"(.*)"\z', 1)
-    return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    """The text of a field: the quoted part with its inner quotes undoubled, then the rest."""
+    quoted = F.regexp_replace(F.regexp_extract(field, f"^{QUOTED_TEXT}", 1), '""', '"')
+    rest = F.regexp_extract(field, rf'^{QUOTED_TEXT}"([^,]*+)\z', 2)
+    return F.when(field.startswith('"'), F.concat(quoted, rest)).otherwise(field)
 
 
 def strict_bigint(text: Column) -> Column:
@@ -81,7 +82,7 @@ def event_columns(line: Column | None = None, fields: Column | None = None) -> d
     ``user``/``team`` are '' for empty fields; ``score`` is NULL when not a strict
     integer; ``event_time`` is NULL unless ``epoch_ms`` is a strict integer in
     range. ``valid`` is never NULL. ``reason`` names why an invalid line fails, in
-    this order: ``not_csv`` (NULL or malformed CSV), ``too_few_fields``,
+    this order: ``no_text`` (NULL), ``too_few_fields``,
     ``bad_score``, ``bad_time``; it is NULL for valid lines.
     """
     if fields is None:
@@ -95,7 +96,7 @@ def event_columns(line: Column | None = None, fields: Column | None = None) -> d
     valid = F.coalesce(in_range & score.isNotNull(), F.lit(False))
     reason = (
         F.when(valid, F.lit(None).cast("string"))
-        .when(fields.isNull(), F.lit("not_csv"))
+        .when(fields.isNull(), F.lit("no_text"))
         .when(F.size(fields) < 4, F.lit("too_few_fields"))
         .when(score.isNull(), F.lit("bad_score"))
         .otherwise(F.lit("bad_time"))

@@ -50,7 +50,7 @@ def parse_game_lines(lines: DataFrame) -> DataFrame:
 
 def reject_reasons_per_file(lines: DataFrame) -> DataFrame:
     """``file_name, reason, lines``: rejected lines per source file and reason
-    (``not_csv``, ``too_few_fields``, ``bad_score``, ``bad_time``)."""
+    (``no_text``, ``too_few_fields``, ``bad_score``, ``bad_time``)."""
     return (
         classify_lines(lines)
         .where(~F.col("valid"))

@@ -8,10 +8,13 @@ the tests compare each Spark query with its statement on small tables.
 
 from __future__ import annotations
 
-# One CSV field in RE2 syntax: quoted (inner quotes doubled), plain, or empty.
-_F = r'(?:"[^"]*(?:""[^"]*)*"|[^,"][^,]*|)'
-# A whole line of at least four CSV fields, capturing the first four.
-_LINE4 = rf"^({_F}),({_F}),({_F}),({_F})(?:,{_F})*$"
+# Quoted text in RE2 syntax (inner quotes doubled), and one CSV field: quoted text with
+# its closing quote and what follows it, plain, or empty.
+_Q = r'"[^"]*(?:""[^"]*)*'
+_F = rf'(?:{_Q}"(?:[^",][^,]*)?|[^,"][^,]*|)'
+# A line of at least four CSV fields, capturing the first four. The fourth is the fifth
+# group when its quoted text does not end before the line does.
+_LINE4 = rf"(?s)^({_F}),({_F}),({_F}),(?:({_F})(?:,.*)?|({_Q}))$"
 # A strict integer with optional spaces, tabs or CR around it.
 _INT = r"^[ \t\r]*([+-]?[0-9]+)[ \t\r]*$"
 _MIN_MS = -62135596800000
@@ -20,14 +23,16 @@ _MAX_MS = 253402300799999
 
 def _unquote(col: str) -> str:
     return (
-        f"CASE WHEN {col} LIKE '\"%' THEN replace(substr({col}, 2, length({col}) - 2), '\"\"', '\"') "
-        f"ELSE {col} END"
+        f"CASE WHEN {col} LIKE '\"%' THEN replace(substr(regexp_extract({col}, '^{_Q}'), 2), '\"\"', '\"') "
+        f"|| regexp_extract({col}, '(?s)^{_Q}\"([^\"].*)$', 1) ELSE {col} END"
     )
 
 
 def _parse_ctes(source: str, keep: str, text: str, prefix: str) -> str:
     """CTEs ``{prefix}_all`` (every row, with ``ok``) and ``{prefix}`` (valid rows)."""
-    groups = ",\n    ".join(f"regexp_extract({text}, '{_LINE4}', {i}) AS __f{i}" for i in range(1, 5))
+    parts = [f"regexp_extract({text}, '{_LINE4}', {i})" for i in range(1, 6)]
+    parts[3:] = [f"{parts[3]} || {parts[4]}"]
+    groups = ",\n    ".join(f"{part} AS __f{i}" for i, part in enumerate(parts, 1))
     return f"""{prefix}_split AS (
   SELECT {keep}, {text} AS __text,
     {groups}

@@ -1,8 +1,4 @@
-"""Semantics of ingest, totals, spam detection and sessions on small, hand-made rows.
-
-The event rows are invented for the tests (users, teams and times of a fictional
-game on 2021-05-04 UTC).
-"""
+"""Rules of ingest, totals, spam detection and sessions, each on a few lines made up for it."""
 
 from __future__ import annotations
 
@@ -14,19 +10,7 @@ from pyspark.sql import functions as F
 from scoreline.operators import events as ev
 from scoreline.operators import scores, sessions, spam
 
-def at(hour: int, minute: int) -> int:
-    return int(dt.datetime(2021, 5, 4, hour, minute, tzinfo=dt.timezone.utc).timestamp() * 1000)
-
-
-BASIC = [
-    f"ana,Owls,7,{at(9, 40)},2021-05-04 09:40",
-    f"ana,Owls,11,{at(10, 5)}",
-    f"bo,Crabs,3,{at(10, 5)}",
-    f"cy,Newts,20,{at(10, 30)}",
-    f"di,Newts,6,{at(10, 31)}",
-    f"ana,Owls,25,{at(12, 15)}",
-]
-ROBOTS = BASIC + [f"rob1,Owls,5000,{at(12, 15)}", f"rob2,Crabs,2,{at(14, 10)}", f"rob2,Crabs,5000,{at(15, 20)}"]
+HOUR = 3_600_000
 
 
 def lines_df(spark, lines):
@@ -34,66 +18,64 @@ def lines_df(spark, lines):
     return spark.createDataFrame(rows, "line_id long, file_name string, line string")
 
 
-def utc(*args):
-    return dt.datetime(*args)
-
-
-def test_user_totals(spark):
-    got = scores.user_totals(ev.parse_game_lines(lines_df(spark, BASIC))).collect()
-    assert {r.user: r.total_score for r in got} == {
-        "ana": 43, "bo": 3, "cy": 20, "di": 6,
-    }
+def events_of(spark, *rows):
+    """Events given as (user, team, score, epoch_ms)."""
+    return ev.parse_game_lines(lines_df(spark, [",".join(map(str, row)) for row in rows]))
 
 
-def test_hourly_team_totals_in_range(spark):
-    kept = ev.time_range_filter(ev.parse_game_lines(lines_df(spark, BASIC)), "2021-05-04-09-50", "2021-05-04-11-50")
-    got = scores.team_window_totals(kept, 60).collect()
-    assert {(r.team, r.window_start, r.total_score) for r in got} == {
-        ("Owls", utc(2021, 5, 4, 10), 11), ("Crabs", utc(2021, 5, 4, 10), 3), ("Newts", utc(2021, 5, 4, 10), 26),
-    }
+def utc(*args):
+    return dt.datetime(*args)
 
 
-def test_unpadded_range_bounds(spark):
-    kept = ev.time_range_filter(ev.parse_game_lines(lines_df(spark, BASIC)), "2021-5-4-10-4", "2021-5-4-12-9")
-    # 10:05 is inside; 9:40 and 12:15 are outside.
-    assert kept.count() == 4
+def test_user_total_spans_teams_and_time(spark):
+    events = events_of(spark, ("kim", "red", 4, 0), ("kim", "blue", -1, 900 * HOUR), ("lou", "red", 0, 0))
+    assert {r.user: r.total_score for r in scores.user_totals(events).collect()} == {"kim": 3, "lou": 0}
 
 
-def test_spammers_unwindowed(spark):
-    got = spam.spammers(ev.parse_game_lines(lines_df(spark, ROBOTS)), None).collect()
-    assert {r.user: r.total_score for r in got} == {"rob1": 5000, "rob2": 5002}
+def test_windows_are_half_open(spark):
+    events = events_of(spark, ("kim", "red", 1, HOUR - 1), ("kim", "red", 10, HOUR), ("lou", "red", 100, -1))
+    got = scores.team_window_totals(events, 60).collect()
+    assert {r.window_start: r.total_score for r in got} == {
+        utc(1969, 12, 31, 23): 100, utc(1970, 1, 1, 0): 1, utc(1970, 1, 1, 1): 10}
 
 
-def test_spammers_hourly_flags_nobody(spark):
-    events = ev.parse_game_lines(lines_df(spark, ROBOTS))
-    assert spam.spammers(events, 60).count() == 0
-    got = spam.team_totals_without_spammers(events, 60).where(F.hour("window_start") == 12).collect()
-    assert {r.team: r.total_score for r in got} == {"Owls": 5025}
+@pytest.mark.parametrize("start, stop", [("1970-01-01-01-00", "1970-01-01-02-00"), ("1970-1-1-1-0", "1970-1-1-2-0")])
+def test_range_bounds_are_excluded(spark, start, stop):
+    times = [HOUR - 1, HOUR, HOUR + 1, 2 * HOUR - 1, 2 * HOUR]
+    events = events_of(spark, *[("kim", "red", i, ms) for i, ms in enumerate(times)])
+    assert sorted(r.score for r in ev.time_range_filter(events, start, stop).collect()) == [2, 3]
 
 
-def test_spammers_daily_are_excluded(spark):
-    events = ev.parse_game_lines(lines_df(spark, ROBOTS))
-    got = spam.team_totals_without_spammers(events, 1440).collect()
-    assert {r.team: r.total_score for r in got} == {"Owls": 43, "Crabs": 3, "Newts": 26}
+@pytest.mark.parametrize(
+    "totals, flagged",
+    [
+        ([9], []),                  # alone: never above 2.5 times oneself
+        ([4, 1, 1, 1, 1], []),      # exactly 2.5 times the mean of 1.6
+        ([41, 10, 10, 10, 10], [0]),  # just above 2.5 times the mean of 16.2
+        ([5, 0], []),
+        ([-4, -1, -1, -1, -1], [1, 2, 3, 4]),  # a negative mean of -1.6: above -4 is flagged
+    ],
+)
+def test_spam_threshold(spark, totals, flagged):
+    events = events_of(spark, *[(f"p{i}", "red", total, 0) for i, total in enumerate(totals)])
+    for minutes in (None, 60):
+        assert sorted(r.user for r in spam.spammers(events, minutes).collect()) == [f"p{i}" for i in flagged]
 
 
-def test_threshold_is_strict(spark):
-    # Two users: totals 5 and 0 -> mean 2.5, threshold 6.25: nobody flagged.
-    # Totals 10 and 0 -> threshold 12.5: nobody. A lone user is never above 2.5x itself.
-    lines = ["a,t,5,1000", "b,t,0,1000"]
-    assert spam.spammers(ev.parse_game_lines(lines_df(spark, lines)), None).count() == 0
-    lines = ["a,t,100,1000", "b,t,0,1000", "c,t,0,1000", "d,t,0,1000"]
-    got = spam.spammers(ev.parse_game_lines(lines_df(spark, lines)), None).collect()
-    assert [r.user for r in got] == ["a"]
-    # A total of 4 is exactly 2.5 times the mean of 1.6.
-    lines = ["a,t,4,1000"] + [f"{u},t,1,1000" for u in "bcde"]
-    assert spam.spammers(ev.parse_game_lines(lines_df(spark, lines)), None).count() == 0
+def test_spammers_are_left_out_of_their_own_window_only(spark):
+    crowd = [(f"p{i}", "blue", 1, hour * HOUR) for i in range(5) for hour in (0, 1)]
+    events = events_of(spark, *crowd, ("bot", "red", 800, 0), ("bot", "blue", 200, 1), ("bot", "red", 1, HOUR))
+    assert [(r.window_start.hour, r.user, r.total_score) for r in spam.spammers(events, 60).collect()] == [(0, "bot", 1000)]
+    got = spam.team_totals_without_spammers(events, 60).collect()
+    assert {(r.window_start.hour, r.team): r.total_score for r in got} == {(0, "blue"): 5, (1, "blue"): 5, (1, "red"): 1}
 
 
-def test_mean_session_length_of_robot_rows(spark):
-    events = ev.parse_game_lines(lines_df(spark, ROBOTS))
+def test_mean_session_length_per_window_of_the_end(spark):
+    # Kim plays 60 s and then once more; Lou plays through the half hour's end.
+    events = events_of(spark, ("kim", "red", 1, 0), ("kim", "red", 1, 60_000), ("kim", "red", 1, 600_000),
+                       ("lou", "red", 1, 1_600_000))
     got = sessions.mean_session_length(sessions.sessionize(events, 5), 30).collect()
-    assert {(r.window_start.hour, r.mean_duration) for r in got} == {(h, 300.0) for h in (9, 10, 12, 14, 15)}
+    assert {r.window_start.minute: (r.sessions, r.mean_duration) for r in got} == {0: (2, 330.0), 30: (1, 300.0)}
 
 
 @pytest.mark.parametrize(
@@ -139,6 +121,10 @@ ACCEPTED = {
     "﻿u,t,5,1000": ("﻿u", "t", 5),
     "USER1_X,T,5,1000": ("USER1_X", "T", 5),
     'u,t,"5",1000': ("u", "t", 5),
+    'u,t,5,1000,"x': ("u", "t", 5),
+    'u,t,5,"1000': ("u", "t", 5),
+    '"u"x,t,5,1000': ("ux", "t", 5),
+    '"u"x"y""z,t"t",5,1000': ('ux"y""z', 't"t"', 5),
     "u,t,5,-62135596800000": ("u", "t", 5),
     "u,t,5,253402300799999": ("u", "t", 5),
 }
@@ -147,6 +133,7 @@ REJECTED = [
     "u,t,5",
     "u,t,,1000",
     '"u,t,5,1000',
+    'u,t,5,"10,00',
     "u,t,5.0,1000",
     "u,t,1e3,1000",
     "user,team,score,timestamp,readable_time",
@@ -156,8 +143,6 @@ REJECTED = [
     "u,t,5,9223372036854775807",
     "u,t,5,253402300800000",
     "u\tt\t5\t1000",
-    'u,t,5,1000,"x',
-    '"u"x,t,5,1000',
 ]
 
 
@@ -179,8 +164,9 @@ def test_line_validity(spark):
         ("", "too_few_fields"),
         ("u,t,5", "too_few_fields"),
         ('"u",t,5', "too_few_fields"),
-        ('"u,t,5,1000', "not_csv"),
-        ('"u"x,t,5,1000', "not_csv"),
+        (None, "no_text"),
+        ('"u,t,5,1000', "too_few_fields"),
+        ('u,t,"5,', "too_few_fields"),
         ("u,t,5.0,1000", "bad_score"),
         ("user,team,score,timestamp", "bad_score"),
         ("u,t,5,", "bad_time"),
@@ -197,9 +183,9 @@ def test_reject_reason(spark, line, reason):
 def test_quoted_field_count(spark):
     from scoreline.functions.parsing import csv_fields
 
-    df = spark.createDataFrame([('"a",b',), ('"a",b,',), ('"a"',), ('x,"a,b"',)], "line string")
+    df = spark.createDataFrame([('"a",b',), ('"a",b,',), ('"a"',), ('x,"a,b"',), ('x,"a,',), ('"',)], "line string")
     got = [r.f for r in df.select(csv_fields(F.col("line")).alias("f")).collect()]
-    assert got == [["a", "b"], ["a", "b", ""], ["a"], ["x", "a,b"]]
+    assert got == [["a", "b"], ["a", "b", ""], ["a"], ["x", "a,b"], ["x", "a,"], [""]]
 
 
 def test_every_line_is_valid_or_rejected(spark):
@@ -211,8 +197,8 @@ def test_every_line_is_valid_or_rejected(spark):
 
 
 def test_event_time_is_utc_instant(spark):
-    row = ev.parse_game_lines(lines_df(spark, ["u,t,1,1447686663000"])).first()
-    assert row.event_time == utc(2015, 11, 16, 15, 11, 3)
+    row = ev.parse_game_lines(lines_df(spark, ["u,t,1,1620121200123"])).first()
+    assert row.event_time == utc(2021, 5, 4, 9, 40, 0, 123000)
 
 
 def test_message_decoding_and_rejects(spark):

@@ -14,31 +14,21 @@ from scoreline.plans import catalog
 INTEGER = re.compile(r"[ \t\r]*([+-]?[0-9]+)[ \t\r]*")
 
 
-def split_csv(line: str):
-    """Fields of a CSV line, or None when a quote is unclosed or text follows a closing quote."""
+def split_csv(line: str) -> list[str]:
+    """Fields of a CSV line, read character by character."""
     fields, i, n = [], 0, len(line)
     while True:
-        if i < n and line[i] == '"':
-            j, buf = i + 1, []
-            while True:
-                k = line.find('"', j)
-                if k < 0:
-                    return None
-                buf.append(line[j:k])
-                if k + 1 < n and line[k + 1] == '"':
-                    buf.append('"')
-                    j = k + 2
+        text, quoted = [], i < n and line[i] == '"'
+        i += quoted
+        while i < n and (quoted or line[i] != ","):
+            if quoted and line[i] == '"':
+                i += 1
+                if line[i : i + 1] != '"':
+                    quoted = False
                     continue
-                i = k + 1
-                break
-            fields.append("".join(buf))
-            if i < n and line[i] != ",":
-                return None
-        else:
-            k = line.find(",", i)
-            k = n if k < 0 else k
-            fields.append(line[i:k])
-            i = k
+            text.append(line[i])
+            i += 1
+        fields.append("".join(text))
         if i >= n:
             return fields
         i += 1
@@ -53,9 +43,9 @@ def strict_int(text: str):
 
 
 def reason(line):
-    fields = None if line is None else split_csv(line)
-    if fields is None:
-        return "not_csv"
+    if line is None:
+        return "no_text"
+    fields = split_csv(line)
     if len(fields) < 4:
         return "too_few_fields"
     if strict_int(fields[2]) is None:
