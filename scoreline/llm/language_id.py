@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from scoreline.llm.textbatch import binary_runs, map_text, text_bytes, texts_of
 
 BINS = 2048
+SLICE_BYTES = 2 << 20  # of text at a time: about 30 bytes of working memory for each
 UNKNOWN = "und"
 PER_LANGUAGE = 800  # labelled documents of each language that the machines are trained on
 FAMILIES = {
@@ -145,7 +146,7 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
               .filter(F.xxhash64("_id").cast("double") / 2.0**64 + 0.5 < F.col("_share")))
     rows = map_text(sample, "_text", ["_id", "_lang"], [T.StructField("_bins", T.BinaryType())],
                     lambda part: [binary_runs((distributions(texts_of(part, "_text")) * 65535).astype(np.uint16).ravel(),
-                                              np.full(part.num_rows, BINS))])
+                                              np.full(part.num_rows, BINS))], SLICE_BYTES)
     order = Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")
     rows = rows.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_language).select("_lang", "_bins").collect()
     if not rows:
@@ -168,4 +169,4 @@ def add_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
         return [pa.array(names, pa.string()), pa.array(scores)]
 
     return map_text(docs, text_col, docs.columns if keep is None else keep,
-                    [T.StructField(into[0], T.StringType()), T.StructField(into[1], T.DoubleType())], step)
+                    [T.StructField(into[0], T.StringType()), T.StructField(into[1], T.DoubleType())], step, SLICE_BYTES)

@@ -34,8 +34,11 @@ DISGUISED = r"[a-z].*[0-9@$|+*._~!(€£-]|[0-9@$|+*._~!(€£-].*[a-z]|" + "|".
 DOUBLED = "|".join(c * 2 for c in "abcdefghijklmnopqrstuvwxyz")
 SPACED = re.compile(r"(?<!\S)\S(?:[ \n]\S){2,}(?!\S)")
 SPACED_RE2 = r"(^|\s)\S[ \n]\S[ \n]\S(\s|$)"
+# Signs that join words written without a space between them.
+JOINED = r"[\pL\pN@$*!][\t-\r\x{a0},;:/\\.…–—()\"&-]+[\pL\pN@$]"
+JOINTS = r"[\t-\r\x{a0},;:/\\.…–—()\"&-]+"
+SLICE_BYTES = 2 << 20  # of text at a time, so that a worker needs little memory
 MAX_LABELLED = 20_000  # labelled documents that the words are learned from
-MAX_FEATURES = 20_000
 # A word's toxicity is bad / (bad + CLEAN_WEIGHT * good + doubt). The doubt is what chance
 # may give one of e**LUCK words, and at least a share of all toxic documents.
 LUCK, DOUBT_SHARE = 11, 0.015
@@ -68,7 +71,7 @@ def corpus_trigrams(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     def run(batches):
         total = np.zeros(LETTERS**3, np.int64)
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, SLICE_BYTES):
                 total += trigram_counts(texts_of(part, text_col))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
@@ -136,34 +139,37 @@ class ToxicityModel:
     def __post_init__(self):
         self.rows = self.costs.tolist()
 
-    def read(self, texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray, pa.Array, list[tuple[int, str]]]:
-        """The texts' words, the restored form of each distinct one, which of these have a
-        second reading and what it is, and the words that were written as separate
-        letters, with the number of their text.
+    def restored(self, words: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
+        """The restored form of each word, which of them have a second reading and what it is.
 
         A letter said twice may be padding or spelling, so such words have both readings.
         """
-        flat = pc.replace_substring(texts, "\n", " ")
-        words = Words(flat)
-        plain = pc.replace_substring_regex(pc.utf8_trim(pc.utf8_lower(words.distinct), TRIM), r"[^\pL\pN]{2,}$", "")
+        plain = pc.replace_substring_regex(pc.utf8_trim(pc.utf8_lower(words), TRIM), r"[^\pL\pN]{2,}$", "")
         noisy = pc.match_substring_regex(plain, DISGUISED).to_numpy(zero_copy_only=False)
         twice = np.flatnonzero(pc.match_substring_regex(plain, DOUBLED).to_numpy(zero_copy_only=False) & ~noisy)
         second = pa.array([restore(w, self.rows) for w in plain.take(twice).to_pylist()], pa.string())
         if noisy.any():
             restored = pa.array([restore(w.rstrip("!"), self.rows) for w in plain.filter(pa.array(noisy)).to_pylist()], pa.string())
             plain = pc.replace_with_mask(plain, pa.array(noisy), restored)
-        spaced = []
+        return plain, twice, second
+
+    def read(self, texts: pa.Array) -> tuple[Words, list[tuple[int, str]]]:
+        """The texts' words, and those that were written as separate letters, restored, with
+        the number of their text."""
+        flat = pc.replace_substring(texts, "\n", " ")
+        words, spaced = Words(flat), []
         for i in np.flatnonzero(pc.match_substring_regex(flat, SPACED_RE2).to_numpy(zero_copy_only=False)):
             for run in SPACED.findall(flat[int(i)].as_py()):
                 read = restore(run.lower(), self.rows)
                 spaced += [(int(i), read[k:]) for k in range(max(1, len(read) - 3))]
-        return words, plain, twice, second, spaced
+        return words, spaced
 
     def word_sets(self, texts: pa.Array) -> pa.Array:
         """The distinct restored words of each text in byte order, with spaces between."""
         if not len(texts):
             return pa.array([], pa.string())
-        words, plain, twice, second, _ = self.read(texts)
+        words = Words(pc.replace_substring(texts, "\n", " "))
+        plain, twice, second = self.restored(words.distinct)
         readings = pa.concat_arrays([plain, second]).dictionary_encode()
         order = pc.sort_indices(readings.dictionary).to_numpy()
         rank = np.argsort(order)[readings.indices.to_numpy()]
@@ -175,7 +181,26 @@ class ToxicityModel:
         return pc.binary_join(pa.ListArray.from_arrays(ends, readings.dictionary.take(order[word])), " ")
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
-        """Toxicity of each word: the most that it or one of its beginnings has."""
+        """Toxicity of each word as written: the most that one of its readings has, or, of
+        words joined by signs, one of the parts."""
+        found = self.best_reading(words)
+        joined = np.flatnonzero(pc.match_substring_regex(words, JOINED).to_numpy(zero_copy_only=False))
+        if len(joined):
+            parts = pc.split_pattern_regex(words.take(joined), JOINTS)
+            single = parts.flatten().dictionary_encode()
+            owner = np.repeat(joined, pc.list_value_length(parts).to_numpy())
+            np.maximum.at(found, owner, self.best_reading(single.dictionary)[single.indices.to_numpy()])
+        return found
+
+    def best_reading(self, words: pa.Array) -> np.ndarray:
+        """Toxicity of each word taken as one, in its more toxic reading."""
+        plain, twice, second = self.restored(words)
+        found = self.toxicity_of(plain)
+        found[twice] = np.maximum(found[twice], self.toxicity_of(second))
+        return found
+
+    def toxicity_of(self, words: pa.Array) -> np.ndarray:
+        """Toxicity of each restored word: the most that it or one of its beginnings has."""
         found = np.append(self.values, 0.0)
         known = pa.array(self.features, pa.string())
         best = np.zeros(len(words))
@@ -188,12 +213,10 @@ class ToxicityModel:
         """Score of each text, 0 to 1: that of its most toxic word."""
         if not len(texts):
             return np.zeros(0)
-        words, plain, twice, second, spaced = self.read(texts)
-        found = self.word_scores(plain)
-        found[twice] = np.maximum(found[twice], self.word_scores(second))
-        out = np.maximum.reduceat(found[words.codes], words.offsets[:-1])
+        words, spaced = self.read(texts)
+        out = np.maximum.reduceat(self.word_scores(words.distinct)[words.codes], words.offsets[:-1])
         if spaced:
-            np.maximum.at(out, [i for i, _ in spaced], self.word_scores(pa.array([w for _, w in spaced])))
+            np.maximum.at(out, [i for i, _ in spaced], self.toxicity_of(pa.array([w for _, w in spaced])))
         return np.maximum(out, self.base)
 
 
@@ -227,11 +250,11 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known = (docs.select(docs[id_col].alias("_id"), docs[text_col].alias("_text"))
              .join(F.broadcast(chosen), "_id"))  # max_labelled small rows at most
     sets = map_text(known, "_text", ["_toxic"], [T.StructField("_words", T.StringType())],
-                    lambda part: [model.word_sets(texts_of(part, "_text"))]).distinct()
+                    lambda part: [model.word_sets(texts_of(part, "_text"))], SLICE_BYTES).distinct()
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "_words"):
+            for part in slices(batch, "_words", SLICE_BYTES):
                 toxic = part.column("_toxic").to_numpy(zero_copy_only=False).astype(bool)
                 names, bad, good = feature_counts(texts_of(part, "_words"), toxic)
                 yield pa.RecordBatch.from_arrays([names, pa.array(bad), pa.array(good)], names=["feature", "bad", "good"])
@@ -247,7 +270,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         F.col("most") <= WORD_SHARE * F.col("words"))
     rows = (counts.join(shared, "feature", "left").filter(F.col("feature").isNull() | whole | F.col("words").isNotNull())
             .filter("feature IS NULL OR (feature != '' AND bad > good AND bad > 2)")
-            .orderBy(F.col("feature").isNotNull(), F.desc("bad"), "feature").limit(MAX_FEATURES + 1).collect())
+            .orderBy(F.col("feature").isNotNull(), F.desc("bad"), "feature").collect())  # words of max_labelled texts
     if not rows or rows[0]["feature"] is not None or not rows[0]["bad"]:
         return model
     rate = rows[0]["bad"] / (rows[0]["bad"] + rows[0]["good"])
@@ -265,4 +288,4 @@ def add_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
     A column named ``into`` is replaced.
     """
     return map_text(docs, text_col, docs.columns if keep is None else keep, [T.StructField(into, T.DoubleType())],
-                    lambda part: [pa.array(model.score(texts_of(part, text_col)))])
+                    lambda part: [pa.array(model.score(texts_of(part, text_col)))], SLICE_BYTES)

@@ -74,6 +74,14 @@ def test_doubled_letters_and_short_words(spark):
     assert min(scores[:5]) >= 0.5 > scores[5]
 
 
+@pytest.mark.parametrize("joint", ["\t", "\u00a0", ",", "-", "/", ";", "...", ".", " - "])
+def test_joined_words_are_scored_one_by_one(joint):
+    costs = toxicity.costs_of(toxicity.trigram_counts(pa.array(["you nasty thing " * 50])))
+    model = toxicity.ToxicityModel(costs, ["nasty$"], np.array([0.9]))  # an invented insult
+    scores = model.score(pa.array([f"you{joint}nasty{joint}thing", f"you{joint}n4sty", f"my{joint}thing", "nastything"]))
+    assert scores.tolist() == [0.9, 0.9, 0, 0]
+
+
 def test_languages_of_held_out_documents(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(prose(rng, lang, 30)), lang, "x") for i, lang in enumerate(list(SYLLABLES) * 60)]
