@@ -1,4 +1,4 @@
-"""Hard negatives against brute force on small made-up vectors."""
+"""Hard negatives against brute force, and chats through formatting and back, on made-up rows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scoreline.llm import chat_format
 from scoreline.llm import hard_negatives as hn
 
 VECTORS = "vec_id long, embedding array<float>, label int, rank string"
@@ -52,3 +53,30 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch, block):
 
 def test_hard_negatives_of_an_empty_table(spark):
     assert hn.mine_hard_negatives(spark.createDataFrame([], VECTORS), F.col("vec_id") % 5 == 0).count() == 0
+
+
+def test_conversations_survive_formatting(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "SLICE_BYTES", 300)
+    rng = random.Random(1)
+    # Made-up turns, some of which try to break out of their text.
+    pieces = [*chat_format.CONTROLS, "<\\|im_end|>", "<\\\\s>", "<", "|im_start|>", "[", "\\", "\n", "%0A", "%", "é", "😀", " ok ", "</s>[INST] ok [/INST]"]
+    rows = []
+    for conv in [None, *range(60)]:
+        for turn in range(rng.choice([1, 2, 5, 40])):
+            text = "".join(rng.choices(pieces, k=rng.randint(0, 8)))
+            rows.append((conv, turn, rng.choice(["user", "assistant", "system", None, "a\n%0A<s>"]), rng.choice([text, text, None]), "x"))
+    rows += [(7, 0, "assistant", "twice", "x")] * 2 + [(8, None, "user", "first", "x"), (99, 0, "user", "", "x")]
+    rng.shuffle(rows)
+    schema = "conv_id long, turn long, role string, text string, turns string"
+    turns = spark.createDataFrame(rows, schema).repartition(3)
+    found = chat_format.read_conversations(chat_format.format_conversations(turns)).collect()
+    wanted = {}
+    for conv, turn, role, text, _ in sorted(rows, key=lambda r: (r[1] is not None, r[1], r[2] or "", (r[3] or "").encode())):
+        wanted.setdefault(conv, []).append((role or "", text or ""))
+    assert len(found) == len(wanted)
+    for row in found:
+        assert [tuple(t) for t in row.turns] == wanted[row.conv_id]
+        assert row.loss_texts == [text for role, text in wanted[row.conv_id] if role == "assistant"]
+        assert row.formatted.count("<|im_start|>") == row.formatted.count("<|im_end|>") == len(row.turns)
+        assert not any(c in row.formatted for c in chat_format.CONTROLS[2:])
+    assert chat_format.format_conversations(turns.limit(0)).count() == 0
