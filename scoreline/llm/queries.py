@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.llm import (bpe, fingerprints, impact_search, language_id, near_dedup, packing, token_archive, toxicity,
+from scoreline.llm import (bpe, collocations, impact_search, language_id, near_dedup, packing, token_archive, toxicity,
                            url_reputation, warc)
 from scoreline.session import new_run_dir
 from scoreline.sources.tables import table_path
@@ -82,21 +82,6 @@ def archived_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
-def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How alike every document is to an edit of itself, whose second half comes from the
-    next document, and to the next document, judged by fingerprints."""
-    rows = fingerprints.with_next_text(table(spark, tables_dir, "documents"))
-    n = F.char_length("text")
-    half = F.floor(n / 2).cast("int")
-    rows = rows.withColumn("n_chars", n.cast("long")).withColumn(
-        "edited", F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half)))
-    rows = fingerprints.add_fingerprints(rows, {"text": "own", "edited": "changed", "next_text": "following"})
-    rows = rows.select("doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"), "own", "changed", "following")
-    rows = fingerprints.add_likeness(rows, {"near_edited": ("own", "changed"), "near_next": ("own", "following")})
-    return rows.select("doc_id", "n_chars", "edited_sha256", F.hex("own").alias("fingerprint"),
-                       F.hex("changed").alias("edited_fingerprint"), "near_edited", "near_next")
-
-
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of every document, by its pairs of adjacent words."""
     found = near_dedup.near_duplicate_groups(table(spark, tables_dir, "documents"), size=2)
@@ -112,3 +97,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is blocked, by rule or by its host's reputation."""
     return url_reputation.judge_urls(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
