@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import argparse
 import json
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
+from scoreline.operators.rides import POINT_SCHEMA
 from scoreline.plans import jobs
 from scoreline.session import build_session
-from scoreline.sources.streams import read_corpus, read_messages
+from scoreline.sources.streams import EVENT_SCHEMA, KAFKA, read_corpus, read_landed, read_messages
 from scoreline.sources.tables import read_text_lines
 from scoreline.streaming import jobs as live
 
@@ -39,12 +41,48 @@ def _corpus(spark, args):
 
 
 def _source(spark, args):
-    if args.job == "tap" and args.topic and args.subscription:
-        raise ValueError("give the tap exactly one of topic or subscription")
+    """Messages of the subscription, else of the topic: names at a broker when its settings
+    are given, otherwise folders of landed messages."""
+    if args.job in ("tap", "ride-board") and args.topic and args.subscription:
+        raise ValueError("give exactly one of topic or subscription")
+    if args.kafka:
+        broker = replace(KAFKA, options={"kafka.bootstrap.servers": args.kafka, **dict(o.split("=", 1) for o in args.kafka_option)})
+        return broker.read(spark, args.topic, args.subscription)
     return read_messages(spark, topic=args.topic, subscription=args.subscription,
                          max_files_per_trigger=args.max_files_per_trigger)
 
 
+def _live(spark, args, trigger) -> list:
+    """Start the streams of a live command. Messages are read and parsed by one of them,
+    which keeps the rejects; the others follow the table it writes."""
+    source, out, checkpoint = _source(spark, args), args.output, args.checkpoint
+    if args.job == "tap":
+        return [live.raw_message_tap(source, out, checkpoint, trigger)]
+    if args.job == "user-scores":
+        return live.broker_user_scores(source, out, checkpoint, trigger)
+    if args.job == "ride-board":
+        landing = live.ingest_ride_messages(source, f"{out}/points", f"{out}/rejects", f"{checkpoint}/points", trigger)
+        table, schema = f"{out}/points", POINT_SCHEMA
+    else:
+        landing = live.ingest_game_messages(source, f"{out}/events", f"{out}/rejects", f"{checkpoint}/events", trigger)
+        table, schema = f"{out}/events", EVENT_SCHEMA
+    if trigger:  # what is there is landed before others look for it
+        landing.awaitTermination()
+    rows = read_landed(spark, table, schema, args.max_files_per_trigger)
+    at = lambda name: (f"{out}/{name}", f"{checkpoint}/{name}")
+    if args.job == "ride-board":
+        return [landing, live.live_ride_board(rows, *at("board"), trigger)]
+    if args.job == "leaderboard":
+        return [landing, live.user_leaderboard(rows, *at("user_scores"), trigger=trigger),
+                live.team_leaderboard(rows, *at("team_scores"), args.window_minutes, args.lateness_minutes, trigger=trigger,
+                                      key_buckets=args.key_buckets)]
+    if args.job == "game-stats":
+        return [landing, live.mean_session_length(rows, *at("sessions"), args.session_gap, args.session_window_minutes, trigger=trigger),
+                live.team_scores_without_spammers_closing(rows, *at("team_scores"), args.window_minutes, trigger=trigger,
+                                                          key_buckets=args.key_buckets)]
+    return [landing]
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="scoreline")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -67,9 +105,10 @@ def main(argv=None) -> None:
 
     def stream(name):
         p = sub.add_parser(name)
-        src = p.add_mutually_exclusive_group(required=True)
-        src.add_argument("--topic")
-        src.add_argument("--subscription")
+        p.add_argument("--topic")
+        p.add_argument("--subscription", help="preferred when both are named")
+        p.add_argument("--kafka", metavar="SERVERS", help="read from this Kafka cluster instead of landed files")
+        p.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="connection setting")
         p.add_argument("--output", required=True)
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--max-files-per-trigger", type=int, default=None)
@@ -85,6 +124,8 @@ def main(argv=None) -> None:
     p.add_argument("--window-minutes", type=int, default=60)
     p.add_argument("--session-gap", type=float, default=5)
     p.add_argument("--session-window-minutes", type=int, default=30)
+    stream("user-scores")
+    stream("ride-board")
     stream("tap")
     stream("ingest-stream")
     p = sub.add_parser("word-count-stream")
@@ -111,32 +152,7 @@ def main(argv=None) -> None:
         if args.job == "word-count-stream":
             queries = [live.word_count_updates(read_corpus(spark, args.input), args.output, args.checkpoint, trigger)]
         else:
-            source = _source(spark, args)
-            queries = []
-            if args.job in ("leaderboard", "game-stats"):
-                queries.append(live.keep_rejects(source, f"{args.output}/rejects", f"{args.checkpoint}/rejects",
-                                                 trigger))
-            if args.job == "leaderboard":
-                queries += [
-                    live.team_leaderboard(source, f"{args.output}/team_scores", f"{args.checkpoint}/team_scores",
-                                          args.window_minutes, args.lateness_minutes, trigger=trigger,
-                                          key_buckets=args.key_buckets),
-                    live.user_leaderboard(source, f"{args.output}/user_scores", f"{args.checkpoint}/user_scores",
-                                          trigger=trigger),
-                ]
-            elif args.job == "game-stats":
-                queries += [
-                    live.team_scores_without_spammers_closing(
-                        source, f"{args.output}/team_scores", f"{args.checkpoint}/team_scores",
-                        args.window_minutes, trigger=trigger, key_buckets=args.key_buckets),
-                    live.mean_session_length(source, f"{args.output}/sessions", f"{args.checkpoint}/sessions",
-                                             args.session_gap, args.session_window_minutes, trigger=trigger),
-                ]
-            elif args.job == "tap":
-                queries = [live.raw_message_tap(source, args.output, args.checkpoint, trigger)]
-            else:
-                queries = [live.ingest_game_messages(source, f"{args.output}/events", f"{args.output}/quarantine",
-                                                     args.checkpoint, trigger)]
+            queries = _live(spark, args, trigger)
         for query in queries:
             query.awaitTermination()
 

@@ -8,13 +8,22 @@ folders only; a run that was stopped half-way is repeated into another folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
 
 def require_new(spark: SparkSession, path: str) -> None:
     """Raise an error unless ``path`` is absent or an empty folder, so that no job
     deletes, replaces or mixes with what is there."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = hadoop_path(spark, path)
     if fs.exists(hpath) and len(fs.listStatus(hpath)):
         raise FileExistsError(f"{path} is not empty; choose a new output folder")
 
@@ -53,3 +62,27 @@ def write_text(lines: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
+
+
+def day_folder(day) -> str:
+    """Folder of the rows of a ``publish_date``."""
+    return f"publish_date={day if day is not None else '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def land_by_day(df: DataFrame, path: str, batch_id: int) -> None:
+    """Add a micro-batch with a ``publish_time`` to a table kept by day of publishing, as
+    ``<path>/publish_date=<day>/batch_id=<n>``.
+
+    Each folder appears at once with all its files and never changes again: a repeated
+    batch leaves what it finds. So other streams may follow the table.
+    """
+    spark = df.sparkSession
+    fs, staging = hadoop_path(spark, f"{path}/_landing/{uuid.uuid4().hex}")
+    df.withColumn("publish_date", F.to_date("publish_time")).write.partitionBy("publish_date").parquet(str(staging))
+    for status in fs.listStatus(staging):
+        if status.isDirectory():
+            _, target = hadoop_path(spark, f"{path}/{status.getPath().getName()}/batch_id={int(batch_id)}")
+            if not fs.exists(target):
+                fs.mkdirs(target.getParent())
+                if not fs.rename(status.getPath(), target):
+                    raise OSError(f"could not move {status.getPath()} to {target}")

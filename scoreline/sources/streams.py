@@ -9,6 +9,8 @@ size of each micro-batch, which bounds per-key state work for hot keys.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +69,47 @@ def stream_parquet(
     return reader.option("pathGlobFilter", name).parquet(folder or ".")
 
 
+def read_landed(spark: SparkSession, path: str, schema: T.StructType | str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over a table that an ingest job writes to ``path``; it holds each message once."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    return reader.parquet(path)
+
+
+@dataclass(frozen=True)
+class Broker:
+    """How to reach a message broker through a streaming source of Spark.
+
+    ``options`` hold the connection settings. ``topic`` and ``subscription`` are the options
+    that name what to read, with ``{name}`` for its name. ``columns`` give the SQL expression
+    of ``message_id``, ``publish_time`` and ``data`` over the source's record fields.
+    ``schema`` is for sources that don't know their fields.
+    """
+
+    source: str
+    topic: dict[str, str]
+    subscription: dict[str, str]
+    columns: dict[str, str]
+    options: dict[str, str] = field(default_factory=dict)
+    schema: str | None = None
+
+    def read(self, spark: SparkSession, topic: str | None, subscription: str | None) -> DataFrame:
+        """The messages of the subscription or, where none is named, of the topic."""
+        if not (topic or subscription):
+            raise ValueError("give a topic or a subscription")
+        chosen = self.subscription if subscription else self.topic
+        reader = spark.readStream.format(self.source).options(**self.options)
+        reader = reader.options(**{key: value.format(name=subscription or topic) for key, value in chosen.items()})
+        return as_messages((reader.schema(self.schema) if self.schema else reader).load(), self.columns)
+
+
+# Kafka keeps no subscriptions: one is read from the oldest record, a topic from now on. A
+# record's place is its identity, so copies that a producer sends twice are messages of their own.
+KAFKA = Broker("kafka", {"subscribe": "{name}", "startingOffsets": "latest"}, {"subscribe": "{name}", "startingOffsets": "earliest"},
+               {"message_id": "shiftleft(CAST(partition AS BIGINT), 44) + offset", "publish_time": "timestamp", "data": "value"})
+
+
 def read_messages(
     spark: SparkSession,
     topic: str | None = None,
@@ -80,15 +123,6 @@ def read_messages(
     return stream_parquet(spark, subscription or topic, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
-def read_broker(spark: SparkSession, source_format: str, options: dict[str, str], columns: dict[str, str]) -> DataFrame:
-    """Message stream straight from a broker that Spark has a source for.
-
-    ``columns`` gives the SQL expression of ``message_id``, ``publish_time`` and ``data``
-    over the source's own columns.
-    """
-    return as_messages(spark.readStream.format(source_format).options(**options).load(), columns)
-
-
 def as_messages(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """``rows`` of any source as messages, by an SQL expression for each column."""
     return rows.select(*[F.expr(columns[f.name]).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA])

@@ -1,13 +1,14 @@
 """Streaming jobs. Each builder takes a message (or text) stream and output and
 checkpoint locations, starts one streaming query, and returns it.
 
-The game-message jobs deduplicate redelivered messages (state keyed by message
-id and publish time, evicted by the publish-time watermark) and decode and parse
-in the stream; the raw tap lands every delivery unchanged, and the word-count job
-reads text lines. Results go through ``foreachBatch`` into ``<out>/batch_id=<n>/``
-so that a retried micro-batch overwrites its own output (the tap uses the file
-sink's commit log). Restarting from the same checkpoint resumes without loss or
-repeats.
+Redelivered messages count once. Jobs over windows forget message ids once the
+publish-time watermark has passed them, because what comes later is too late for them
+anyway. Jobs without a lateness rule forget none: the ingest job looks ids up in what
+it has written for the same days, others keep them in their state, unless they follow
+the table of the ingest job, which holds each event once. Results go through
+``foreachBatch`` into ``<out>/batch_id=<n>/`` so that a retried micro-batch overwrites
+its own output (the tap uses the file sink's commit log). Restarting from the same
+checkpoint resumes without loss or repeats.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from scoreline.functions.windows import MICROS_PER_MINUTE, window_id
-from scoreline.operators import spam
+from scoreline.operators import rides, spam
 from scoreline.operators.events import classify_messages
 from scoreline.operators.reports import (
     double_text,
@@ -30,8 +31,8 @@ from scoreline.operators.reports import (
 )
 from scoreline.operators.text import word_counts
 from scoreline.session import ship_package, use_utc
-from scoreline.sinks.files import write_batch
-from scoreline.sources.streams import EVENT_SCHEMA
+from scoreline.sinks.files import day_folder, hadoop_path, land_by_day, write_batch
+from scoreline.sources.streams import EVENT_SCHEMA, read_landed
 from scoreline.streaming import stateful as st
 
 DEFAULT_DISORDER_MINUTES = 2
@@ -80,46 +81,43 @@ def _start(df: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint
     return writer.foreachBatch(on_batch).start()
 
 
-def parsed_messages(source: DataFrame, disorder_minutes: int = DEFAULT_DISORDER_MINUTES) -> DataFrame:
+def parsed_messages(source: DataFrame, disorder_minutes: int | None = DEFAULT_DISORDER_MINUTES) -> DataFrame:
     """Distinct messages of the stream, decoded and parsed, with ``valid``,
     ``pub_us`` (publish time in µs) and ``event_ms``.
 
-    The watermark trails the largest publish time by the allowed disorder. A stream
-    over the table that ``land_events`` writes is taken as it is: its events are
-    distinct and typed already.
+    The watermark trails the largest publish time by the allowed disorder. With None
+    there is no watermark: no message is too late, and the state keeps every id. A stream
+    over the table of the ingest job is taken as it is: its events are distinct already.
     """
     # Workers must import this package before any per-key function is defined.
     ship_package(source.sparkSession)
     use_utc(source.sparkSession)
+    if disorder_minutes is not None:
+        source = source.withWatermark("publish_time", f"{int(disorder_minutes)} minutes")
     if "event_time" in source.columns:
-        return (
-            source.withWatermark("publish_time", f"{int(disorder_minutes)} minutes")
-            .withColumn("valid", F.lit(True))
-            .withColumn("pub_us", F.unix_micros("publish_time"))
-            .withColumn("event_ms", F.unix_millis("event_time"))
-        )
-    deduped = source.withWatermark("publish_time", f"{int(disorder_minutes)} minutes").dropDuplicates(
-        ["message_id", "publish_time"]
-    )
-    return (
-        classify_messages(deduped)
-        .observe(PARSE_METRIC, F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected"))
-        .withColumn("pub_us", F.unix_micros("publish_time"))
-        .withColumn("event_ms", F.unix_millis("event_time"))
-    )
+        parsed = source.withColumn("valid", F.lit(True))
+    else:
+        key = ["message_id"] if disorder_minutes is None else ["message_id", "publish_time"]
+        parsed = with_parse_metric(classify_messages(source.dropDuplicates(key)))
+    return parsed.withColumn("pub_us", F.unix_micros("publish_time")).withColumn("event_ms", F.unix_millis("event_time"))
 
 
-def keep_rejects(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                 disorder_minutes: int = DEFAULT_DISORDER_MINUTES) -> StreamingQuery:
-    """Quarantine of a message stream: each distinct invalid message once, as
-    ``message_id, publish_time, data, reason`` (``not_utf8`` or ``bad_line``).
-    Started beside a live job on the same source; the job's own query reports
-    per-batch counts in the observed metric ``parse``."""
-    rejects = parsed_messages(source, disorder_minutes).where(~F.col("valid")).select(
-        "message_id", "publish_time", "data",
-        F.when(F.col("line").isNull(), "not_utf8").otherwise("bad_line").alias("reason"),
-    )
-    return _start(rejects, lambda df, bid: write_batch(df, out, bid), checkpoint, trigger)
+def with_parse_metric(parsed: DataFrame) -> DataFrame:
+    """``parsed`` with the observed metric ``parse``: valid and rejected messages per batch."""
+    return parsed.observe(PARSE_METRIC, F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected"))
+
+
+def reject_reason() -> Column:
+    """Why a message is not an event."""
+    return F.when(F.col("line").isNull(), "not_utf8").otherwise("bad_line").alias("reason")
+
+
+def keep_rejects(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Quarantine of a message stream: each distinct invalid message once, however late, as
+    ``message_id, publish_time, data, reason`` (``not_utf8`` or ``bad_line``). For jobs that
+    read messages themselves; the ingest job keeps its own."""
+    rejects = parsed_messages(source, None).where(~F.col("valid")).select("message_id", "publish_time", "data", reject_reason())
+    return _start(rejects, lambda df, bid: write_batch(df, out, bid), checkpoint, trigger, settings=KEYED_STATE_SETTINGS)
 
 
 def _window_ms(minutes: int):
@@ -154,41 +152,70 @@ def raw_message_tap(source: DataFrame, out: str, checkpoint: str, trigger: dict
     return writer.start(out)
 
 
-def land_events(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Read, deduplicate and parse the messages once for several jobs: a Parquet table
-    of typed events (``EVENT_SCHEMA``), over which each of them runs its own stream.
-    The file sink's commit log makes each event land, and be read, exactly once."""
-    events = parsed_messages(source).where("valid").select(*EVENT_SCHEMA.names)
-    writer = events.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start(out)
+def land_messages(parsed: DataFrame, columns: list[str], good_out: str, quarantine_out: str, checkpoint: str,
+                  trigger: dict | None = None, settings: dict[str, str] | None = None) -> StreamingQuery:
+    """Write each message of a stream once, however late or often it is delivered: the
+    ``columns`` of ``valid`` ones to ``good_out``, the others as ``message_id, publish_time,
+    data, reason`` to ``quarantine_out``. Other jobs may follow both with ``read_landed``.
+
+    Both tables are kept by day of publishing. A copy has the publish time of its original,
+    so a micro-batch is compared with the ids of its own days only, and nothing has to be
+    remembered. The query's observed metric ``parse`` reports ``valid`` and ``rejected``
+    deliveries per batch.
+    """
+    spark = parsed.sparkSession
+    for path in (good_out, quarantine_out):
+        fs, hpath = hadoop_path(spark, path)
+        fs.mkdirs(hpath)  # so that others can follow before the first batch
+    bad = ["message_id", "publish_time", "data", "reason"]
+    parsed = with_parse_metric(parsed).withColumn("data", F.when(~F.col("valid"), F.col("data")))
+
+    def written(session, days: list, batch_id: int) -> DataFrame:
+        """Ids that earlier batches wrote for these days."""
+        ids = session.createDataFrame([], "message_id long")
+        for path in (good_out, quarantine_out):
+            folders = [f"{path}/{day_folder(day)}" for day in days]
+            folders = [f for f in folders if (at := hadoop_path(session, f))[0].exists(at[1])]
+            if folders:
+                known = session.read.schema("message_id long, batch_id int").option("basePath", path).parquet(*folders)
+                ids = ids.unionByName(known.where(F.col("batch_id") != batch_id).select("message_id"))
+        return ids
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*dict.fromkeys([*columns, *bad]), "valid").dropDuplicates(["message_id"]).persist()
+        days = [row[0] for row in batch.select(F.to_date("publish_time")).distinct().collect()]
+        fresh = batch.join(written(batch.sparkSession, days, batch_id), "message_id", "left_anti")
+        land_by_day(fresh.where("valid").select(*columns), good_out, batch_id)
+        land_by_day(fresh.where(~F.col("valid")).select(*bad), quarantine_out, batch_id)
+        batch.unpersist()
+
+    return _start(parsed, on_batch, checkpoint, trigger, settings=settings)
 
 
 def ingest_game_messages(source: DataFrame, events_out: str, quarantine_out: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Typed events and quarantined messages, each message id written once.
+    """Typed events (``message_id, publish_time, user, team, score, event_time``) and
+    quarantined messages, as ``land_messages`` writes them. Jobs that follow the events
+    read and parse no message again."""
+    use_utc(source.sparkSession)
+    parsed = classify_messages(source).withColumn("reason", reject_reason())
+    return land_messages(parsed, EVENT_SCHEMA.names, events_out, quarantine_out, checkpoint, trigger)
 
-    Events: ``message_id, publish_time, user, team, score, event_time``.
-    Quarantine: ``message_id, publish_time, data, reason``. The query's observed
-    metric ``parse`` reports per-batch ``valid`` and ``rejected`` counts.
-    """
-    parsed = parsed_messages(source)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(
-            batch.where("valid").select("message_id", "publish_time", "user", "team", "score", "event_time"),
-            events_out, batch_id,
-        )
-        write_batch(
-            batch.where(~F.col("valid")).select(
-                "message_id", "publish_time", "data",
-                F.when(F.col("line").isNull(), "not_utf8").otherwise("bad_line").alias("reason"),
-            ),
-            quarantine_out, batch_id,
-        )
-        batch.unpersist()
+def ingest_ride_messages(source: DataFrame, points_out: str, quarantine_out: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Typed ride points and quarantined messages, as ``land_messages`` writes them."""
+    use_utc(source.sparkSession)
+    parsed = rides.classify_rides(source).withColumn("reason", F.lit("not_a_ride_point"))
+    return land_messages(parsed, rides.POINT_COLUMNS, points_out, quarantine_out, checkpoint, trigger, rides.RIDE_SETTINGS)
 
-    return _start(parsed, on_batch, checkpoint, trigger)
+
+def live_ride_board(points: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The latest state of every ride, over a stream of ride points (``read_landed``); each
+    micro-batch writes the rides that changed. State is one row per ride."""
+    use_utc(points.sparkSession)
+    return _start(rides.latest_rides(points), lambda df, bid: write_batch(df, out, bid), checkpoint, trigger, "update",
+                  settings=KEYED_STATE_SETTINGS)
 
 
 # ---- running totals in update mode ----------------------------------------------
@@ -198,9 +225,20 @@ def user_totals_updates(source: DataFrame, out: str, checkpoint: str, trigger: d
     """All-time user totals; each micro-batch writes the users whose total changed,
     with their cumulative total (``user, total_score``)."""
     totals = (
-        parsed_messages(source).where("valid").groupBy("user").agg(F.sum("score").alias("total_score"))
+        parsed_messages(source, None).where("valid").groupBy("user").agg(F.sum("score").alias("total_score"))
     )
-    return _start(totals, lambda df, bid: write_batch(df, out, bid), checkpoint, trigger, "update")
+    return _start(totals, lambda df, bid: write_batch(df, out, bid), checkpoint, trigger, "update",
+                  settings=KEYED_STATE_SETTINGS)
+
+
+def broker_user_scores(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """All-time user totals of a broker's messages (``Broker.read``), kept up to date under
+    ``<out>/user_scores``, with the events and rejected messages beside them."""
+    landing = ingest_game_messages(source, f"{out}/events", f"{out}/rejects", f"{checkpoint}/events", trigger)
+    if trigger:  # what is there is landed before the totals look for it
+        landing.awaitTermination()
+    events = read_landed(source.sparkSession, f"{out}/events", EVENT_SCHEMA)
+    return [landing, user_totals_updates(events, f"{out}/user_scores", f"{checkpoint}/user_scores", trigger)]
 
 
 def word_count_updates(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -328,7 +366,7 @@ def team_leaderboard(source: DataFrame, out: str, checkpoint: str, window_minute
 
 def user_leaderboard_rows(source: DataFrame, every: int = 10) -> DataFrame:
     """Streaming ``user, event_count, total_score`` at every ``every``-th event of a user."""
-    events = parsed_messages(source).where("valid").select("user", "score", "pub_us", "message_id")
+    events = parsed_messages(source, None).where("valid").select("user", "score", "pub_us", "message_id")
     return events.groupBy("user").applyInPandasWithState(
         st.every_nth_total(every), st.EVERY_NTH_OUTPUT, st.EVERY_NTH_STATE, "append",
         GroupStateTimeout.NoTimeout,
@@ -347,7 +385,7 @@ def user_leaderboard(source: DataFrame, out: str, checkpoint: str, every: int =
         write_batch(user_report_lines(batch).select("line"), f"{out}/lines", batch_id, "text")
         batch.unpersist()
 
-    return _start(rows, on_batch, checkpoint, trigger)
+    return _start(rows, on_batch, checkpoint, trigger, settings=KEYED_STATE_SETTINGS)
 
 
 # ---- sessions ------------------------------------------------------------------------

@@ -15,12 +15,15 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreline.operators import rides
 from scoreline.session import new_run_dir, use_utc
-from scoreline.sources.streams import CORPUS_SCHEMA, EVENT_SCHEMA, MESSAGE_SCHEMA, stream_parquet
+from scoreline.sources.streams import CORPUS_SCHEMA, EVENT_SCHEMA, MESSAGE_SCHEMA, read_landed, stream_parquet
 from scoreline.sources.tables import table_path
 from scoreline.streaming import jobs
 
 AVAILABLE_NOW = {"availableNow": True}
+RIDE_BOARD = ("ride_id string, points long, first_seen timestamp, last_seen timestamp, latitude double, longitude double, "
+              "meter_reading double, ride_status string, passenger_count long")
 # A replay closes every window of the table in one run, so a few key buckets per
 # window already give one task per core.
 REPLAY_KEY_BUCKETS = 4
@@ -114,10 +117,22 @@ def game_message_ingest_stream(spark, tables_dir, max_files_per_trigger: int | N
     run = replay(spark, tables_dir, "game_messages", "ingest", max_files_per_trigger=max_files_per_trigger,
                  start=lambda src, run: jobs.ingest_game_messages(
                      src, f"{run}/events", f"{run}/quarantine", f"{run}/checkpoint", AVAILABLE_NOW))
-    return read_batches(
-        spark, f"{run}/events",
-        "message_id long, publish_time timestamp, user string, team string, score long, event_time timestamp",
-    ).drop("batch_id")
+    return spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{run}/events")
+
+
+def live_ride_board(spark, tables_dir, max_files_per_trigger: int | None = None):
+    """The latest position, status and fare of every ride on the ride topic."""
+
+    def start(messages, run):
+        jobs.ingest_ride_messages(messages, f"{run}/points", f"{run}/quarantine", f"{run}/checkpoints/points",
+                                  AVAILABLE_NOW).awaitTermination()
+        points = read_landed(spark, f"{run}/points", rides.POINT_SCHEMA)
+        return jobs.live_ride_board(points, f"{run}/board", f"{run}/checkpoints/board", AVAILABLE_NOW)
+
+    run = replay(spark, tables_dir, "ride_messages", "ride-board", max_files_per_trigger=max_files_per_trigger, start=start)
+    changes = read_batches(spark, f"{run}/board", RIDE_BOARD)
+    columns = [c for c in changes.columns if c not in ("ride_id", "batch_id")]
+    return changes.groupBy("ride_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("now")).select("ride_id", "now.*")
 
 
 def user_totals_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
@@ -211,9 +226,9 @@ def routed_stream_export(spark, tables_dir, max_files_per_trigger: int | None =
     sessions, each written as text lines to its own destination; returns ``destination, line``."""
 
     def start(messages, run):
-        landed = jobs.land_events(messages, f"{run}/events", f"{run}/checkpoints/events", AVAILABLE_NOW)
+        landed = jobs.ingest_game_messages(messages, f"{run}/events", f"{run}/quarantine", f"{run}/checkpoints/events", AVAILABLE_NOW)
         landed.awaitTermination()
-        src = stream_parquet(spark, f"{run}/events", EVENT_SCHEMA)
+        src = read_landed(spark, f"{run}/events", EVENT_SCHEMA)
         return [
             jobs.team_leaderboard(src, f"{run}/team_scores", f"{run}/checkpoints/team_scores", 60, 0, 2,
                                   AVAILABLE_NOW, REPLAY_KEY_BUCKETS),
