@@ -100,6 +100,8 @@ def main(argv=None) -> None:
     p.add_argument("--start-min", default="1970-01-01-00-00")
     p.add_argument("--stop-min", default="2100-01-01-00-00")
     p.add_argument("--window-minutes", type=int, default=60)
+    p = batch("team-scores-load")
+    p.add_argument("--load", required=True, help="name of the load, such as its day; each is added once")
     batch("word-count")
     batch("ingest")
 
@@ -144,6 +146,8 @@ def main(argv=None) -> None:
         result = jobs.hourly_team_score_report(_lines(spark, args), args.output, args.start_min, args.stop_min,
                                                args.window_minutes)
         print(json.dumps(result.metrics))
+    elif args.job == "team-scores-load":
+        print(json.dumps(jobs.add_team_scores(_lines(spark, args), args.load, args.output)))
     elif args.job == "word-count":
         jobs.word_count_report(_corpus(spark, args), args.output)
     elif args.job == "ingest":

@@ -132,6 +132,19 @@ def team_totals_hourly(spark, tables_dir):
     return scores.team_window_totals(_line_events(spark, tables_dir), 60)
 
 
+def team_scores_by_daily_load(spark, tables_dir):
+    """The lasting table of hourly team totals after the loads of all days, added one by one."""
+    run = new_run_dir(spark, "daily-loads")
+    lines = _lines(spark, tables_dir).withColumn("load", jobs.load_of(F.col("file_name")))
+    lines.repartition("load", F.pmod("line_id", F.lit(8))).write.partitionBy("load").parquet(f"{run}/arrived")
+    schema = "line_id long, file_name string, line string, load string"
+    arrived = spark.read.schema(schema).parquet(f"{run}/arrived")
+    for row in arrived.select(F.coalesce("load", F.lit("")).alias("load")).distinct().sort("load").collect():  # one a day
+        mine = F.col("load") == row.load if row.load else F.col("load").isNull()  # '' makes a null folder
+        jobs.add_team_scores(arrived.where(mine), row.load, f"{run}/table")
+    return jobs.read_team_scores(spark, f"{run}/table")
+
+
 def team_totals_daily(spark, tables_dir):
     """Total score of each team per UTC day."""
     return scores.team_window_totals(_line_events(spark, tables_dir), 1440)

@@ -8,16 +8,17 @@ observed while writing. Output folders must be new or empty.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.functions.windows import window_id
 from scoreline.operators import events as ev
 from scoreline.operators import reports, scores, text
 from scoreline.session import new_run_dir, use_utc
-from scoreline.sinks.files import require_new, write_table, write_text
+from scoreline.sinks.files import hadoop_path, require_new, write_table, write_text
 
 
 @dataclass
@@ -148,3 +149,49 @@ def export_per_window(lines: DataFrame, output_dir: str) -> DataFrame:
     spark = lines.sparkSession
     back = spark.read.option("basePath", output_dir).text(output_dir, lineSep="\n")
     return back.select(F.col("window_id").cast("string").alias("window_id"), F.col("value").alias("line"))
+
+
+# ---- a lasting table of hourly team totals, fed load by load ---------------------------
+
+
+def load_of(file_name: Column) -> Column:
+    """The load that a log file arrived with: the first date (yyyy-mm-dd) in its name, or ''."""
+    return F.regexp_extract(file_name, "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+
+
+def add_team_scores(lines: DataFrame, load: str, table: str) -> dict:
+    """Add the log lines of one load to the team totals kept in the folder ``table``.
+
+    Only the load's own lines are read. Its hourly sums become a part of the table in a
+    single step at the end, so that a stopped run leaves the table as it was and can be
+    repeated; a load that is there already is left alone. Rejected lines are kept beside
+    it. Returns ``inputs``, ``valid`` and ``rejected`` line counts, empty for a known load.
+    """
+    spark = lines.sparkSession
+    use_utc(spark)
+    name = f"load-{load}"
+    fs, done = hadoop_path(spark, f"{table}/totals/{name}")
+    if fs.exists(done):
+        return {}
+    _, staging = hadoop_path(spark, f"{table}/_staging/{uuid.uuid4().hex}")
+    ingested = game_log_ingest(lines, f"{staging}/lines")
+    totals = scores.team_window_totals(ingested.rows, 60).withColumnRenamed("total_score", "score")
+    totals.withColumn("load", F.lit(load)).write.parquet(f"{staging}/totals")
+    read_ingested_rejects(spark, f"{staging}/lines").withColumn("load", F.lit(load)).write.parquet(f"{staging}/rejects")
+    for kind in ("rejects", "totals"):  # the totals last: they say that the load is complete
+        _, target = hadoop_path(spark, f"{table}/{kind}/{name}")
+        fs.mkdirs(target.getParent())
+        if not fs.exists(target) and not fs.rename(hadoop_path(spark, f"{staging}/{kind}")[1], target):
+            raise OSError(f"could not move the load to {target}")
+    fs.delete(staging, True)  # made in this run
+    return ingested.metrics
+
+
+def read_team_scores(spark: SparkSession, table: str) -> DataFrame:
+    """The totals after all loads so far: ``team, window_start, first_score, total_score, loads,
+    last_load``. ``first_score`` is what the first load with an event for a row gave."""
+    parts = spark.read.schema("team string, window_start timestamp, score long, load string").option(
+        "recursiveFileLookup", "true").parquet(f"{table}/totals")
+    return parts.groupBy("team", "window_start").agg(
+        F.min_by("score", "load").alias("first_score"), F.sum("score").alias("total_score"),
+        F.count("*").alias("loads"), F.max("load").alias("last_load"))

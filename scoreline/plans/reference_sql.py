@@ -287,3 +287,11 @@ SESSION_REPORT_LINES_SQL = (
     + MEAN_SESSION_LENGTH_SQL
     + "\n)"
 )
+
+TEAM_SCORES_BY_DAILY_LOAD_SQL = f"""WITH {PARSED_LINES_CTE},
+sums AS (
+  SELECT team, {_window('event_time', 60)} AS window_start, regexp_extract(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS load, sum(score) AS score
+  FROM lines GROUP BY ALL
+)
+SELECT team, window_start, arg_min(score, load)::BIGINT AS first_score, sum(score)::BIGINT AS total_score, count(*) AS loads, max(load) AS last_load
+FROM sums GROUP BY team, window_start"""
