@@ -18,16 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreline.llm.textbatch import binary_runs, slices, text_bytes, texts_of
+from scoreline.llm.textbatch import slices, text_bytes, texts_of
 from scoreline.session import new_run_dir, ship_package
 
 WORDS = 5  # of the longest phrase
-DEPTH = WORDS + 1  # labels of a path; after the end of a piece they are ""
+DEPTH = WORDS + 1  # labels of a path; after its end they are ""
 SLICE_BYTES = 4 << 20  # text that a shard's automaton covers
 RANGE_BYTES = 8 << 20  # text whose paths are united in one task, roughly
 SAMPLES = 32  # paths looked at for each bound between ranges
 GAPS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
-FRAGMENT = "range int, names binary, sizes binary, shared binary, labels binary, weights binary"
+FRAGMENT = "range int, size int, data binary"
 
 
 def byte_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -40,18 +40,16 @@ def byte_tables() -> tuple[np.ndarray, np.ndarray]:
 
 def sorted_codes(*strings: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct strings in byte order, "" first, and the place of each string there."""
-    single = [s.dictionary_encode() for s in strings]
-    merged = pa.concat_arrays([pa.array([""]), *(s.dictionary for s in single)]).dictionary_encode()
+    merged = pa.concat_arrays([pa.array([""]), *strings]).dictionary_encode()
     order = pc.sort_indices(merged.dictionary).to_numpy()
     rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(len(order), dtype=np.int32)
-    places = np.split(rank[merged.indices.to_numpy()][1:], np.cumsum([len(s.dictionary) for s in single])[:-1])
-    return merged.dictionary.take(pa.array(order)), [p[s.indices.to_numpy()] for p, s in zip(places, single)]
+    places = rank[merged.indices.to_numpy()][1:]
+    return merged.dictionary.take(pa.array(order)), np.split(places, np.cumsum([len(s) for s in strings])[:-1])
 
 
-def text_paths(texts: pa.Array, langs: pa.Array, more: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The labels in use (with ``more``), the path from each word of the texts as places
-    among them, and the places of ``more``."""
+def text_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """All words in order, the text of each, and a number that changes between pieces."""
     lower, kinds = byte_tables()
     raw, ends = text_bytes(texts)
     kind = kinds[raw]
@@ -61,15 +59,23 @@ def text_paths(texts: pa.Array, langs: pa.Array, more: pa.Array) -> tuple[pa.Arr
     first = ends[:-1][ends[:-1] < len(raw)]
     begins[first] = inside[first]  # words don't go on in the next text
     at = np.flatnonzero(begins)
-    offsets = np.append(np.cumsum(inside)[at] - 1, inside.sum()).astype(np.int32)
+    offsets = np.append(np.cumsum(inside, dtype=np.int32)[at] - 1, inside.sum()).astype(np.int32)
     words = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(lower[raw[inside]])])
     text = np.searchsorted(ends[1:], at, side="right")
-    piece = np.cumsum(kind == 2)[at] + text
-    labels, (word, lang, others) = sorted_codes(words, langs, more)
-    paths = np.zeros((len(at), DEPTH), np.int32)
+    return words.dictionary_encode(), text, np.cumsum(kind == 2, dtype=np.int32)[at] + text
+
+
+def text_paths(texts: pa.Array, langs: pa.Array, more: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The labels in use (with ``more``), the path from each word of the texts as places
+    among them, and the places of ``more``."""
+    words, text, piece = text_words(texts)
+    names = langs.dictionary_encode()
+    labels, (word, lang, others) = sorted_codes(words.dictionary, names.dictionary, more)
+    word, lang = word[words.indices.to_numpy()], lang[names.indices.to_numpy()]
+    paths = np.zeros((len(word), DEPTH), np.int32)
     paths[:, 0] = lang[text]
-    for k in range(min(WORDS, len(at))):
-        paths[: len(at) - k, k + 1] = np.where(piece[k:] == piece[: len(at) - k], word[k:], 0)
+    for k in range(min(WORDS, len(word))):
+        paths[: len(word) - k, k + 1] = np.where(piece[k:] == piece[: len(word) - k], word[k:], 0)
     return labels, paths, others
 
 
@@ -99,26 +105,34 @@ class CountAutomaton:
         first = np.flatnonzero(changes(paths)[:, -1])
         return cls(labels, paths[first], np.add.reduceat(weights, first) if len(first) else weights)
 
-    def to_columns(self) -> list[np.ndarray | pa.Array]:
-        """Depth first: for each path the number of labels it shares with the one before,
-        and the others."""
+    def to_bytes(self) -> bytes:
+        """Depth first: for each path the number of labels it shares with the one before, the
+        others, and its weight; the labels' texts before them."""
         used, paths = np.unique(self.paths, return_inverse=True)
         paths = paths.reshape(self.paths.shape)
         new = changes(paths)
         names, ends = text_bytes(self.labels.take(pa.array(used)))
         kind = np.uint16 if len(used) < 2**16 else np.uint32
-        return [names, np.diff(ends).astype(np.uint32), (DEPTH - new.sum(1)).astype(np.uint8), paths[new].astype(kind),
-                self.weights.astype(np.uint32)]
+        parts = [np.diff(ends).astype(np.uint32), names, (DEPTH - new.sum(1)).astype(np.uint8), self.weights.astype(np.uint32), paths[new].astype(kind)]
+        return np.array([len(used), len(names), len(paths)], np.int64).tobytes() + b"".join(part.tobytes() for part in parts)
 
     @classmethod
-    def from_columns(cls, names: bytes, sizes: bytes, shared: bytes, labels: bytes, weights: bytes) -> CountAutomaton:
-        ends = np.append(0, np.cumsum(np.frombuffer(sizes, np.uint32))).astype(np.int32)
-        symbols = pa.Array.from_buffers(pa.string(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(names)])
-        new = np.arange(DEPTH) >= np.frombuffer(shared, np.uint8)[:, None]
+    def from_bytes(cls, data: bytes) -> CountAutomaton:
+        (used, size, n), at = np.frombuffer(data, np.int64, 3).tolist(), 24
+
+        def read(kind: type, count: int) -> np.ndarray:
+            nonlocal at
+            at += count * np.dtype(kind).itemsize
+            return np.frombuffer(data, kind, count, at - count * np.dtype(kind).itemsize)
+
+        ends = np.append(0, np.cumsum(read(np.uint32, used))).astype(np.int32)
+        labels = pa.Array.from_buffers(pa.string(), used, [None, pa.py_buffer(ends), pa.py_buffer(read(np.uint8, size))])
+        new = np.arange(DEPTH) >= read(np.uint8, n)[:, None]
+        weights = read(np.uint32, n).astype(np.int64)
         paths = np.zeros(new.shape, np.int32)
-        paths[new] = np.frombuffer(labels, np.uint16 if len(symbols) < 2**16 else np.uint32)
-        row = np.maximum.accumulate(np.where(new, np.arange(len(new))[:, None], 0), axis=0)
-        return cls(symbols, np.take_along_axis(paths, row, axis=0), np.frombuffer(weights, np.uint32).astype(np.int64))
+        paths[new] = read(np.uint16 if used < 2**16 else np.uint32, int(new.sum()))
+        row = np.maximum.accumulate(np.where(new, np.arange(n, dtype=np.int32)[:, None], 0), axis=0)
+        return cls(labels, np.take_along_axis(paths, row, axis=0), weights)
 
     @classmethod
     def union(cls, parts: list[CountAutomaton]) -> CountAutomaton:
@@ -190,15 +204,16 @@ def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col:
                 for k, (start, stop) in enumerate(zip([0, *(at + 1)], [*at, len(order)])):
                     if start < stop:
                         own = paths[order[start:stop]]
-                        found.append((k, *CountAutomaton.build(labels, own, np.ones(len(own), np.int64)).to_columns()))
+                        data = CountAutomaton.build(labels, own, np.ones(len(own), np.int64)).to_bytes()
+                        found.append((k, len(data), pa.compress(data, "zstd", asbytes=True)))
                 if found:
-                    which, *columns = zip(*found)
-                    packed = [binary_runs(np.concatenate([c.view(np.uint8) for c in column]), np.array([c.nbytes for c in column])) for column in columns]
-                    yield pa.RecordBatch.from_arrays([pa.array(which, pa.int32()), *packed], names=["range", "names", "sizes", "shared", "labels", "weights"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int32(), pa.int32(), pa.binary()))],
+                                                     names=["range", "size", "data"])
 
     def unite(fragments: pa.Table) -> pa.Table:
-        columns = [fragments[c].to_pylist() for c in ("names", "sizes", "shared", "labels", "weights")]
-        return CountAutomaton.union([CountAutomaton.from_columns(*row) for row in zip(*columns)]).phrases(least)
+        parts = zip(fragments["data"], fragments["size"].to_pylist())
+        return CountAutomaton.union([CountAutomaton.from_bytes(pa.decompress(data.as_buffer(), size, "zstd", asbytes=True))
+                                     for data, size in parts]).phrases(least)
 
     counts = rows.mapInArrow(shard, FRAGMENT).groupBy("range").applyInArrow(unite, "lang string, words int, phrase string, n long")
     return counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("words") == 0))
