@@ -27,8 +27,11 @@ def sessionize(
     key: str = "user",
     ts: str = "event_time",
     bucket_minutes: int = 15,
+    collect: str | None = None,
 ) -> DataFrame:
-    """``key, session_start, session_end, duration_s, events`` for each session.
+    """``key, session_start, session_end, duration_s, events`` for each session and, with
+    ``collect``, the distinct values of that column among its events, in an array named
+    like it.
 
     ``bucket_minutes`` (at least the gap) sets the first pass's time buckets: a
     hot user's events are sorted in pieces of that length, and the second pass
@@ -40,7 +43,7 @@ def sessionize(
         raise ValueError("bucket_minutes must be at least the session gap")
 
     points = events.select(
-        F.col(key).alias("__key"), F.unix_micros(F.col(ts)).alias("__us")
+        F.col(key).alias("__key"), F.unix_micros(F.col(ts)).alias("__us"), *([F.col(collect).alias("__value")] if collect else [])
     ).withColumn("__bucket", F.floor(F.col("__us") / F.lit(bucket)))
 
     # Pass one: sessions inside each (user, bucket).
@@ -58,6 +61,7 @@ def sessionize(
             F.min("__us").alias("__first"),
             F.max("__us").alias("__last"),
             F.count("*").alias("__n"),
+            *([F.collect_set("__value").alias("__values")] if collect else []),
         )
     )
 
@@ -76,6 +80,7 @@ def sessionize(
             F.min("__first").alias("__first"),
             F.max("__last").alias("__last"),
             F.sum("__n").alias("events"),
+            *([F.array_distinct(F.flatten(F.collect_list("__values"))).alias("__values")] if collect else []),
         )
     )
     end_us = F.col("__last") + F.lit(gap)
@@ -85,6 +90,7 @@ def sessionize(
         F.timestamp_micros(end_us).alias("session_end"),
         F.expr(f"(__last + {gap} - __first) div 1000000").alias("duration_s"),
         F.col("events").cast("bigint").alias("events"),
+        *([F.col("__values").alias(collect)] if collect else []),
     )
 
 
@@ -102,3 +108,11 @@ def mean_session_length(sessions: DataFrame, minutes: int = 30) -> DataFrame:
         .groupBy("window_start")
         .agg(F.count("*").alias("sessions"), F.avg("duration_s").alias("mean_duration"))
     )
+
+
+def session_length_by_team(events: DataFrame, gap_minutes: float = 5, minutes: int = 60) -> DataFrame:
+    """``window_start, team, sessions, mean_duration`` per window of session end. A session
+    counts once for each team that its events name."""
+    sessions = session_window_of_end(sessionize(events, gap_minutes, collect="team"), minutes)
+    return sessions.select("window_start", F.explode("team").alias("team"), "duration_s").groupBy("window_start", "team").agg(
+        F.count("*").alias("sessions"), F.avg("duration_s").alias("mean_duration"))

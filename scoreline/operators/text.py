@@ -27,3 +27,19 @@ def word_counts(lines: DataFrame, text_col: str = "text") -> DataFrame:
         .groupBy(F.lower("token").alias("word"))
         .agg(F.count("*").alias("count"))
     )
+
+
+def word_weights(counts: DataFrame, files: int) -> DataFrame:
+    """``file_name, word, count, files, weight`` from ``file_name, word, count`` of ``files``
+    files: the word's share of its file's words times the logarithm of ``files`` by the
+    number of files that hold it. Reads ``counts`` three times."""
+    length = counts.groupBy("file_name").agg(F.sum("count").alias("tokens"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    weight = F.col("count") / F.col("tokens") * F.ln(F.lit(files) / F.col("files"))
+    return counts.join(length, "file_name").join(spread, "word").select("file_name", "word", "count", "files", weight.alias("weight"))
+
+
+def word_counts_per_file(lines: DataFrame) -> DataFrame:
+    """``file_name, word, count``: occurrences of each lower-cased token in each file."""
+    return lines.select("file_name", F.explode(word_tokens(F.col("text"))).alias("token")).groupBy(
+        "file_name", F.lower("token").alias("word")).agg(F.count("*").alias("count"))

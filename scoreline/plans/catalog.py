@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scoreline.operators import events as ev
 from scoreline.operators import leaderboard as lb
-from scoreline.operators import reports, scores, sessions, sketches, spam, text
+from scoreline.operators import players, reports, scores, sessions, sketches, spam, text
 from scoreline.plans import jobs
 from scoreline.session import new_run_dir, use_utc
 from scoreline.sources import tables
@@ -366,3 +366,36 @@ def sharded_text_export(spark, tables_dir):
 def per_window_export(spark, tables_dir):
     """Hourly team JSON lines written one folder per window and read back."""
     return jobs.export_per_window(team_report_json(spark, tables_dir), new_run_dir(spark, "team-windows"))
+
+
+# ---- players, teams and words over time --------------------------------------------------
+
+
+def player_profiles(spark, tables_dir):
+    """Activity, teams, play time and robot hours of every player."""
+    return jobs.player_profiles(_lines(spark, tables_dir), new_run_dir(spark, "player-profiles"))
+
+
+def player_retention_daily(spark, tables_dir):
+    """Share of the players who started on a day that were active on each later day."""
+    return players.player_retention(_line_events(spark, tables_dir))
+
+
+def active_players(spark, tables_dir):
+    """Distinct players of each day and of the 7 and 28 days ending with it, and newcomers."""
+    return players.active_players(_line_events(spark, tables_dir))
+
+
+def team_league_table(spark, tables_dir):
+    """Places of all teams on each day by score without robots, and how far each climbed."""
+    return players.league_table(spam.team_totals_without_spammers(_line_events(spark, tables_dir), 1440))
+
+
+def session_length_by_team(spark, tables_dir):
+    """Mean session length per hour of session end and team played for."""
+    return sessions.session_length_by_team(_line_events(spark, tables_dir))
+
+
+def word_weights_per_file(spark, tables_dir):
+    """How strongly each word marks each text file within the corpus."""
+    return jobs.word_weights(_corpus(spark, tables_dir))

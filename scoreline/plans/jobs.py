@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from scoreline.functions.windows import window_id
 from scoreline.operators import events as ev
-from scoreline.operators import reports, scores, text
+from scoreline.operators import players, reports, scores, sessions, text
 from scoreline.session import new_run_dir, use_utc
-from scoreline.sinks.files import hadoop_path, require_new, write_table, write_text
+from scoreline.sinks.files import hadoop_path, read_replaced, replace_table, require_new, write_table, write_text
 
 
 @dataclass
@@ -195,3 +195,21 @@ def read_team_scores(spark: SparkSession, table: str) -> DataFrame:
     return parts.groupBy("team", "window_start").agg(
         F.min_by("score", "load").alias("first_score"), F.sum("score").alias("total_score"),
         F.count("*").alias("loads"), F.max("load").alias("last_load"))
+
+
+# ---- players ---------------------------------------------------------------------------
+
+
+def player_profiles(lines: DataFrame, table: str) -> DataFrame:
+    """Write a profile of every player over all log lines; a rerun replaces the ``table``."""
+    use_utc(lines.sparkSession)
+    events = ev.parse_game_lines(lines)
+    hourly = _stored(players.hourly_play(events), "hourly-play")
+    replace_table(players.player_profiles(hourly, sessions.sessionize(events)), table)
+    return read_replaced(lines.sparkSession, table)
+
+
+def word_weights(corpus: DataFrame) -> DataFrame:
+    """``file_name, word, count, files, weight`` of every word of every text file."""
+    counts = _stored(text.word_counts_per_file(corpus), "words-per-file")
+    return text.word_weights(counts, corpus.select("file_name").distinct().count())

@@ -150,14 +150,14 @@ SELECT "user", {_window('event_time', 60)} AS window_start, sum(score)::BIGINT A
 FROM lines GROUP BY ALL"""
 
 USER_TOTALS_SQL = _with(PARSED_LINES_CTE) + """
-SELECT "user", sum(score)::BIGINT AS total_score FROM lines GROUP BY "user\""""
+SELECT "user", sum(score)::BIGINT AS total_score FROM lines GROUP BY l."user" """
 
 USER_TOTALS_FROM_MESSAGES_SQL = _with(PARSED_MESSAGES_CTE) + """
-SELECT "user", sum(score)::BIGINT AS total_score FROM msgs GROUP BY "user\""""
+SELECT "user", sum(score)::BIGINT AS total_score FROM msgs GROUP BY l."user" """
 
 USER_REPORT_LINES_SQL = _with(PARSED_LINES_CTE) + """
 SELECT "user", 'user: ' || "user" || ', total_score: ' || CAST(sum(score)::BIGINT AS VARCHAR) AS line
-FROM lines GROUP BY "user\""""
+FROM lines GROUP BY l."user" """
 
 
 def _user_window_totals(rel: str, minutes: int | None) -> str:
@@ -280,7 +280,7 @@ SELECT line_id, file_name, "user", team, score, event_time FROM lines"""
 
 SHARDED_TEXT_EXPORT_SQL = _with(PARSED_LINES_CTE) + """
 SELECT 'user: ' || "user" || ', total_score: ' || CAST(sum(score)::BIGINT AS VARCHAR) AS line
-FROM lines GROUP BY "user\""""
+FROM lines GROUP BY l."user" """
 
 SESSION_REPORT_LINES_SQL = (
     "SELECT window_start, 'mean_duration: ' || CAST(mean_duration AS VARCHAR) AS line FROM (\n"
@@ -295,3 +295,42 @@ sums AS (
 )
 SELECT team, window_start, arg_min(score, load)::BIGINT AS first_score, sum(score)::BIGINT AS total_score, count(*) AS loads, max(load) AS last_load
 FROM sums GROUP BY team, window_start"""
+
+_DAYS = """days AS (SELECT DISTINCT "user", event_time::DATE AS day FROM lines),
+firsts AS (SELECT "user", min(day) AS first_day FROM days GROUP BY "user")"""
+
+PLAYER_PROFILES_SQL = _with(PARSED_LINES_CTE, f"sessions AS ({USER_SESSIONS_SQL})", f"spam AS ({SPAM_USERS_HOURLY_SQL})") + """
+, main AS (SELECT "user", team, row_number() OVER (PARTITION BY "user" ORDER BY count(*) DESC, encode(team)) AS place FROM lines GROUP BY "user", team)
+SELECT "user", count(*) AS events, sum(score)::BIGINT AS total_score, min(event_time) AS first_event, max(event_time) AS last_event,
+  count(DISTINCT event_time::DATE) AS active_days, count(DISTINCT team) AS teams,
+  (SELECT team FROM main m WHERE m."user" = l."user" AND place = 1) AS main_team,
+  (SELECT count(*) FROM sessions s WHERE s."user" = l."user") AS sessions,
+  (SELECT sum(duration_s)::BIGINT FROM sessions s WHERE s."user" = l."user") AS play_s,
+  (SELECT count(*) FROM spam s WHERE s."user" = l."user") AS spam_hours
+FROM lines l GROUP BY l."user" """
+
+PLAYER_RETENTION_DAILY_SQL = _with(PARSED_LINES_CTE, _DAYS) + """
+SELECT first_day AS cohort_day, (day - first_day)::INTEGER AS day_number, count(*) AS players,
+  (SELECT count(*) FROM firsts f WHERE f.first_day = firsts.first_day) AS cohort_size,
+  count(*) / (SELECT count(*) FROM firsts f WHERE f.first_day = firsts.first_day) AS retention
+FROM days JOIN firsts USING ("user") GROUP BY first_day, day"""
+
+ACTIVE_PLAYERS_SQL = _with(PARSED_LINES_CTE, _DAYS, "dates AS (SELECT DISTINCT day AS date FROM days)") + """
+SELECT date AS day, count(DISTINCT "user") FILTER (day = date) AS players, count(DISTINCT "user") FILTER (day > date - 7) AS players_7d,
+  count(DISTINCT "user") AS players_28d, (SELECT count(*) FROM firsts WHERE first_day = date) AS new_players
+FROM dates JOIN days ON day <= date AND day > date - 28 GROUP BY date"""
+
+TEAM_LEAGUE_TABLE_SQL = f"""WITH placed AS (
+  SELECT window_start::DATE AS day, team, total_score, rank() OVER (PARTITION BY window_start ORDER BY total_score DESC) AS place
+  FROM ({TEAM_SCORES_WITHOUT_SPAMMERS_DAILY_SQL})
+)
+SELECT p.day, p.team, p.total_score, p.place, b.place - p.place AS climbed
+FROM placed p LEFT JOIN placed b ON b.team = p.team AND b.day = p.day - 1"""
+
+SESSION_LENGTH_BY_TEAM_SQL = _with(PARSED_LINES_CTE, f"sessions AS ({USER_SESSIONS_SQL})") + f""",
+played AS (
+  SELECT DISTINCT s.*, l.team FROM sessions s JOIN lines l
+    ON l."user" = s."user" AND l.event_time >= session_start AND l.event_time < session_end
+)
+SELECT {_window("(session_end - INTERVAL 1 MICROSECOND)", 60)} AS window_start, team, count(*) AS sessions, avg(duration_s) AS mean_duration
+FROM played GROUP BY ALL"""

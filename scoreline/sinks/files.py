@@ -86,3 +86,25 @@ def land_by_day(df: DataFrame, path: str, batch_id: int) -> None:
                 fs.mkdirs(target.getParent())
                 if not fs.rename(status.getPath(), target):
                     raise OSError(f"could not move {status.getPath()} to {target}")
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Make ``df`` the content of the table in the folder ``path`` in a single step. It becomes
+    the next ``version=<n>``; readers that have begun keep theirs, and nothing is deleted."""
+    fs, staging = hadoop_path(df.sparkSession, f"{path}/_staging/{uuid.uuid4().hex}")
+    df.write.parquet(str(staging))
+    _, target = hadoop_path(df.sparkSession, f"{path}/version={latest_version(df.sparkSession, path) + 1}")
+    if fs.exists(target) or not fs.rename(staging, target):
+        raise OSError(f"another run has written {target}")
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The newest version of a table that ``replace_table`` writes; 0 when there is none."""
+    fs, hpath = hadoop_path(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return max((int(name[8:]) for name in names if name.startswith("version=")), default=0)
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table that ``replace_table`` writes."""
+    return spark.read.parquet(f"{path}/version={latest_version(spark, path)}")

@@ -42,6 +42,12 @@ CASES = {
     "user_running_totals": ref.USER_RUNNING_TOTALS_SQL,
     "event_lateness_by_hour": ref.EVENT_LATENESS_BY_HOUR_SQL,
     "dropped_late_events": ref.DROPPED_LATE_EVENTS_SQL,
+    "player_profiles": ref.PLAYER_PROFILES_SQL,
+    "player_retention_daily": ref.PLAYER_RETENTION_DAILY_SQL,
+    "active_players": ref.ACTIVE_PLAYERS_SQL,
+    "team_league_table": ref.TEAM_LEAGUE_TABLE_SQL,
+    "session_length_by_team": ref.SESSION_LENGTH_BY_TEAM_SQL,
+    "team_scores_by_daily_load": ref.TEAM_SCORES_BY_DAILY_LOAD_SQL,
     "user_totals": ref.USER_TOTALS_SQL,
     "user_report_lines": ref.USER_REPORT_LINES_SQL,
     "team_report_lines": ref.TEAM_REPORT_LINES_SQL,
