@@ -258,6 +258,7 @@ def _bucket(cols: list[str], buckets: int):
 
 def _closing_sums(source: DataFrame, keys: list[str], minutes: int, disorder_minutes: int,
                   key_buckets: int = KEY_BUCKETS) -> DataFrame:
+    """``keys, window_start, total_score`` of windows as they close, in parts to be added up."""
     counted = _counted(parsed_messages(source, disorder_minutes).where("valid"), minutes, disorder_minutes)
     out_schema = ", ".join(["window_ms long"] + [f"{k} string" for k in keys] + ["total_score long"])
     return (
@@ -276,8 +277,8 @@ def team_totals_closing(source: DataFrame, out: str, checkpoint: str, window_min
     when broker time reaches window end + disorder; later events are dropped."""
     sums = _closing_sums(source, ["team"], window_minutes, disorder_minutes, key_buckets)
     return _start(
-        sums.select("team", "window_start", "total_score"),
-        lambda df, bid: write_batch(df, out, bid), checkpoint, trigger, settings=KEYED_STATE_SETTINGS,
+        sums,
+        lambda df, bid: write_batch(df.groupBy("team", "window_start").agg(F.sum("total_score").alias("total_score")), out, bid), checkpoint, trigger, settings=KEYED_STATE_SETTINGS,
     )
 
 
@@ -291,7 +292,8 @@ def spam_users_closing(source: DataFrame, out: str, checkpoint: str, window_minu
     sums = _closing_sums(source, ["user"], window_minutes, disorder_minutes, key_buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(spam.flag_spammers(batch, ["window_start"]), out, batch_id)
+        totals = batch.groupBy("window_start", "user").agg(F.sum("total_score").alias("total_score"))
+        write_batch(spam.flag_spammers(totals, ["window_start"]), out, batch_id)
 
     return _start(sums, on_batch, checkpoint, trigger, settings=KEYED_STATE_SETTINGS)
 

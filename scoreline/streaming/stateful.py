@@ -10,7 +10,7 @@ in Python. Work per call is vectorised with numpy.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 MS_PER_MINUTE = 60_000
 ROWS_PER_FRAME = 10_000  # final rows of a window that are in memory at a time
+KEYS_PER_ENTRY = 500  # sums that one call writes to the state
 
 
 def _concat(frames) -> pd.DataFrame | None:
@@ -105,33 +106,37 @@ class WindowKeys(StatefulProcessor):
 
 
 class ClosingSums(WindowKeys):
-    """Sums of ``score`` per ``key_names``, each emitted once when its window closes:
-    ``window_ms``, the key columns and ``total_score``."""
+    """Sums of ``score`` per ``key_names``, given out when their window closes:
+    ``window_ms``, the key columns and ``total_score``.
 
-    value_schema = "total long"
+    A micro-batch adds its own sums to the state, ``KEYS_PER_ENTRY`` in each entry, and
+    reads none. A key therefore has a row for every micro-batch that held it; whoever
+    takes the rows adds them up.
+    """
 
     def __init__(self, key_names: list[str], window_minutes: int, disorder_minutes: int):
         super().__init__(window_minutes, disorder_minutes)
         self.key_names = key_names
-        self.key_schema = ", ".join(f"{k} string" for k in key_names)
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.keys = handle.getListState("sums", ", ".join(f"{k} array<string>" for k in self.key_names) + ", totals array<long>")
+        self.closed = handle.getValueState("closed", "closed boolean")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         if self.closed.exists():
             return
-        known = self.keys.exists()
         for data in rows:
             sums = data.groupby(self.key_names, sort=False, as_index=False)["score"].sum()
-            for *name, score in sums.itertuples(index=False, name=None):
-                old = self.keys.getValue(tuple(name)) if known else None
-                self.keys.updateValue(tuple(name), (int(score) + (old[0] if old else 0),))
-            known = True
+            columns = [sums[c].tolist() for c in (*self.key_names, "score")]
+            self.keys.appendList([tuple(c[i : i + KEYS_PER_ENTRY] for c in columns) for i in range(0, len(sums), KEYS_PER_ENTRY)])
         yield from self.settle(int(key[0]), timerValues.getCurrentWatermarkInMs())
 
     def final_rows(self, window_ms: int) -> Iterator[pd.DataFrame]:
-        for block in self.entries():
-            names = zip(*[name for name, _ in block])
-            yield pd.DataFrame({"window_ms": window_ms, **dict(zip(self.key_names, map(list, names))),
-                                "total_score": np.array([total for _, (total,) in block], dtype=np.int64)})
+        rest = self.keys.get()
+        while entries := list(islice(rest, ROWS_PER_FRAME // KEYS_PER_ENTRY)):
+            *names, totals = (list(chain.from_iterable(c)) for c in zip(*entries))
+            yield pd.DataFrame({"window_ms": window_ms, **dict(zip(self.key_names, names)), "total_score": np.array(totals, dtype=np.int64)})
 
 
 class TeamPanes(WindowKeys):
