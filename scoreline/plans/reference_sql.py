@@ -150,14 +150,14 @@ SELECT "user", {_window('event_time', 60)} AS window_start, sum(score)::BIGINT A
 FROM lines GROUP BY ALL"""
 
 USER_TOTALS_SQL = _with(PARSED_LINES_CTE) + """
-SELECT "user", sum(score)::BIGINT AS total_score FROM lines GROUP BY l."user" """
+SELECT "user", sum(score)::BIGINT AS total_score FROM lines GROUP BY "user" """
 
 USER_TOTALS_FROM_MESSAGES_SQL = _with(PARSED_MESSAGES_CTE) + """
-SELECT "user", sum(score)::BIGINT AS total_score FROM msgs GROUP BY l."user" """
+SELECT "user", sum(score)::BIGINT AS total_score FROM msgs GROUP BY "user" """
 
 USER_REPORT_LINES_SQL = _with(PARSED_LINES_CTE) + """
 SELECT "user", 'user: ' || "user" || ', total_score: ' || CAST(sum(score)::BIGINT AS VARCHAR) AS line
-FROM lines GROUP BY l."user" """
+FROM lines GROUP BY "user" """
 
 
 def _user_window_totals(rel: str, minutes: int | None) -> str:
@@ -280,7 +280,7 @@ SELECT line_id, file_name, "user", team, score, event_time FROM lines"""
 
 SHARDED_TEXT_EXPORT_SQL = _with(PARSED_LINES_CTE) + """
 SELECT 'user: ' || "user" || ', total_score: ' || CAST(sum(score)::BIGINT AS VARCHAR) AS line
-FROM lines GROUP BY l."user" """
+FROM lines GROUP BY "user" """
 
 SESSION_REPORT_LINES_SQL = (
     "SELECT window_start, 'mean_duration: ' || CAST(mean_duration AS VARCHAR) AS line FROM (\n"
