@@ -7,7 +7,9 @@ once: later records are revisits that refer to the first.
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -22,12 +24,13 @@ from scoreline.llm.files import new_file, resolve
 from scoreline.llm.textbatch import slices
 from scoreline.session import ship_package
 
-DICTIONARY_FRAME = 0x184D2A5D
+DICTIONARY_FRAME, ZSTD_FRAME = 0x184D2A5D, 0xFD2FB528
 DICTIONARY_BYTES = 32 << 10
 SAMPLE_BYTES = 2 << 20  # of a file's first records, from which its dictionary is trained
 REVISIT_BYTES = 100  # shorter payloads are stored again each time
 CHUNK = 64 << 10
 END = b"\r\n\r\n"
+PAGE_NAME = re.compile(r"<urn:page:(-?\d+)>")
 
 
 def plan_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -101,13 +104,18 @@ def train(sample: list[bytes]) -> zstandard.ZstdCompressionDict | None:
 
 
 def frames(stream: BinaryIO) -> Iterator[bytes]:
-    """The contents of each frame after the leading dictionary frame."""
-    magic, size = struct.unpack("<II", stream.read(8))
-    if magic != DICTIONARY_FRAME:
-        raise ValueError("the archive doesn't begin with a dictionary frame")
-    shown = stream.read(size)
+    """The contents of each frame after the leading dictionary frame, whose dictionary may
+    be compressed itself. An archive without such a frame has no dictionary."""
+    data, shown = stream.read(8), b""
+    magic, size = struct.unpack("<II", data.ljust(8, b"\0"))
+    if magic == DICTIONARY_FRAME:
+        data, shown = b"", stream.read(size)
+        if shown[:4] == struct.pack("<I", ZSTD_FRAME):
+            shown = zstandard.ZstdDecompressor().decompressobj().decompress(shown)
+    elif magic != ZSTD_FRAME:
+        raise ValueError("the archive begins with neither a dictionary nor a record")
     unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(shown) if shown else None)
-    data = stream.read(CHUNK)
+    data = data or stream.read(CHUNK)
     while data:
         frame, parts = unpack.decompressobj(), []
         while not frame.eof:
@@ -119,29 +127,71 @@ def frames(stream: BinaryIO) -> Iterator[bytes]:
         data = data or stream.read(CHUNK)
 
 
+def header_fields(lines: list[str]) -> dict[str, str]:
+    """Header fields by lower-case name; a line that begins with white space goes on with
+    the field before it."""
+    fields, name = {}, ""
+    for line in lines:
+        if line[:1] in (" ", "\t"):
+            fields[name] = f"{fields.get(name, '')} {line.strip()}"
+        else:
+            name, _, value = line.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
+def same_digest(payload: bytes, digest: str) -> bool:
+    """Whether ``digest`` (``<algorithm>:<hex or base32>``) is that of the payload; True for
+    unknown algorithms."""
+    kind, _, value = digest.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    own = hashlib.new(kind, payload)
+    return value.lower() == own.hexdigest() or value.upper().rstrip("=") == base64.b32encode(own.digest()).decode().rstrip("=")
+
+
 def parse(data: bytes) -> dict:
-    """Fields of a record; raises ValueError when its lengths or digest are wrong."""
+    """Fields of a record; raises ValueError when its lengths or digest are wrong.
+
+    ``page_id`` and ``refers_to`` are null where the record was named by others. Records
+    that are no HTTP message, such as ``warcinfo``, have their block as payload.
+    """
     head, _, rest = data.partition(END)
-    lines = head.decode("utf-8").split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines[1:])
-    size = int(fields["Content-Length"])
-    if lines[0] != "WARC/1.1" or len(rest) != size + len(END) or not rest.endswith(END):
+    version, *lines = head.decode("utf-8").split("\r\n")
+    fields = header_fields(lines)
+    size = fields.get("content-length", "")
+    if version not in ("WARC/1.0", "WARC/1.1") or not size.isdecimal() or "warc-type" not in fields:
+        raise ValueError("damaged WARC header")
+    if len(rest) != int(size) + len(END) or not rest.endswith(END):
         raise ValueError("damaged WARC record")
-    http, _, payload = rest[:size].partition(END)
-    length = int(http.rpartition(b"Content-Length: ")[2])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    kind = fields["WARC-Type"]
-    if kind == "response" and (len(payload) != length or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError(f"payload of {fields['WARC-Record-ID']} is damaged")
-    page = lambda name: int(fields[name][10:-1]) if len(fields.get(name, "")) > 11 else None
-    return {"page_id": page("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": kind,
-            "refers_to": page("WARC-Refers-To"), "payload_bytes": length, "payload_digest": digest, "payload": payload}
+    kind, block, http = fields["warc-type"], rest[: int(size)], {}
+    payload = block
+    if fields.get("content-type", "").startswith("application/http"):
+        shown, _, payload = block.partition(END)
+        http = header_fields(shown.decode("latin-1").split("\r\n")[1:])
+    length, digest = http.get("content-length", ""), fields.get("warc-payload-digest", "")
+    if kind == "revisit":
+        payload_bytes = int(length) if length.isdecimal() else None
+    else:
+        payload_bytes = len(payload)
+        whole = "warc-truncated" not in fields and "transfer-encoding" not in http
+        if whole and (length.isdecimal() and int(length) != payload_bytes or not same_digest(payload, digest)):
+            raise ValueError(f"payload of {fields.get('warc-record-id')} is damaged")
+    if not digest.startswith("sha256:"):
+        digest = digest if kind == "revisit" else "sha256:" + hashlib.sha256(payload).hexdigest()
+    page = lambda name: int(found[1]) if (found := PAGE_NAME.fullmatch(fields.get(name, ""))) else None
+    return {"page_id": page("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": kind,
+            "refers_to": page("warc-refers-to"), "payload_bytes": payload_bytes,
+            "payload_digest": digest.removeprefix("sha256:") or None, "payload": payload}
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """A row per record of the archives in ``folder``. ``payload_bytes`` and
     ``payload_digest`` are of the full payload, also for revisits, whose ``payload`` is
-    empty; without ``payloads`` that column is left out."""
+    empty; without ``payloads`` that column is left out. Archives of others can be read
+    when ``folder/files`` lists them (``file string, records long``)."""
     ship_package(spark)
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
+import struct
 
 import numpy as np
 import pytest
+import zstandard
 
 from scoreline.llm import impact_search, url_reputation, warc
 
@@ -42,6 +45,32 @@ def test_damaged_records_are_refused():
         next(warc.frames(io.BytesIO(b"not an archive")))
 
 
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    """A made-up archive with a compressed dictionary, old headers and records besides pages."""
+    def made(kind: str, block: bytes, *more: str, version: str = "1.0") -> bytes:
+        head = [f"WARC/{version}", f"warc-type:{kind}", "WARC-Record-ID: <urn:uuid:1>", f"content-length: {len(block)}", *more]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http = "Content-Type: application/http; msgtype=response"
+    sha1 = "WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
+    page = b"HTTP/1.1 200 OK\r\nX-Note: a\r\n\r\nhello"
+    records = [made("warcinfo", b"software: x\r\n"), made("request", b"GET / HTTP/1.1\r\n\r\n", http.replace("response", "request")),
+               made("response", page, http, sha1, "WARC-Target-URI: http://a.example/", " b"), made("revisit", page[:-5], http, sha1, version="1.1")]
+    words = zstandard.train_dictionary(2048, [f"record {i} of {i * 7} made for the test".encode() * 5 for i in range(500)])
+    for name, learned in (("with", words), ("without", None)):
+        pack = zstandard.ZstdCompressor(dict_data=learned)
+        shown = zstandard.compress(words.as_bytes()) if learned else b""
+        lead = struct.pack("<II", warc.DICTIONARY_FRAME, len(shown)) + shown if learned else b""
+        (tmp_path / f"{name}.warc.zst").write_bytes(lead + b"".join(pack.compress(r) for r in records))
+        spark.createDataFrame([(str(tmp_path / f"{name}.warc.zst"), 4)], "file string, records long").write.parquet(str(tmp_path / name / "files"))
+        found = {r.record_type: r for r in warc.read_archives(spark, str(tmp_path / name)).collect()}
+        assert len(found) == 4 and bytes(found["warcinfo"].payload) == b"software: x\r\n"
+        assert (bytes(found["response"].payload), found["response"].url, found["response"].page_id) == (b"hello", "http://a.example/ b", None)
+        assert found["response"].payload_digest == hashlib.sha256(b"hello").hexdigest() and found["revisit"].payload_bytes is None
+    with pytest.raises(ValueError):
+        warc.parse(made("response", page.replace(b"hello", b"jello"), http, sha1))
+
+
 def test_urls_follow_the_longest_rule_or_their_host(spark):
     rules = {"net/": "block", "good.net/en/": "allow", "org/fr/": "allow"}
     rows = [("https://X.Good.net/en/1?q", "x.good.net", "/en/1", "good.net/en/", "allow"),
