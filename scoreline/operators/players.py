@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreline.functions.windows import window_start
+from scoreline.functions.windows import MICROS_PER_MINUTE, window_start
 from scoreline.operators import spam
 
 
@@ -96,3 +96,30 @@ def league_table(daily_totals: DataFrame, ranges: int = 256) -> DataFrame:
     before = Window.partitionBy("team").orderBy("day")
     climbed = F.when(F.lag("day").over(before) == F.date_sub("day", 1), F.lag("place").over(before) - F.col("place"))
     return placed.withColumn("climbed", climbed)
+
+
+def team_history(events: DataFrame, order_col: str = "line_id", bucket_minutes: int = 15) -> DataFrame:
+    """``user, stint, team, valid_from, valid_to, events, total_score``: each unbroken run of a
+    user's events for one team, in order of event time and then ``order_col``. ``valid_to`` is
+    the start of the next run, null for the last.
+
+    Runs are found within slices of time and then joined, so that a user with a large share
+    of all events is spread over many tasks.
+    """
+    at = F.unix_micros("event_time")
+    rows = events.select("user", "team", "score", at.alias("us"), F.col(order_col).alias("n"),
+                         F.floor(at / (bucket_minutes * MICROS_PER_MINUTE)).alias("bucket"))
+
+    def runs(rows: DataFrame, within: list[str], order: list[str]) -> DataFrame:
+        window = Window.partitionBy(*within).orderBy(*order)
+        starts = (~F.lag("team").over(window).eqNullSafe(F.col("team"))).cast("long")
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn("starts", starts).withColumn("run", F.sum("starts").over(so_far))
+
+    pieces = runs(rows, ["user", "bucket"], ["us", "n"]).groupBy("user", "bucket", "run").agg(
+        F.first("team").alias("team"), F.min("us").alias("us"), F.count("*").alias("events"), F.sum("score").alias("total_score"))
+    stints = runs(pieces.withColumnRenamed("run", "part"), ["user"], ["bucket", "part"]).groupBy("user", F.col("run").alias("stint")).agg(
+        F.first("team").alias("team"), F.timestamp_micros(F.min("us")).alias("valid_from"), F.sum("events").alias("events"),
+        F.sum("total_score").alias("total_score"))
+    ends = F.lead("valid_from").over(Window.partitionBy("user").orderBy("stint"))
+    return stints.select("user", "stint", "team", "valid_from", ends.alias("valid_to"), "events", "total_score")

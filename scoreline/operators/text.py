@@ -43,3 +43,17 @@ def word_counts_per_file(lines: DataFrame) -> DataFrame:
     """``file_name, word, count``: occurrences of each lower-cased token in each file."""
     return lines.select("file_name", F.explode(word_tokens(F.col("text"))).alias("token")).groupBy(
         "file_name", F.lower("token").alias("word")).agg(F.count("*").alias("count"))
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """``word, file_name, lines``: the numbers of the lines of each file that hold a word."""
+    tokens = lines.select("file_name", "line_no", F.explode(F.array_distinct(word_tokens(F.col("text")))).alias("token"))
+    return tokens.groupBy(F.lower("token").alias("word"), "file_name").agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
+
+
+def lines_holding(index: DataFrame, words: list[str]) -> DataFrame:
+    """``file_name, line_no`` of the lines that hold all ``words``, from a search index alone."""
+    asked = F.array_distinct(F.array(*[F.lower(F.lit(w)) for w in words]))  # lower-cased as the index is
+    wanted = index.sparkSession.range(1).select(asked).first()[0]
+    found = index.where(F.col("word").isin(wanted)).select("file_name", F.explode("lines").alias("line_no"))
+    return found.groupBy("file_name", "line_no").agg(F.count("*").alias("n")).where(F.col("n") == len(wanted)).drop("n")

@@ -399,3 +399,13 @@ def session_length_by_team(spark, tables_dir):
 def word_weights_per_file(spark, tables_dir):
     """How strongly each word marks each text file within the corpus."""
     return jobs.word_weights(_corpus(spark, tables_dir))
+
+
+def player_team_history(spark, tables_dir):
+    """The team each player played for at any time."""
+    return jobs.player_team_history(_lines(spark, tables_dir), new_run_dir(spark, "team-history"))
+
+
+def text_search_index(spark, tables_dir):
+    """For each word and text file, the lines that hold it."""
+    return jobs.text_search_index(_corpus(spark, tables_dir), new_run_dir(spark, "search-index"))

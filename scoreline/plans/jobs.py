@@ -213,3 +213,18 @@ def word_weights(corpus: DataFrame) -> DataFrame:
     """``file_name, word, count, files, weight`` of every word of every text file."""
     counts = _stored(text.word_counts_per_file(corpus), "words-per-file")
     return text.word_weights(counts, corpus.select("file_name").distinct().count())
+
+
+def player_team_history(lines: DataFrame, table: str) -> DataFrame:
+    """Write which team each player played for at any time; a rerun replaces the ``table``."""
+    use_utc(lines.sparkSession)
+    replace_table(players.team_history(ev.parse_game_lines(lines)), table)
+    return read_replaced(lines.sparkSession, table)
+
+
+def text_search_index(corpus: DataFrame, table: str) -> DataFrame:
+    """Write the search index of all text files, sorted by word so that a search reads few
+    files of it; a rerun replaces the ``table``. Search it with ``lines_holding``."""
+    index = text.search_index(corpus).repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name")
+    replace_table(index, table)
+    return read_replaced(corpus.sparkSession, table)

@@ -334,3 +334,12 @@ played AS (
 )
 SELECT {_window("(session_end - INTERVAL 1 MICROSECOND)", 60)} AS window_start, team, count(*) AS sessions, avg(duration_s) AS mean_duration
 FROM played GROUP BY ALL"""
+
+PLAYER_TEAM_HISTORY_SQL = _with(PARSED_LINES_CTE, """marks AS (
+  SELECT *, (lag(team) OVER w IS DISTINCT FROM team)::INTEGER AS starts FROM lines WINDOW w AS (PARTITION BY "user" ORDER BY event_time, line_id)
+)""", """runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY "user" ORDER BY event_time, line_id ROWS UNBOUNDED PRECEDING)::BIGINT AS stint FROM marks
+)""") + """
+SELECT "user", stint, any_value(team) AS team, min(event_time) AS valid_from,
+  lead(min(event_time)) OVER (PARTITION BY "user" ORDER BY stint) AS valid_to, count(*) AS events, sum(score)::BIGINT AS total_score
+FROM runs GROUP BY "user", stint"""

@@ -73,3 +73,20 @@ def test_word_weights(spark):
                      ("b", "the"): (1, 2, pytest.approx(math.log(3 / 2) / 2)), ("b", "dog"): (1, 1, pytest.approx(math.log(3) / 2))}
     total = {r.word: r["count"] for r in text.word_counts(corpus).collect()}
     assert total == {"the": 3, "cat": 1, "dog": 1}
+
+
+def test_team_history(spark):
+    plays = [("red", 0), ("red", 5 * HOUR), ("blue", 5 * HOUR), ("", 5 * HOUR), ("", 6 * HOUR), ("red", 9 * HOUR)]
+    found = sorted(tuple(r) for r in players.team_history(events_of(spark, *[("kim", team, 2, ms) for team, ms in plays])).collect())
+    at = lambda hour: dt.datetime(1970, 1, 1, hour)
+    assert found == [("kim", 1, "red", at(0), at(5), 2, 4), ("kim", 2, "blue", at(5), at(5), 1, 2),
+                     ("kim", 3, "", at(5), at(9), 2, 4), ("kim", 4, "red", at(9), None, 1, 2)]
+
+
+def test_search_index(spark):
+    lines = [("a", 2, "The cat the"), ("a", 1, "the dog"), ("a", 1, "THE end"), ("b", 1, "cat dog"), ("b", 2, "")]
+    index = jobs.text_search_index(spark.createDataFrame(lines, "file_name string, line_no int, text string"), tempfile.mkdtemp(prefix="index-"))
+    assert {(r.word, r.file_name): r.lines for r in index.collect()} == {
+        ("the", "a"): [1, 2], ("cat", "a"): [2], ("dog", "a"): [1], ("end", "a"): [1], ("cat", "b"): [1], ("dog", "b"): [1]}
+    search = lambda *words: sorted(tuple(r) for r in text.lines_holding(index, list(words)).collect())
+    assert search("CAT", "the", "cat") == [("a", 2)] and search("dog") == [("a", 1), ("b", 1)] and search("dog", "no") == []

@@ -42,6 +42,7 @@ CASES = {
     "user_running_totals": ref.USER_RUNNING_TOTALS_SQL,
     "event_lateness_by_hour": ref.EVENT_LATENESS_BY_HOUR_SQL,
     "dropped_late_events": ref.DROPPED_LATE_EVENTS_SQL,
+    "player_team_history": ref.PLAYER_TEAM_HISTORY_SQL,
     "player_profiles": ref.PLAYER_PROFILES_SQL,
     "player_retention_daily": ref.PLAYER_RETENTION_DAILY_SQL,
     "active_players": ref.ACTIVE_PLAYERS_SQL,
