@@ -15,12 +15,13 @@ a path, folder or glob). Examples::
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from scoreline.operators.rides import POINT_SCHEMA
+from scoreline.operators.rides import POINT_SCHEMA, SQUARE_SCHEMA
 from scoreline.plans import jobs
 from scoreline.session import build_session
 from scoreline.sources.streams import EVENT_SCHEMA, KAFKA, read_corpus, read_landed, read_messages
@@ -43,7 +44,7 @@ def _corpus(spark, args):
 def _source(spark, args):
     """Messages of the subscription, else of the topic: names at a broker when its settings
     are given, otherwise folders of landed messages."""
-    if args.job in ("tap", "ride-board") and args.topic and args.subscription:
+    if args.job in ("tap", "ride-board", "ride-demand") and args.topic and args.subscription:
         raise ValueError("give exactly one of topic or subscription")
     if args.kafka:
         broker = replace(KAFKA, options={"kafka.bootstrap.servers": args.kafka, **dict(o.split("=", 1) for o in args.kafka_option)})
@@ -60,9 +61,10 @@ def _live(spark, args, trigger) -> list:
         return [live.raw_message_tap(source, out, checkpoint, trigger)]
     if args.job == "user-scores":
         return live.broker_user_scores(source, out, checkpoint, trigger)
-    if args.job == "ride-board":
-        landing = live.ingest_ride_messages(source, f"{out}/points", f"{out}/rejects", f"{checkpoint}/points", trigger)
-        table, schema = f"{out}/points", POINT_SCHEMA
+    if args.job in ("ride-board", "ride-demand"):
+        squares = args.job == "ride-demand"
+        landing = live.ingest_ride_messages(source, f"{out}/points", f"{out}/rejects", f"{checkpoint}/points", trigger, squares)
+        table, schema = f"{out}/points", SQUARE_SCHEMA if squares else POINT_SCHEMA
     else:
         landing = live.ingest_game_messages(source, f"{out}/events", f"{out}/rejects", f"{checkpoint}/events", trigger)
         table, schema = f"{out}/events", EVENT_SCHEMA
@@ -72,6 +74,8 @@ def _live(spark, args, trigger) -> list:
     at = lambda name: (f"{out}/{name}", f"{checkpoint}/{name}")
     if args.job == "ride-board":
         return [landing, live.live_ride_board(rows, *at("board"), trigger)]
+    if args.job == "ride-demand":
+        return [landing, live.live_ride_demand(rows, *at("demand"), trigger, args.window_minutes)]
     if args.job == "leaderboard":
         return [landing, live.user_leaderboard(rows, *at("user_scores"), trigger=trigger),
                 live.team_leaderboard(rows, *at("team_scores"), args.window_minutes, args.lateness_minutes, trigger=trigger,
@@ -102,6 +106,9 @@ def main(argv=None) -> None:
     p.add_argument("--window-minutes", type=int, default=60)
     p = batch("team-scores-load")
     p.add_argument("--load", required=True, help="name of the load, such as its day; each is added once")
+    p = batch("return-forecast")
+    p.add_argument("--cutoff", required=True, help="UTC time to forecast from, such as 2026-03-12T00:00")
+    batch("player-names")
     batch("word-count")
     batch("ingest")
 
@@ -128,6 +135,8 @@ def main(argv=None) -> None:
     p.add_argument("--session-window-minutes", type=int, default=30)
     stream("user-scores")
     stream("ride-board")
+    p = stream("ride-demand")
+    p.add_argument("--window-minutes", type=int, default=60)
     stream("tap")
     stream("ingest-stream")
     p = sub.add_parser("word-count-stream")
@@ -148,6 +157,11 @@ def main(argv=None) -> None:
         print(json.dumps(result.metrics))
     elif args.job == "team-scores-load":
         print(json.dumps(jobs.add_team_scores(_lines(spark, args), args.load, args.output)))
+    elif args.job == "return-forecast":
+        cutoff = dt.datetime.fromisoformat(args.cutoff).replace(tzinfo=dt.timezone.utc)
+        print(json.dumps(jobs.return_forecast(_lines(spark, args), args.output, cutoff).metrics))
+    elif args.job == "player-names":
+        jobs.player_spellings(_lines(spark, args), args.output)
     elif args.job == "word-count":
         jobs.word_count_report(_corpus(spark, args), args.output)
     elif args.job == "ingest":

@@ -1,5 +1,5 @@
-"""What players did over all their events: profiles, returns after the first day, and
-how many were active.
+"""What players did over all their events: profiles, returns after the first day, how many
+were active, who is likely to play again, and who goes by several spellings of a name.
 
 Days are UTC dates of the event time. Every operator first reduces the events to a row per
 user and day (or hour and team), so a user with a large share of all events is as cheap as
@@ -8,11 +8,15 @@ others from there on.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreline.functions.text import caseless_key
 from scoreline.functions.windows import MICROS_PER_MINUTE, window_start
 from scoreline.operators import spam
+from scoreline.session import ship_package
 
 
 def hourly_play(events: DataFrame) -> DataFrame:
@@ -123,3 +127,55 @@ def team_history(events: DataFrame, order_col: str = "line_id", bucket_minutes:
         F.sum("total_score").alias("total_score"))
     ends = F.lead("valid_from").over(Window.partitionBy("user").orderBy("stint"))
     return stints.select("user", "stint", "team", "valid_from", ends.alias("valid_to"), "events", "total_score")
+
+
+def return_forecast(events: DataFrame, cutoff: dt.datetime, back_days: int = 7, ahead_days: int = 3, learn_dates: int = 3,
+                    doubt: int = 20) -> DataFrame:
+    """``user, returned, p_return`` of each user active in the ``back_days`` before ``cutoff``:
+    whether the user has an event in the ``ahead_days`` from then on, and how likely that was.
+
+    The forecast is the share of returning users among those who were as active, in days and
+    in hours (to the power of two), before one of ``learn_dates`` earlier dates; the last of
+    these lies ``ahead_days`` before ``cutoff``, so nothing from ``cutoff`` on is learned from.
+    ``doubt`` users with the overall share are added to each group, so small groups stay near
+    it. Without earlier events the forecast is one half.
+    """
+    start, hour = int(cutoff.timestamp()) * 1_000_000, 60 * MICROS_PER_MINUTE
+    since = F.unix_micros("event_time") - F.lit(start)
+    first = back_days + ahead_days + learn_dates - 1
+    near = events.where((since >= -first * 24 * hour) & (since < ahead_days * 24 * hour))
+    hours = near.select("user", F.floor(since / hour).alias("h")).distinct()
+    # Hours count from each date: negative ones are before it.
+    dates = [F.struct(F.lit(d).alias("ago"), (F.col("h") + 24 * d).alias("h")) for d in (0, *range(ahead_days, ahead_days + learn_dates))]
+    seen = hours.select("user", F.explode(F.array(*dates)).alias("at")).select("user", "at.*").where(
+        F.col("h").between(-24 * back_days, 24 * ahead_days - 1))
+    before = F.col("h") < 0
+    users = seen.groupBy("user", "ago").agg(
+        F.size(F.collect_set(F.when(before, F.floor(F.col("h") / 24)))).alias("days"), F.floor(F.log2(F.count_if(before))).alias("hours"),
+        F.max(~before).alias("returned")).where("days > 0")
+    groups = users.where("ago > 0").groupBy("days", "hours").agg(F.count("*").alias("n"), F.count_if("returned").alias("back"))
+    everyone = groups.agg(F.coalesce((F.sum("back") + 1) / (F.sum("n") + 2), F.lit(0.5))).scalar()
+    # A row for each number of days and power of two of hours: a few dozen.
+    rated = users.where("ago = 0").join(F.broadcast(groups), ["days", "hours"], "left")
+    n, back = (F.coalesce(c, F.lit(0)) for c in ("n", "back"))
+    return rated.select("user", "returned", ((back + doubt * everyone) / (n + doubt)).alias("p_return"))
+
+
+def with_caseless_key(events: DataFrame) -> DataFrame:
+    """``user, events, total_score, key`` for each exact spelling of a user name; spellings of
+    one player have the same ``key``."""
+    ship_package(events.sparkSession)
+    totals = events.groupBy("user").agg(F.count("*").alias("events"), F.sum("score").alias("total_score"))
+    return totals.withColumn("key", caseless_key(F.col("user")))
+
+
+def name_players(spellings: DataFrame) -> DataFrame:
+    """``user, player, events, total_score`` from the rows of ``with_caseless_key``, read twice:
+    ``player`` is the spelling with the most events, then the first in byte order."""
+    names = spellings.groupBy("key").agg(F.min(F.struct(-F.col("events"), "user"))["user"].alias("player"))
+    return spellings.join(names, "key").select("user", "player", "events", "total_score")
+
+
+def merged_scores(named: DataFrame) -> DataFrame:
+    """``player, spellings, events, total_score`` from the rows of ``name_players``."""
+    return named.groupBy("player").agg(F.count("*").alias("spellings"), F.sum("events").alias("events"), F.sum("total_score").alias("total_score"))

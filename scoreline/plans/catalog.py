@@ -25,6 +25,9 @@ RANGE_STOP = "2026-03-09-18-30"
 # Fixed processing time for the rendered team reports, so their text is reproducible.
 REPORT_RUN_TIME = dt.datetime(2026, 4, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
+# Players active before this time are forecast to return or not.
+FORECAST_FROM = dt.datetime(2026, 3, 12, tzinfo=dt.timezone.utc)
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
@@ -376,6 +379,16 @@ def player_profiles(spark, tables_dir):
     return jobs.player_profiles(_lines(spark, tables_dir), new_run_dir(spark, "player-profiles"))
 
 
+def merged_player_scores(spark, tables_dir):
+    """Score of each player over all spellings of the user name."""
+    return players.merged_scores(jobs.player_spellings(_lines(spark, tables_dir), new_run_dir(spark, "spellings")))
+
+
+def return_forecast(spark, tables_dir):
+    """How likely each active player was to play again within three days, and who did."""
+    return jobs.return_forecast(_lines(spark, tables_dir), new_run_dir(spark, "return-forecast"), FORECAST_FROM).rows
+
+
 def player_retention_daily(spark, tables_dir):
     """Share of the players who started on a day that were active on each later day."""
     return players.player_retention(_line_events(spark, tables_dir))

@@ -209,6 +209,31 @@ def player_profiles(lines: DataFrame, table: str) -> DataFrame:
     return read_replaced(lines.sparkSession, table)
 
 
+def player_spellings(lines: DataFrame, table: str) -> DataFrame:
+    """Write which player each spelling of a user name stands for, with its events and score;
+    a rerun replaces the ``table``."""
+    use_utc(lines.sparkSession)
+    spellings = _stored(players.with_caseless_key(ev.parse_game_lines(lines)), "spellings")
+    replace_table(players.name_players(spellings), table)
+    return read_replaced(lines.sparkSession, table)
+
+
+def return_forecast(lines: DataFrame, output_dir: str, cutoff: dt.datetime) -> JobResult:
+    """Write how likely each active player was to play again after ``cutoff``, beside whether
+    it came true.
+
+    ``metrics``: ``players``, ``error`` (the mean squared difference between the two) and
+    ``plain_error``, that of giving every player the true share of returns. They are None
+    when no player was active.
+    """
+    use_utc(lines.sparkSession)
+    write_table(players.return_forecast(ev.parse_game_lines(lines), cutoff), output_dir)
+    rows = lines.sparkSession.read.schema("user string, returned boolean, p_return double").parquet(output_dir)
+    came = F.col("returned").cast("int")
+    found = rows.agg(F.count("*").alias("players"), F.avg((F.col("p_return") - came) ** 2).alias("error"), F.var_pop(came).alias("plain_error"))
+    return JobResult(rows, found.first().asDict())
+
+
 def word_weights(corpus: DataFrame) -> DataFrame:
     """``file_name, word, count, files, weight`` of every word of every text file."""
     counts = _stored(text.word_counts_per_file(corpus), "words-per-file")

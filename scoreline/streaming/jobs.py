@@ -203,11 +203,13 @@ def ingest_game_messages(source: DataFrame, events_out: str, quarantine_out: str
 
 
 def ingest_ride_messages(source: DataFrame, points_out: str, quarantine_out: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Typed ride points and quarantined messages, as ``land_messages`` writes them."""
+                         trigger: dict | None = None, squares: bool = False) -> StreamingQuery:
+    """Typed ride points and quarantined messages, as ``land_messages`` writes them. With
+    ``squares``, points have their map square, and those off the map are quarantined."""
     use_utc(source.sparkSession)
-    parsed = rides.classify_rides(source).withColumn("reason", F.lit("not_a_ride_point"))
-    return land_messages(parsed, rides.POINT_COLUMNS, points_out, quarantine_out, checkpoint, trigger, rides.RIDE_SETTINGS)
+    parsed = rides.classify_rides(source, squares).withColumn("reason", F.lit("not_a_ride_point"))
+    columns = rides.POINT_COLUMNS + (rides.SQUARE_COLUMNS if squares else [])
+    return land_messages(parsed, columns, points_out, quarantine_out, checkpoint, trigger, rides.RIDE_SETTINGS)
 
 
 def live_ride_board(points: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -218,6 +220,15 @@ def live_ride_board(points: DataFrame, out: str, checkpoint: str, trigger: dict
                   settings=KEYED_STATE_SETTINGS)
 
 
+def live_ride_demand(points: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, window_minutes: int = 60) -> StreamingQuery:
+    """Rides and pickups per map square and window, over a stream of ride points with squares;
+    each micro-batch writes the counts that changed. No point is too late, so the state keeps
+    which rides were seen where."""
+    use_utc(points.sparkSession)
+    return _start(rides.ride_demand(points, window_minutes), lambda df, bid: write_batch(df, out, bid), checkpoint, trigger, "update",
+                  settings=KEYED_STATE_SETTINGS)
+
+
 # ---- running totals in update mode ----------------------------------------------
 
 

@@ -135,6 +135,21 @@ def live_ride_board(spark, tables_dir, max_files_per_trigger: int | None = None)
     return changes.groupBy("ride_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("now")).select("ride_id", "now.*")
 
 
+def live_ride_demand(spark, tables_dir, max_files_per_trigger: int | None = None):
+    """Rides and pickups per map square and hour on the ride topic."""
+
+    def start(messages, run):
+        jobs.ingest_ride_messages(messages, f"{run}/points", f"{run}/quarantine", f"{run}/checkpoints/points",
+                                  AVAILABLE_NOW, squares=True).awaitTermination()
+        points = read_landed(spark, f"{run}/points", rides.SQUARE_SCHEMA)
+        return jobs.live_ride_demand(points, f"{run}/demand", f"{run}/checkpoints/demand", AVAILABLE_NOW)
+
+    run = replay(spark, tables_dir, "ride_messages", "ride-demand", max_files_per_trigger=max_files_per_trigger, start=start)
+    changes = read_batches(spark, f"{run}/demand", "window_start timestamp, lat_cell int, lon_cell int, rides long, pickups long")
+    counts = F.max_by(F.struct("rides", "pickups"), "batch_id").alias("now")
+    return changes.groupBy("window_start", "lat_cell", "lon_cell").agg(counts).select("window_start", "lat_cell", "lon_cell", "now.*")
+
+
 def user_totals_stream(spark, tables_dir, max_files_per_trigger: int | None = None):
     """Final all-time user totals of the update-mode stream."""
     run = replay(spark, tables_dir, "game_messages", "user-totals", max_files_per_trigger=max_files_per_trigger,

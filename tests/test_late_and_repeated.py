@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from scoreline.operators import rides
 from scoreline.sources.streams import EVENT_SCHEMA, MESSAGE_SCHEMA, Broker, read_landed, stream_parquet
 from scoreline.streaming import jobs
-from scoreline.streaming.queries import latest_per_key, read_batches
+from scoreline.streaming.queries import latest_per_key, live_ride_demand, read_batches
 
 NOW = {"availableNow": True}
 BASE = dt.datetime(2024, 1, 1, 12)
@@ -124,6 +126,53 @@ def test_ride_board_in_any_order(spark, order):
     assert sorted(r.message_id for r in spark.read.parquet(f"{work}/bad").collect()) == list(range(6, 17))
 
 
+def at_place(latitude: str, longitude: str, ride="r1", time="2024-01-01T12:00:00Z", status="enroute") -> str:
+    return f'{{"ride_id": "{ride}", "timestamp": "{time}", "latitude": {latitude}, "longitude": {longitude}, "ride_status": "{status}"}}'
+
+
+PLACES = [
+    (1, 0, at_place("1.15", "-3.227901")), (2, 0, at_place("1.1599999999999999999999999999999999", "-323e-2")),
+    (3, 0, at_place("115e-2", "-3.22000000000000000000000000001", "r2", status="pickup")),
+    (4, 1, at_place("1.15", "-3.23", "r2", "2024-01-01T12:59:59.999999Z", "pickup")), (5, 1, at_place("1.15", "-3.23", time="2024-01-01T13:00:00Z")),
+    (6, 2, at_place("-90", "180", status="Pickup")), (7, 2, at_place("90", "-180.0")),
+    (8, 2, at_place("90.00000000000000000001", "0")), (9, 2, at_place("0", "-181")), (10, 2, at_place('"1"', "0")), (11, 2, at_place("null", "0")),
+    (12, 2, at_place("12345678901", "0")), (13, 2, at_place("1e300", "0")), (14, 2, at_place("0", "0", ride="")), (15, 2, b"\xff"),
+]
+DEMAND = {(12, 115, -323): (2, 1), (13, 115, -323): (1, 0), (12, -9000, 18000): (1, 0), (12, 9000, -18000): (1, 0)}
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_ride_demand_in_any_order(spark, order):
+    work = tempfile.mkdtemp(prefix="demand-")
+    messages = PLACES[::order]
+    for part in (messages[:4], messages[2:9], messages[8:]):  # some are delivered twice
+        deliver(spark, f"{work}/inbox", part)
+        source = stream_parquet(spark, f"{work}/inbox", MESSAGE_SCHEMA)
+        jobs.ingest_ride_messages(source, f"{work}/points", f"{work}/bad", f"{work}/ck-points", NOW, squares=True).awaitTermination()
+        demand = jobs.live_ride_demand(read_landed(spark, f"{work}/points", rides.SQUARE_SCHEMA), f"{work}/out", f"{work}/ck", NOW)
+        demand.awaitTermination()
+        assert demand.exception() is None
+    changes = sorted(read_batches(spark, f"{work}/out", "x int").collect(), key=lambda r: r.batch_id)
+    assert {(r.window_start.hour, r.lat_cell, r.lon_cell): (r.rides, r.pickups) for r in changes} == DEMAND
+    assert sorted(r.message_id for r in spark.read.parquet(f"{work}/bad").collect()) == list(range(8, 16))
+
+
+def test_ride_demand_of_the_stored_messages(spark, tables_small):
+    """The live counts equal those of plain Python with decimal numbers."""
+    seen = {}
+    for row in spark.read.parquet(f"{tables_small}/ride_messages.parquet").collect():
+        try:
+            ride = json.loads(bytes(row.data).decode(), parse_float=Decimal)
+            time = dt.datetime.fromisoformat(ride["timestamp"]).astimezone(dt.timezone.utc)
+            square = tuple(math.floor(ride[name] * 100) for name in ("latitude", "longitude"))
+        except (ValueError, KeyError, TypeError):
+            continue
+        rides_here = seen.setdefault((time.replace(minute=0, second=0, microsecond=0, tzinfo=None), *square), {})
+        rides_here[ride["ride_id"]] = rides_here.get(ride["ride_id"], False) or ride["ride_status"] == "pickup"
+    found = live_ride_demand(spark, tables_small).collect()
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in found} == {key: (len(r), sum(r.values())) for key, r in seen.items()}
+
+
 def test_broker_prefers_the_subscription(spark):
     work = tempfile.mkdtemp(prefix="broker-")
     rows = spark.createDataFrame([(1, "kim,red,4,0"), (2, "lou,red,5,0")], "id long, payload string")

@@ -90,3 +90,43 @@ def test_search_index(spark):
         ("the", "a"): [1, 2], ("cat", "a"): [2], ("dog", "a"): [1], ("end", "a"): [1], ("cat", "b"): [1], ("dog", "b"): [1]}
     search = lambda *words: sorted(tuple(r) for r in text.lines_holding(index, list(words)).collect())
     assert search("CAT", "the", "cat") == [("a", 2)] and search("dog") == [("a", 1), ("b", 1)] and search("dog", "no") == []
+
+
+def test_spellings_of_one_player(spark):
+    same = [["Kim", "KIM", "\u3000kim\ufeff", "kim "], ["stra\u00dfe", "STRASSE"], ["caf\u00e9", "CAFE\u0301"], ["cafe"], ["k im"],
+            ["", " ", "\u2003"], ["\u03a3\u03af\u03c2", "\u03c3\u03b9\u0301\u03c3"], ["\x1cx"], ["x"]]
+    counts = {name: 1 + (name == "KIM") for names in same for name in names}
+    lines = [f"{name},red,{3 * n},0" for name, n in counts.items() for _ in range(n)]
+    table = jobs.player_spellings(lines_df(spark, lines), tempfile.mkdtemp(prefix="spellings-"))
+    player = {name: min(names, key=lambda n: (-counts[n], n.encode())) for names in same for name in names}
+    assert {r.user: r.player for r in table.collect()} == player
+    merged = {tuple(r) for r in players.merged_scores(table).collect()}
+    assert merged == {(player[names[0]], len(names), sum(counts[n] for n in names), sum(3 * counts[n] ** 2 for n in names)) for names in same}
+
+
+def test_forecast_learns_from_earlier_days_only(spark):
+    cutoff = dt.datetime(1970, 2, 1, tzinfo=dt.timezone.utc)
+    end = 31 * DAY
+    # Regulars play daily and come back; guests played once, a week before each date, and don't.
+    regulars = [(f"r{i}", "red", 1, end - n * DAY) for i in range(40) for n in range(-2, 12)]
+    guests = [(f"g{i}-{n}", "red", 1, end - n * DAY) for i in range(40) for n in range(1, 12)]
+    edges = [("first", "red", 1, end - 7 * DAY), ("gone", "red", 1, end - 7 * DAY - 1), ("late", "red", 1, end - 1), ("late", "red", 1, end + 3 * DAY),
+             ("back", "red", 1, end - 1), ("back", "red", 1, end + 3 * DAY - 1), ("new", "red", 1, end), ("far", "red", 1, 400 * DAY)]
+    found = {r.user: r for r in players.return_forecast(events_of(spark, *regulars, *guests, *edges), cutoff).collect()}
+    assert {u for u in found if u[0] not in "rg"} == {"first", "late", "back"}
+    assert [found[u].returned for u in ("r0", "g0-1", "first", "late", "back")] == [True, False, False, False, True]
+    assert found["r0"].p_return > 0.8 and found["g0-1"].p_return < 0.2
+    before = [e for e in [*regulars, *guests, *edges] if e[3] < end]
+    again = {r.user: r for r in players.return_forecast(events_of(spark, *before, ("g0-1", "red", 1, end)), cutoff).collect()}
+    assert {u: r.p_return for u, r in again.items()} == {u: r.p_return for u, r in found.items()}
+    assert [u for u, r in again.items() if r.returned] == ["g0-1"]
+    assert [r.p_return for r in players.return_forecast(events_of(spark, ("kim", "red", 1, end - 1)), cutoff).collect()] == [0.5]
+
+
+def test_forecast_reports_its_error(spark):
+    cutoff = dt.datetime(1970, 1, 8, tzinfo=dt.timezone.utc)
+    lines = lines_df(spark, [f"kim,red,1,{6 * DAY}", f"lou,red,1,{6 * DAY}", f"lou,red,1,{7 * DAY}"])
+    found = jobs.return_forecast(lines, tempfile.mkdtemp(prefix="forecast-"), cutoff)
+    assert found.metrics == {"players": 2, "error": 0.25, "plain_error": 0.25} and found.rows.count() == 2
+    none = jobs.return_forecast(lines.limit(0), tempfile.mkdtemp(prefix="forecast-"), cutoff)
+    assert none.metrics == {"players": 0, "error": None, "plain_error": None}
