@@ -42,7 +42,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     raw, ends = text_bytes(texts)
     fold = np.arange(256, dtype=np.uint8)
     fold[65:91] += 32
-    fold[0] = 1  # a NUL is part of a word; 0 now marks white space
+    fold[0] = 255  # a NUL is part of a word, and UTF-8 has no byte 255; 0 now marks white space
     fold[[9, 10, 11, 12, 13, 32]] = 0
     raw = fold[raw]
     solid = np.concatenate([[False], raw != 0, [False]])

@@ -13,6 +13,15 @@ def test_documents_without_language_labels_stay(spark):
     assert {r.text for r in corpus_pipeline.drop_unreadable(spark, docs, "").collect()} == {"a clean text", "été"}
 
 
+def test_columns_of_any_name_stay(spark, tmp_path):
+    rows = [(i, f"invented text number {i} of many", "en", "t", "l", "s") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _TOXICITY string, _language string, _score string")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_unreadable, corpus_pipeline.drop_near_duplicates):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows
+
+
 def test_whole_pipeline_on_a_small_table(spark, tmp_path):
     """Made-up documents: toxic, without letters, copies with a changed word, null, and clean."""
     rng = random.Random(9)

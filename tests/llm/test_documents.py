@@ -176,6 +176,7 @@ def test_near_duplicates_of_odd_tables(spark):
 
 
 def test_shingles_stay_within_their_text():
+    assert len(set(near_dedup.shingle_sets(pa.array(["a\x00", "a\x01", "a"]), 2)[0])) == 3
     values, counts = near_dedup.shingle_sets(pa.array(["a b", "c", "", "a b c"]), 2)
     assert counts.tolist() == [1, 1, 0, 2]
     assert values[0] in values[2:] and np.unique(values).size == 3
