@@ -17,10 +17,19 @@ from scoreline.session import new_run_dir
 TOXIC = 0.5  # documents of this score or more are dropped
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose restored text scores below ``TOXIC``, with all their columns."""
     model = toxicity.learn(docs, table(spark, tables_dir, "labels"))
-    return toxicity.add_toxicity(docs, model, into="_toxicity").filter(F.col("_toxicity") < TOXIC).drop("_toxicity")
+    score = unused(docs, "toxicity")
+    return toxicity.add_toxicity(docs, model, into=score).filter(F.col(score) < TOXIC).drop(score)
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,12 +38,13 @@ def drop_unreadable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     model = language_id.learn(docs)
     if model.families is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    scored = language_id.add_language(docs, model, into=("_language", "_score"))
-    return scored.filter(F.col("_language") != language_id.UNKNOWN).drop("_language", "_score")
+    names = unused(docs, "language"), unused(docs, "score")
+    return language_id.add_language(docs, model, into=names).filter(F.col(names[0]) != language_id.UNKNOWN).drop(*names)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group with similar five-word shingles."""
+    """One document, that of the smallest id, of each group with similar five-word shingles.
+    Rows are told apart by their id: those without one stay, and those that share one stay or go together."""
     groups = near_dedup.near_duplicate_groups(docs)
     dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
