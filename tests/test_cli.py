@@ -50,3 +50,26 @@ def test_leaderboard_command_writes_panes_and_rejects(spark):
     assert sorted((p.pane_index, p.timing, p.total_score) for p in panes) == [(0, "EARLY", 10), (1, "ON_TIME", 12)]
     rejects = read_batches(spark, f"{work}/out/rejects", "x int").collect()
     assert [(r.message_id, r.reason) for r in rejects] == [(13, "bad_line")]
+
+
+def test_player_commands(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="players-")
+    with open(os.path.join(folder, "events.csv"), "w", encoding="utf-8") as f:
+        f.write("Eve,Larks,4,1620121200000\neve ,Larks,6,1620132000000\nEve,Larks,1,1620300000000\n")
+    logs = ["--text", os.path.join(folder, "*.csv")]
+    main(["player-names", *logs, "--output", f"{folder}/names"])
+    assert {(r.user, r.player) for r in spark.read.parquet(f"{folder}/names/version=1").collect()} == {("Eve", "Eve"), ("eve ", "Eve")}
+    main(["return-forecast", "--cutoff", "2021-05-05T00:00", *logs, "--output", f"{folder}/forecast"])
+    assert '"players": 2, "error": 0.25' in capsys.readouterr().out
+    assert {(r.user, r.returned) for r in spark.read.parquet(f"{folder}/forecast").collect()} == {("Eve", True), ("eve ", False)}
+
+
+def test_ride_demand_command(spark):
+    from tests.test_late_and_repeated import PLACES, deliver
+
+    work = tempfile.mkdtemp(prefix="demand-")
+    deliver(spark, f"{work}/inbox", PLACES)
+    main(["ride-demand", "--topic", f"{work}/inbox", "--output", f"{work}/out", "--checkpoint", f"{work}/ck", "--available-now",
+          "--window-minutes", "1440"])
+    found = {(r.lat_cell, r.lon_cell): (r.rides, r.pickups) for r in spark.read.parquet(f"{work}/out/demand").collect()}
+    assert found == {(115, -323): (2, 1), (-9000, 18000): (1, 0), (9000, -18000): (1, 0)}
