@@ -1,10 +1,11 @@
-"""Near-duplicate groups of documents by bottom-k sketches.
+"""Near-duplicate groups of documents by min-hashing.
 
-A document is its set of word shingles. One hash function orders all shingles, and a
-sketch keeps the smallest ``SKETCH`` of a set. Documents with equal sets are one from
-the start. Of a sketch, the values that fewest documents have go into inverted lists:
-two documents of Jaccard similarity ``threshold`` share several of them. Pairs that do
-are estimated from the sketch of their union and then compared on their full sets.
+A document is its set of word shingles. Documents with equal sets are one from the
+start. Each of many hash functions picks the shingle that it puts first in a set; two
+sets agree on a pick as often as they are similar. ``BAND`` picks together make a key,
+and documents with a key in common meet in its list. Unrelated texts hardly ever do,
+however many there are and however common their words. Pairs that meet are estimated
+from one bit of every pick and then compared on their full sets.
 
 A long list, which many copies of one text give, is not expanded into pairs. Its members
 are first compared with the most typical of them. Those that this leaves apart meet the
@@ -15,22 +16,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreline.llm.textbatch import binary_runs, hash_ranges, map_text, mix64, slices, starts_of, text_bytes, texts_of
 from scoreline.session import new_run_dir, ship_package
 
-SKETCH = 64
-# Values that two sketches of similar sets have in common at least. With similarity 0.8
-# and 64 values, fewer are expected once in 10^5 pairs that lie exactly on the threshold.
-COMMON = 36
-SHARED = 2  # indexed values that a pair must share; follows from COMMON and the number indexed
-BUCKETS = 1 << 18  # of the histogram that orders values by how many documents have them
+BAND = 7  # picks in a key
+MISSED = 1e-5  # of the pairs that lie exactly on the threshold, the share without a common key
 LONG = 24  # members of a list that is not expanded into pairs
 BLOCK_SHINGLES = 250_000  # in a block of full sets
-MAP = ["m0", "m1", "m2", "m3"]  # 256 bits that show which values a sketch has
 FILTER_BITS = 1 << 26
 SLICE_BYTES = 3 << 20  # of text at a time: hashing takes some fifty bytes for each
 
@@ -73,68 +69,71 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return total[new], np.bincount(owner[new], minlength=len(texts))
 
 
-def sketch_documents(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc``, the size ``n`` and a hash ``same`` of its set, the packed ``sketch`` and its bit map."""
+def bands(threshold: float) -> int:
+    """Keys that a document needs for two sets of this similarity to share one."""
+    agree = min(threshold, 0.999) ** BAND
+    return max(1, int(np.ceil(np.log(MISSED) / np.log1p(-agree))))
+
+
+def bit_names(threshold: float) -> list[str]:
+    """Columns that hold a bit of every pick."""
+    return [f"m{k}" for k in range(-(-bands(threshold) * BAND // 64))]
+
+
+def min_keys(values: np.ndarray, starts: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """``number`` keys of each set, and a bit of every pick as rows of 64-bit numbers.
+    The sets begin at ``starts``; none is empty."""
+    picks = number * BAND
+    values = (values >> np.uint64(32)).astype(np.uint32)  # enough to order a set, at half the work
+    factors = (mix64(np.arange(1, picks + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    keys, bits = np.zeros((len(starts), number), np.uint64), np.zeros((-(-picks // 64), len(starts)), np.uint64)
+    for k in range(picks if len(starts) else 0):
+        first = mix64(np.minimum.reduceat(values * factors[k], starts) + (np.uint64(k) << np.uint64(32)))
+        keys[:, k // BAND] = mix64(keys[:, k // BAND] + first)
+        bits[k // 64] |= (first & np.uint64(1)) << np.uint64(k % 64)
+    return keys, bits
+
+
+def sketch_documents(docs: DataFrame, size: int, threshold: float, id_col: str, text_col: str) -> DataFrame:
+    """``doc``, the size ``n`` and a hash ``same`` of its set, its packed ``keys`` and a bit of every pick."""
+    number, names = bands(threshold), bit_names(threshold)
+
     def step(part: pa.RecordBatch) -> list[pa.Array]:
         values, counts = shingle_sets(texts_of(part, text_col), size)
         starts = starts_of(counts)
         total = np.concatenate([[0], np.cumsum(mix64(values), dtype=np.uint64)]).astype(np.uint64)
         same = total[starts + counts] - total[starts]
-        short = np.minimum(counts, SKETCH)
-        at = np.arange(short.sum()) + np.repeat(starts - starts_of(short), short)
-        bit, owner = values[at] & np.uint64(255), np.repeat(np.arange(len(short)), short)
-        maps = np.zeros((len(MAP), len(short)), np.uint64)
-        np.bitwise_or.at(maps, ((bit >> np.uint64(6)).astype(int), owner), np.uint64(1) << (bit & np.uint64(63)))
-        return [pa.array(counts), pa.array(same.view(np.int64)), binary_runs(values[at], short), *map(pa.array, maps.view(np.int64))]
+        keys, some = min_keys(values, starts[counts > 0], number)
+        bits = np.zeros((len(names), len(counts)), np.uint64)
+        bits[:, counts > 0] = some
+        return [pa.array(counts), pa.array(same.view(np.int64)), binary_runs(keys.ravel(), np.where(counts > 0, number, 0)),
+                *map(pa.array, bits.view(np.int64))]
 
     return map_text(docs, text_col, [id_col], [T.StructField("n", T.LongType()), T.StructField("same", T.LongType()),
-                                               T.StructField("sketch", T.BinaryType()),
-                                               *[T.StructField(m, T.LongType()) for m in MAP]], step, SLICE_BYTES).withColumnRenamed(id_col, "doc")
-
-
-def sketch_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Values of packed sketches end to end, and how many each has."""
-    packed = column.to_pylist()
-    return np.frombuffer(b"".join(packed), np.uint64), np.fromiter(map(len, packed), np.int64, len(packed)) // 8
+                                               T.StructField("keys", T.BinaryType()),
+                                               *[T.StructField(m, T.LongType()) for m in names]], step, SLICE_BYTES).withColumnRenamed(id_col, "doc")
 
 
-def value_histogram(sets: DataFrame) -> np.ndarray:
-    """How many sketch values fall into each of ``BUCKETS`` buckets: a table of fixed size."""
+def key_lists(sets: DataFrame) -> DataFrame:
+    """``value, doc, n`` for every key that several documents have, with its number of ``members``."""
     def run(batches):
-        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            total += np.bincount((sketch_rows(batch.column("sketch"))[0] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
+            packed = batch.column("keys").to_pylist()
+            owner = pa.array(np.repeat(np.arange(len(packed)), np.fromiter(map(len, packed), np.int64, len(packed)) // 8))
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(packed), np.int64)), batch.column("doc").take(owner),
+                                              batch.column("n").take(owner)], names=["value", "doc", "n"])
 
-    rows = sets.select("sketch").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(BUCKETS, np.int32)
-    total[rows["bucket"].to_numpy()] = np.minimum(rows["n"].to_numpy(), 2**31 - 1)
-    return total
+    # Dealt by key once, for the count and for the join with it.
+    lists = sets.select("doc", "n", "keys").mapInArrow(run, "value long, doc long, n long").repartition("value")
+    return lists.join(lists.groupBy("value").agg(F.count("*").alias("members")).filter("members > 1"), "value")
 
 
-def inverted_lists(sets: DataFrame, threshold: float) -> DataFrame:
-    """``value, doc, n`` for the rarest values of every sketch: so many that two similar
-    sets share at least ``SHARED`` of them (or all, if they have fewer)."""
-    often = value_histogram(sets)
-
-    def run(batches):
-        for batch in batches:
-            values, counts = sketch_rows(batch.column("sketch"))
-            owner = np.repeat(np.arange(len(counts)), counts)
-            order = np.lexsort((values, often[(values % np.uint64(BUCKETS)).astype(np.int64)], owner))
-            place = np.arange(len(values)) - np.repeat(starts_of(counts), counts)
-            n = batch.column("n").to_numpy()
-            # Small sets are known in full, and so is the overlap that similarity asks for.
-            common = np.where(n <= threshold * SKETCH, np.ceil(threshold * n - 1e-9), COMMON).astype(np.int64)
-            common = np.minimum(common, np.maximum(1, np.ceil(threshold * counts - 1e-9)))
-            keep = place < np.repeat(counts - common + SHARED, counts)
-            owner = owner[keep]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values[order][keep].view(np.int64)), batch.column("doc").take(pa.array(owner)), pa.array(n[owner])],
-                names=["value", "doc", "n"])
-
-    return sets.select("doc", "n", "sketch").mapInArrow(run, "value long, doc long, n long")
+def alike(a: str, b: str, threshold: float) -> Column:
+    """Whether the bits of two documents, in columns with the prefixes ``a`` and ``b``, allow for
+    similar sets: half of the picks on which sets differ differ in their bit."""
+    picks, differ = bands(threshold) * BAND, (1 - threshold) / 2
+    most = picks * differ + 5 * (picks * differ * (1 - differ)) ** 0.5
+    return sum((F.bit_count(F.col(f"{a}{m}").bitwiseXOR(F.col(f"{b}{m}"))) for m in bit_names(threshold)), F.lit(0)) <= most
 
 
 class Workspace:
@@ -239,14 +238,8 @@ def link_long_lists(work: Workspace, docs: DataFrame, lists: DataFrame, size: in
 
 def confirm(work: Workspace, docs: DataFrame, pairs: DataFrame, sketches: DataFrame, size: int, threshold: float) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full sets are similar."""
-    side = lambda name: sketches.select(F.col("doc").alias(name), F.col("sketch").alias(f"s{name}"))
-
-    def likely(batches):
-        for batch in batches:
-            keep = [union_estimate(a, b) >= threshold - 0.3 for a, b in zip(batch.column("sa").to_pylist(), batch.column("sb").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    pairs = work.save(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(likely, "a long, b long"))
+    side = lambda name: sketches.select(F.col("doc").alias(name), *[F.col(m).alias(f"{name}{m}") for m in bit_names(threshold)])
+    pairs = work.save(pairs.join(side("a"), "a").join(side("b"), "b").filter(alike("a", "b", threshold)).select("a", "b"))
     sets = full_sets(work, docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")), size)
 
     def similar(batches):
@@ -261,15 +254,6 @@ def confirm(work: Workspace, docs: DataFrame, pairs: DataFrame, sketches: DataFr
     return work.save(pairs.join(full("a"), "a").join(full("b"), "b").mapInArrow(similar, "a long, b long"))
 
 
-def union_estimate(a: bytes, b: bytes) -> float:
-    """Similarity of two sets from their sketches: the share of the smallest values of
-    the union that are in both."""
-    a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    union, times = np.unique(np.concatenate([a, b]), return_counts=True)
-    k = min(SKETCH, len(union)) if max(len(a), len(b)) == SKETCH else len(union)
-    return (times[:k] == 2).mean()
-
-
 def components(work: Workspace, links: DataFrame) -> DataFrame:
     """``doc`` and ``group``, the smallest id it is linked with over any number of
     ``links`` (``a``, ``b``), for all that have a link."""
@@ -300,14 +284,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: float = 0.8
     ship_package(spark)
     work = Workspace(spark)
     docs = docs.select(docs[id_col].cast("long").alias("doc"), docs[text_col].alias("text"))
-    rows = work.save(sketch_documents(docs, size, "doc", "text"))
+    rows = work.save(sketch_documents(docs, size, threshold, "doc", "text"))
     known = rows.filter("n > 0 AND doc IS NOT NULL")
     # Equal sets: the smallest id stands for all.
-    sets = work.save(known.groupBy("same", "n").agg(F.min("doc").alias("doc"), F.first("sketch").alias("sketch"),
-                                                      *[F.first(m).alias(m) for m in MAP]))
-    lists = inverted_lists(sets, threshold)
-    met = lists.groupBy("value").agg(F.count("*").alias("members")).filter("members > 1")
-    lists = work.save(lists.join(met, "value"))
+    names = bit_names(threshold)
+    sets = work.save(known.groupBy("same", "n").agg(F.min("doc").alias("doc"), F.first("keys").alias("keys"),
+                                                      *[F.first(m).alias(m) for m in names]))
+    lists = work.save(key_lists(sets))
     # A list's head is its most typical member: the one whose own lists are the longest.
     typical = lists.groupBy("doc").agg(F.sum("members").alias("typical"))
     lists = lists.join(typical, "doc")
@@ -325,21 +308,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: float = 0.8
     placed = (lists.join(of("doc", "g"), "doc", "left").join(of("head", "h"), "head", "left")
               .select("value", "doc", "n", "members", "head", F.coalesce("g", "doc").alias("g"), F.coalesce("h", "head").alias("h")))
     placed = work.save(placed)
-    short = placed.filter(F.col("members") <= LONG).join(sets.select("doc", *MAP), "doc")
+    short = placed.filter(F.col("members") <= LONG).join(sets.select("doc", *names), "doc")
     apart = short.filter("g != h").select("value", F.col("doc").alias("a"), F.col("n").alias("na"), F.col("g").alias("ga"),
-                                             *[F.col(m).alias(f"a{m}") for m in MAP])
+                                             *[F.col(m).alias(f"a{m}") for m in names])
     others = short.select("value", F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("g").alias("gb"),
-                          *[F.col(m).alias(f"b{m}") for m in MAP])
+                          *[F.col(m).alias(f"b{m}") for m in names])
     sized = (F.col("na") >= threshold * F.col("nb") - 1e-6) & (F.col("nb") >= threshold * F.col("na") - 1e-6)
-    # Similar sets have most of their sketches in common, documents that share a phrase
-    # little: half of the larger bit map tells them apart before a pair is made.
-    bits = lambda terms: sum((F.bit_count(t) for t in terms), F.lit(0))
-    both = bits(F.col(f"a{m}").bitwiseAND(F.col(f"b{m}")) for m in MAP)
-    most = F.greatest(bits(F.col(f"a{m}") for m in MAP), bits(F.col(f"b{m}") for m in MAP))
-    once = (F.col("ga") != F.col("gb")) & sized & (2 * both >= most)
-    pairs = (apart.join(others, "value").filter(once).select("value", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-             .groupBy("a", "b").agg(F.count_distinct("value").alias("shared")).filter(F.col("shared") >= SHARED))
-    more = confirm(work, docs, pairs.select("a", "b"), sets, size, threshold)
+    once = (F.col("ga") != F.col("gb")) & sized & alike("a", "b", threshold)
+    pairs = apart.join(others, "value").filter(once).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    more = confirm(work, docs, pairs, sets, size, threshold)
     groups = components(work, links.union(more).union(link_long_lists(work, docs, placed, size, threshold)))
 
     group_of = sets.select("same", "n", "doc").join(groups, "doc", "left").select(

@@ -180,3 +180,13 @@ def test_shingles_stay_within_their_text():
     values, counts = near_dedup.shingle_sets(pa.array(["a b", "c", "", "a b c"]), 2)
     assert counts.tolist() == [1, 1, 0, 2]
     assert values[0] in values[2:] and np.unique(values).size == 3
+
+
+def test_common_words_bring_no_documents_together(spark):
+    rng = random.Random(7)
+    vocabulary = prose(rng, "en", 30)
+    rows = [(i, " ".join(rng.choices(vocabulary, k=60))) for i in range(600)]  # nearly every pair of words is in many texts
+    rows += [(i + 600, f"{text} {vocabulary[0]}") for i, text in rows[:20]]
+    sets = near_dedup.sketch_documents(spark.createDataFrame(rows, "doc_id long, text string"), 2, 0.8, "doc_id", "text")
+    met = {r.doc for r in near_dedup.key_lists(sets).select("doc").distinct().collect()}
+    assert {*range(20), *range(600, 620)} <= met and len(met) < 60
