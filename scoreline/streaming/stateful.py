@@ -1,8 +1,8 @@
 """State functions of the live jobs.
 
 Windowed totals and leaderboard panes keep a state entry for each key
-(``transformWithStateInPandas``); the running totals and sessions of a user are one
-small entry each (``applyInPandasWithState``). Times in keys and rows are epoch
+(``transformWithStateInPandas``). Users are handled many at a time, in groups by the hash
+of their name, because a call costs far more than a user's few rows. Times in keys and rows are epoch
 milliseconds (``*_ms``) or microseconds (``*_us``) so no time-zone conversion happens
 in Python. Work per call is vectorised with numpy.
 """
@@ -245,62 +245,51 @@ EVERY_NTH_STATE = "n long, total long"
 EVERY_NTH_OUTPUT = "user string, event_count long, total_score long"
 
 
+def join_sessions(sessions: pd.DataFrame, gap: int) -> pd.DataFrame:
+    """``user, first, last, n`` with those of a user that are closer than ``gap`` made one."""
+    codes, users = pd.factorize(sessions["user"].to_numpy())
+    order = np.lexsort((sessions["first"].to_numpy(), codes))
+    codes = codes[order]
+    first, last, n = (sessions[c].to_numpy(dtype=np.int64)[order] for c in ("first", "last", "n"))
+    # The latest end so far of the same user, by its rank among all ends.
+    ends, rank = np.unique(last, return_inverse=True)
+    latest = ends[np.maximum.accumulate(codes * len(ends) + rank) - codes * len(ends)]
+    new = np.ones(len(codes), dtype=bool)
+    new[1:] = (codes[1:] != codes[:-1]) | (first[1:] - latest[:-1] >= gap)
+    at = np.flatnonzero(new)
+    return pd.DataFrame({"user": users[codes[at]], "first": first[at], "last": np.maximum.reduceat(last, at), "n": np.add.reduceat(n, at)})
+
+
 def user_sessions(gap_minutes: float):
-    """Sessions of one user, each emitted once when the watermark reaches its end
+    """Sessions of a group of users, each emitted once when the watermark reaches its end
     (last event + gap); events closer than ``gap`` join a session. State holds the
-    open sessions as (first_ms, last_ms, events) triples."""
+    open sessions of the group."""
     gap = int(round(gap_minutes * MS_PER_MINUTE))
 
-    def out(user, sessions):
-        firsts = np.array([s[0] for s in sessions], dtype=np.int64)
-        lasts = np.array([s[1] for s in sessions], dtype=np.int64)
-        return pd.DataFrame(
-            {
-                "user": user,
-                "first_ms": firsts,
-                "end_ms": lasts + gap,
-                "duration_s": (lasts + gap - firsts) // 1000,
-                "events": np.array([s[2] for s in sessions], dtype=np.int64),
-            }
-        )
-
     def fn(key, frames, state):
-        sessions = []
-        if state.exists:
-            firsts, lasts, counts = state.get
-            sessions = [(int(a), int(b), int(c)) for a, b, c in zip(firsts, lasts, counts)]
+        names = ["user", "first", "last", "n"]
+        sessions = pd.DataFrame(dict(zip(names, state.get))) if state.exists else None
         if not state.hasTimedOut:
-            data = _concat(frames)
-            if data is not None:
-                times = np.sort(data["event_ms"].to_numpy(dtype=np.int64))
-                # Split the new events into runs closer than the gap, vectorised;
-                # only the runs and the open sessions are merged in Python.
-                breaks = np.flatnonzero(np.diff(times) >= gap) + 1
-                first_idx = np.concatenate(([0], breaks))
-                last_idx = np.concatenate((breaks - 1, [len(times) - 1]))
-                runs = zip(times[first_idx].tolist(), times[last_idx].tolist(), (last_idx - first_idx + 1).tolist())
-                pieces = sorted(sessions + list(runs))
-                merged = []
-                for first, last, count in pieces:
-                    if merged and first - merged[-1][1] < gap:
-                        a, b, c = merged[-1]
-                        merged[-1] = (a, max(b, last), c + count)
-                    else:
-                        merged.append((first, last, count))
-                sessions = merged
-        watermark = state.getCurrentWatermarkMs()
-        done = [s for s in sessions if s[1] + gap <= watermark]
-        live = [s for s in sessions if s[1] + gap > watermark]
-        if live:
-            state.update(([s[0] for s in live], [s[1] for s in live], [s[2] for s in live]))
-            state.setTimeoutTimestamp(min(s[1] for s in live) + gap - 1)
+            for data in frames:  # one at a time: only sessions are kept, not their events
+                if len(data):
+                    events = pd.DataFrame({"user": data["user"], "first": data["event_ms"], "last": data["event_ms"], "n": 1})
+                    sessions = join_sessions(events if sessions is None else pd.concat([sessions, events], ignore_index=True), gap)
+        if sessions is None:
+            return
+        closed = sessions["last"] + gap <= state.getCurrentWatermarkMs()
+        done, live = sessions[closed], sessions[~closed]
+        if len(live):
+            state.update(tuple(live[c].tolist() for c in names))
+            state.setTimeoutTimestamp(int(live["last"].min()) + gap - 1)
         elif state.exists:
             state.remove()
-        if done:
-            yield out(key[0], done)
+        if len(done):
+            end = done["last"] + gap
+            yield pd.DataFrame({"user": done["user"], "first_ms": done["first"], "end_ms": end,
+                                "duration_s": (end - done["first"]) // 1000, "events": done["n"]})
 
     return fn
 
 
-USER_SESSIONS_STATE = "firsts array<long>, lasts array<long>, counts array<long>"
+USER_SESSIONS_STATE = "users array<string>, firsts array<long>, lasts array<long>, counts array<long>"
 USER_SESSIONS_OUTPUT = "user string, first_ms long, end_ms long, duration_s long, events long"
