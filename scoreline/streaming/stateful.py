@@ -221,27 +221,50 @@ class TeamPanes(WindowKeys):
 TEAM_PANES_OUTPUT = "window_ms long, team string, pane_index int, timing string, total_score long"
 
 
-def every_nth_total(every: int = 10):
+class EveryNthTotal(StatefulProcessor):
     """Cumulative (count, total) per user in arrival order; a row at every ``every``-th
-    event. Rows carry ``pub_us`` and ``message_id`` for ordering inside a batch."""
+    event. Rows carry ``pub_us`` and ``message_id`` for ordering inside a batch.
 
-    def fn(key, frames, state):
-        data = _concat(frames)
+    A group's users are stored in slots by ``slot``, a finer hash of their name. A
+    micro-batch reads and writes the slots that it has rows for, each once.
+    """
+
+    def __init__(self, every: int = 10):
+        self.every = every
+
+    def init(self, handle) -> None:
+        self.slots = handle.getMapState("slots", "slot int", "users array<string>, counts array<long>, totals array<long>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        data = _concat(rows)
         if data is None:
             return
-        data = data.sort_values(["pub_us", "message_id"], kind="stable")
-        n0, s0 = state.get if state.exists else (0, 0)
-        counts = n0 + np.arange(1, len(data) + 1, dtype=np.int64)
-        totals = s0 + np.cumsum(data["score"].to_numpy(dtype=np.int64))
-        state.update((int(counts[-1]), int(totals[-1])))
-        hit = counts % every == 0
+        order = np.lexsort((data["message_id"].to_numpy(), data["pub_us"].to_numpy()))
+        codes, users = pd.factorize(data["user"].to_numpy()[order])
+        counts, totals = running_within(codes, data["score"].to_numpy(dtype=np.int64)[order])
+        last, slots = np.zeros((2, len(users)), dtype=np.int64)
+        last[codes] = np.arange(len(codes))
+        slots[codes] = data["slot"].to_numpy()[order]
+        before = np.zeros((2, len(users)), dtype=np.int64)
+        known = self.slots.exists()
+        by_slot = np.argsort(slots, kind="stable")
+        for members in np.split(by_slot, np.flatnonzero(np.diff(slots[by_slot])) + 1):
+            slot = (int(slots[members[0]]),)
+            stored = self.slots.getValue(slot) if known else None
+            held = {user: (n, total) for user, n, total in zip(*stored)} if stored else {}
+            for i in members.tolist():
+                n, total = before[:, i] = held.get(users[i], (0, 0))
+                held[users[i]] = n + int(counts[last[i]]), total + int(totals[last[i]])
+            self.slots.updateValue(slot, (list(held), *map(list, zip(*held.values()))))
+        counts, totals = counts + before[0, codes], totals + before[1, codes]
+        hit = counts % self.every == 0
         if hit.any():
-            yield pd.DataFrame({"user": key[0], "event_count": counts[hit], "total_score": totals[hit]})
+            yield pd.DataFrame({"user": users[codes[hit]], "event_count": counts[hit], "total_score": totals[hit]})
 
-    return fn
+    def close(self) -> None:
+        pass
 
 
-EVERY_NTH_STATE = "n long, total long"
 EVERY_NTH_OUTPUT = "user string, event_count long, total_score long"
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import pandas as pd
 
@@ -50,3 +51,22 @@ def test_one_call_keeps_the_sessions_of_many_users_apart():
         state.hasTimedOut = True
         out += [tuple(r) for frame in call((0,), iter([]), state) for r in frame[["user", "first_ms", "end_ms", "events"]].itertuples(index=False)]
     assert sorted(out) == plain_sessions(events, gap) and not state.exists
+
+
+def test_one_call_counts_many_users():
+    rng, slots = random.Random(2), {}
+    counter = st.EveryNthTotal(3)
+    counter.slots = SimpleNamespace(exists=lambda: bool(slots), getValue=slots.get, updateValue=slots.__setitem__)
+    users = [rng.randrange(30) for _ in range(900)]
+    events = [(f"player{u}", u % 4, rng.randrange(50), i, i) for i, u in enumerate(users)]
+    out, expected, held = [], [], {}
+    for i in range(0, 900, 300):
+        batch = rng.sample(events[i : i + 300], 300)
+        frames = [pd.DataFrame(batch[k : k + 100], columns=["user", "slot", "score", "pub_us", "message_id"]) for k in (0, 100, 200)]
+        out += [tuple(r) for frame in counter.handleInputRows((0,), iter(frames), None) for r in frame.itertuples(index=False)]
+    for user, _, score, _, _ in events:
+        n, total = held.get(user, (0, 0))
+        held[user] = n + 1, total + score
+        if held[user][0] % 3 == 0:
+            expected.append((user, *held[user]))
+    assert sorted(out) == sorted(expected) and len(slots) == 4
