@@ -99,9 +99,10 @@ def publish_order(messages: DataFrame, inbox: str, slices: int) -> Iterator[Data
     if slices > 1:
         shares = [i / slices for i in range(1, slices)]
         bounds = sorted(set(messages.agg(F.percentile_approx(at, shares, 100 * slices)).first()[0] or []))
+    since = lambda bound: F.col("publish_time") >= F.timestamp_micros(F.lit(bound))  # lets files skip what is out of range
     for low, high in zip([None, *bounds], [*bounds, None]):
-        part = messages if low is None else messages.where(at >= low)
-        (part if high is None else part.where(at < high)).write.mode("append").parquet(inbox)
+        part = messages if low is None else messages.where(since(low))
+        (part if high is None else part.where(~since(high))).write.mode("append").parquet(inbox)
         yield stream_parquet(messages.sparkSession, inbox, MESSAGE_SCHEMA)
 
 
